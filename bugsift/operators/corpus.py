@@ -34,17 +34,25 @@ def join_labels_to_summaries(labels: DataFrame, summaries: DataFrame) -> DataFra
             .select("issue_key", "classified", "tracker_type", "summary"))
 
 
+def old_rows(labels: DataFrame, summaries: DataFrame, positive: str = L.POSITIVE_LABEL,
+             negative: str = L.NEGATIVE_LABEL) -> DataFrame:
+    """Labelled summaries with binary labels, tagged batch 'old'."""
+    return (join_labels_to_summaries(labels, summaries)
+            .select("issue_key", L.binarize("classified", positive, negative).alias("classified"),
+                    "summary", F.lit("old").alias("batch")))
+
+
+def new_rows(relabelled: DataFrame) -> DataFrame:
+    """Complete newly labelled reports, labels as given, tagged batch 'new'."""
+    return (complete_reports(relabelled)
+            .select("issue_key", "classified", "summary", F.lit("new").alias("batch")))
+
+
 def build_corpus(labels: DataFrame, summaries: DataFrame, relabelled: DataFrame,
                  positive: str = L.POSITIVE_LABEL, negative: str = L.NEGATIVE_LABEL
                  ) -> DataFrame:
     """(issue_key, classified, summary, batch) for old and new rows."""
-    old = (join_labels_to_summaries(labels, summaries)
-           .select("issue_key",
-                   L.binarize("classified", positive, negative).alias("classified"),
-                   "summary", F.lit("old").alias("batch")))
-    new = (complete_reports(relabelled)
-           .select("issue_key", "classified", "summary", F.lit("new").alias("batch")))
-    return old.unionByName(new)
+    return old_rows(labels, summaries, positive, negative).unionByName(new_rows(relabelled))
 
 
 def old_corpus(corpus: DataFrame) -> DataFrame:
