@@ -98,13 +98,13 @@ def drop_unseen_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FE.drop_terms(test_docs, unseen).select("issue_key", "words_stem", "kept")
 
 
-def _model(cf: stages.CorpusFeatures, features: str, smoothing: float = NB.DEFAULT_SMOOTHING
+def fit_model(cf: stages.CorpusFeatures, features: str, smoothing: float = NB.DEFAULT_SMOOTHING
            ) -> DataFrame:
     docs, feats = cf.side("train")
     return NB.fit(docs, feats, cf.vocabulary, WEIGHTS[features], smoothing)
 
 
-def _scores(cf: stages.CorpusFeatures, features: str, model: DataFrame) -> DataFrame:
+def score_test(cf: stages.CorpusFeatures, features: str, model: DataFrame) -> DataFrame:
     docs, feats = cf.side("test")
     return NB.score(docs, feats, model, WEIGHTS[features])
 
@@ -114,7 +114,7 @@ def naive_bayes_model(spark: SparkSession, tables_dir: str, corpus: str = "compl
                       ) -> DataFrame:
     """Log priors and per-term log likelihoods of both classes."""
     cf = stages.build_features(spark, tables_dir, corpus)
-    return _model(cf, features, smoothing).select(
+    return fit_model(cf, features, smoothing).select(
         F.lit(corpus).alias("corpus"), F.lit(features).alias("features"), "label", "term",
         "term_index", "log_prior", "log_theta")
 
@@ -123,7 +123,7 @@ def document_scores(spark: SparkSession, tables_dir: str, corpus: str = "complet
                     features: str = "raw", smoothing: float = NB.DEFAULT_SMOOTHING
                     ) -> DataFrame:
     cf = stages.build_features(spark, tables_dir, corpus)
-    return _scores(cf, features, _model(cf, features, smoothing))
+    return score_test(cf, features, fit_model(cf, features, smoothing))
 
 
 def naive_bayes_document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,7 +175,7 @@ def naive_bayes_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     for corpus in ("complete", "old"):
         cf = stages.corpus_features(docs, corpus)
         for features in ("raw", "l1"):
-            scored = _scores(cf, features, _model(cf, features))
+            scored = score_test(cf, features, fit_model(cf, features))
             rows.append(evaluate(scored, {"model": "naive_bayes", "features": features,
                                           "corpus": corpus}))
     out = rows[0]
@@ -248,7 +248,7 @@ def bug_report_classifier(spark: SparkSession, tables_dir: str, out_dir: str | N
     cf = stages.corpus_features(docs, "complete")
     cf.vocabulary.write.parquet(f"{out}/vocabulary")
     cf.features.write.parquet(f"{out}/features")
-    scored = _scores(cf, "raw", _model(cf, "raw"))
+    scored = score_test(cf, "raw", fit_model(cf, "raw"))
     scored.select("doc_id", "issue_key", "label", "score0", "score1", "probability1",
                   "prediction").write.parquet(f"{out}/predictions")
     predictions = spark.read.parquet(f"{out}/predictions")
