@@ -50,7 +50,21 @@ def _static_cv(text: str) -> str:
 
 
 def consonant_pattern(word: Column) -> Column:
-    """The word's consonant/vowel pattern as a string of 'c' and 'v'."""
+    """The word's consonant/vowel pattern as a string of 'c' and 'v'.
+
+    Three regex passes settle every 'y' that follows a non-'y' character (or
+    starts the word); only words with a run of two or more 'y's, which are
+    rare, take the character-by-character rule.
+    """
+    marked = F.translate(F.regexp_replace(word, "[^aeiouy]", "c"), "aeiou", "vvvvv")
+    marked = F.regexp_replace(marked, "^y", "c")
+    marked = F.regexp_replace(marked, "(?<=c)y", "v")
+    marked = F.regexp_replace(marked, "(?<=v)y", "c")
+    return F.when(word.contains("yy"), sequential_consonant_pattern(word)).otherwise(marked)
+
+
+def sequential_consonant_pattern(word: Column) -> Column:
+    """The pattern built one character at a time; exact for any 'y' run."""
     def extend(acc: Column, i: Column) -> Column:
         ch = word.substr(i, F.lit(1))
         after_consonant = (F.length(acc) > 0) & (acc.substr(F.length(acc), F.lit(1)) == "c")
@@ -68,8 +82,9 @@ def consonant_pattern(word: Column) -> Column:
 class _Word:
     """Condition helpers over one ``struct<w, cv>`` lambda variable."""
 
-    def __init__(self, x: Column):
+    def __init__(self, x: Column, plain: bool = True):
         self.x = x
+        self.plain = plain
         self.w = x["w"]
         self.cv = x["cv"]
         self.n = F.length(self.w)
@@ -115,6 +130,9 @@ class _Word:
         )
 
     def unchanged(self) -> Column:
+        """The word as it is; a plain ``struct<w, cv>`` is passed on without a copy."""
+        if self.plain:
+            return self.x
         return F.struct(self.w.alias("w"), self.cv.alias("cv"))
 
 
@@ -154,7 +172,7 @@ def _step_1b(x: Column) -> Column:
 
 
 def _step_1b_follow_up(x: Column) -> Column:
-    word = _Word(x)
+    word = _Word(x, plain=False)
     return (F.when(~x["f"], word.unchanged())
             .when(word.ends("at") | word.ends("bl") | word.ends("iz"), word.replace(0, "e"))
             .when(word.double_consonant(0) & ~word.last_char().isin("l", "s", "z"),
