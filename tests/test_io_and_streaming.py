@@ -85,9 +85,10 @@ def test_stream_page_summaries_survive_a_restart(spark, data_root, scratch_dir,
     SJ.run_page_summaries(spark, source, root, max_files_per_trigger=1, once=True)
     table = SJ.run_page_summaries(spark, source, root, max_files_per_trigger=2)
     got = rows_multiset(table.read().select("url", "page_id", "fetched_at", "title", "summary").collect())
-    usable = pages.where(H.is_usable("status_code", "html"))
-    best = (HV.fetches_per_url(usable).where(F.col("best").isNotNull())
-            .select("url", "best.page_id", "best.fetched_at", H.first_title("best.html").alias("title"))
+    titled = pages.where(H.is_usable("status_code", "html")).withColumn(
+        "title", H.first_title("html"))
+    best = (HV.fetches_per_url(titled, carry=("title",)).where(F.col("best").isNotNull())
+            .select("url", "best.page_id", "best.fetched_at", "best.title")
             .withColumn("summary", H.title_summary("title")))
     assert got == rows_multiset(best.collect())
 
