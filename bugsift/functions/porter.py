@@ -221,11 +221,24 @@ _STEPS = (
 )
 
 
+# Built expressions by the text of their input expression. Building one takes
+# thousands of calls into the JVM, while the result is an ordinary, immutable
+# expression tree that any plan may reuse.
+_BUILT: dict[str, Column] = {}
+
+
 def stem_array(tokens: Column) -> Column:
     """Replace every token of an array<string> by its Porter stem.
 
     Order and repeats are kept, and equal tokens always get equal stems.
     """
+    key = tokens._jc.toString()
+    if key not in _BUILT:
+        _BUILT[key] = _build_stem_array(tokens)
+    return _BUILT[key]
+
+
+def _build_stem_array(tokens: Column) -> Column:
     words = F.transform(tokens, lambda t: F.struct(t.alias("w"), consonant_pattern(t).alias("cv")))
     for step in _STEPS:
         words = F.transform(words, step)

@@ -15,7 +15,6 @@ document's terms. Sufficient statistics add up over folds, so every
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,17 +33,8 @@ def safe_ln(x: Column) -> Column:
             .otherwise(F.lit(float("nan"))))
 
 
-def _py_ln(x: float) -> float:
-    if x > 0:
-        return math.log(x)
-    return float("-inf") if x == 0 else float("nan")
-
-
-def class_sizes(train_docs: DataFrame, label_col: str = "label") -> tuple[int, int]:
-    """(N(0), N(1)): a two-number aggregate read on the driver."""
-    row = train_docs.agg(F.count_if(F.col(label_col) == 0).alias("n0"),
-                         F.count_if(F.col(label_col) == 1).alias("n1")).first()
-    return int(row["n0"]), int(row["n1"])
+def _labels(spark) -> DataFrame:
+    return spark.range(len(LABELS)).select(F.col("id").cast("int").alias("label"))
 
 
 def fit(train_docs: DataFrame, train_features: DataFrame, vocabulary: DataFrame,
@@ -53,57 +43,74 @@ def fit(train_docs: DataFrame, train_features: DataFrame, vocabulary: DataFrame,
 
     ``train_docs`` has one row per training document with ``label``; documents
     without vocabulary terms count in N. ``train_features`` has ``label``,
-    ``term_index`` and the weight column.
+    ``term_index`` and the weight column. The whole fit is one lazy plan: the
+    per-class statistics are two-row tables joined by label.
     """
-    n0, n1 = class_sizes(train_docs)
-    n = n0 + n1
     lam = float(smoothing)
-    v = vocabulary.count()
-    priors = {c: _py_ln(nc + lam) - _py_ln(n + 2 * lam) for c, nc in ((0, n0), (1, n1))}
-
+    labels = _labels(train_docs.sparkSession)
     class_terms = (train_features.groupBy("label", "term_index")
                    .agg(F.sum(weight_col).cast("double").alias("n_ct")))
-    class_totals = class_terms.groupBy("label").agg(F.sum("n_ct").alias("n_c"))
-    grid = vocabulary.select("term", "term_index",
-                             F.explode(F.array(*[F.lit(c) for c in LABELS])).alias("label"))
-    joined = (grid.join(class_terms, on=["label", "term_index"], how="left")
-              .join(F.broadcast(class_totals), on="label", how="left"))
-    log_theta = (safe_ln(F.coalesce(F.col("n_ct"), F.lit(0.0)) + lam)
-                 - safe_ln(F.coalesce(F.col("n_c"), F.lit(0.0)) + lam * v))
-    log_prior = F.when(F.col("label") == 0, F.lit(priors[0])).otherwise(F.lit(priors[1]))
-    return joined.select(F.col("label").cast("int").alias("label"), "term",
-                         F.col("term_index").cast("int").alias("term_index"),
-                         log_prior.alias("log_prior"), log_theta.alias("log_theta"))
+    grid = (vocabulary.select("term", "term_index",
+                              F.explode(F.array(*[F.lit(c) for c in LABELS])).alias("label"))
+            .join(class_terms, on=["label", "term_index"], how="left")
+            .withColumn("n_ct", F.coalesce(F.col("n_ct"), F.lit(0.0))))
+    every = Window.partitionBy()
+    class_stats = (labels
+                   .join(grid.groupBy("label").agg(F.count(F.lit(1)).alias("v"),
+                                                   F.sum("n_ct").alias("n_c")),
+                         on="label", how="left")
+                   .join(train_docs.groupBy("label").agg(F.count(F.lit(1)).alias("n_docs")),
+                         on="label", how="left")
+                   .select("label", F.coalesce("v", F.lit(0)).alias("v"),
+                           F.coalesce("n_c", F.lit(0.0)).alias("n_c"),
+                           F.coalesce("n_docs", F.lit(0)).alias("n_docs"))
+                   .withColumn("v", F.max("v").over(every))
+                   .withColumn("log_prior",
+                               safe_ln(F.col("n_docs") + lam)
+                               - safe_ln(F.sum("n_docs").over(every) + 2 * lam))
+                   .withColumn("log_denominator", safe_ln(F.col("n_c") + lam * F.col("v"))))
+    model = grid.join(F.broadcast(class_stats.select("label", "log_prior", "log_denominator")),
+                      on="label", how="inner")
+    return model.select(F.col("label").cast("int").alias("label"), "term",
+                        F.col("term_index").cast("int").alias("term_index"), "log_prior",
+                        (safe_ln(F.col("n_ct") + lam) - F.col("log_denominator")).alias("log_theta"))
+
+
+PRIOR_TERM = -1   # a bias term every document holds once; its weights are the log priors
+
+
+def _by_class(col: str, label: int) -> Column:
+    return F.max(F.when(F.col("label") == label, F.col(col)))
 
 
 def _wide(model: DataFrame) -> DataFrame:
-    return (model.groupBy("term_index")
-            .agg(F.max(F.when(F.col("label") == 0, F.col("log_theta"))).alias("lt0"),
-                 F.max(F.when(F.col("label") == 1, F.col("log_theta"))).alias("lt1")))
-
-
-def _priors(model: DataFrame) -> tuple[float, float]:
-    row = (model.agg(F.max(F.when(F.col("label") == 0, F.col("log_prior"))).alias("p0"),
-                     F.max(F.when(F.col("label") == 1, F.col("log_prior"))).alias("p1"))
-           .first())
-    return float(row["p0"]), float(row["p1"])
+    """(term_index, lt0, lt1), plus the prior term holding both log priors."""
+    by_class = _by_class
+    terms = model.groupBy("term_index").agg(by_class("log_theta", 0).alias("lt0"),
+                                            by_class("log_theta", 1).alias("lt1"))
+    prior = model.groupBy().agg(F.lit(PRIOR_TERM).alias("term_index"),
+                                by_class("log_prior", 0).alias("lt0"),
+                                by_class("log_prior", 1).alias("lt1"))
+    return terms.unionByName(prior)
 
 
 def score(docs: DataFrame, features: DataFrame, model: DataFrame, weight_col: str = "tf",
           doc_col: str = "doc_id") -> DataFrame:
     """Add score0, score1, probability1 and prediction to every document.
 
-    A document without vocabulary terms scores its log priors. A tie goes to 0.
+    Each document's terms meet the broadcast model (2V + 2 values, bounded by
+    the vocabulary cap); the log prior enters as a term every document holds
+    once, so a document without vocabulary terms scores its log priors. A tie
+    goes to 0.
     """
-    p0, p1 = _priors(model)
-    w = F.col(weight_col)
-    sums = (features.join(F.broadcast(_wide(model)), on="term_index", how="inner")
+    weights = (features.select(doc_col, "term_index", F.col(weight_col).cast("double").alias("w"))
+               .unionByName(docs.select(doc_col, F.lit(PRIOR_TERM).alias("term_index"),
+                                        F.lit(1.0).alias("w"))))
+    sums = (weights.join(F.broadcast(_wide(model)), on="term_index", how="inner")
             .groupBy(doc_col)
-            .agg(F.sum(w * F.col("lt0")).alias("s0"), F.sum(w * F.col("lt1")).alias("s1")))
-    return (docs.join(sums, on=doc_col, how="left")
-            .withColumn("score0", F.lit(p0) + F.coalesce(F.col("s0"), F.lit(0.0)))
-            .withColumn("score1", F.lit(p1) + F.coalesce(F.col("s1"), F.lit(0.0)))
-            .drop("s0", "s1")
+            .agg(F.sum(F.col("w") * F.col("lt0")).alias("score0"),
+                 F.sum(F.col("w") * F.col("lt1")).alias("score1")))
+    return (docs.join(sums, on=doc_col, how="inner")
             .withColumn("probability1", 1.0 / (1.0 + F.exp(F.col("score0") - F.col("score1"))))
             .withColumn("prediction", F.when(F.col("score1") > F.col("score0"), 1).otherwise(0)))
 

@@ -15,19 +15,20 @@ from bugsift.functions import porter
 from bugsift.functions import text as T
 
 
-def prepared_words(text_col: str = "summary", stop_words: Iterable[str] = T.STOP_WORDS,
-                   min_length: int = T.MIN_TOKEN_LENGTH):
-    """The Column of prepared terms for a text column; null text gives []."""
-    tokens = T.tokenize(T.clean_text(F.col(text_col)))
-    kept = T.remove_stopwords(tokens, stop_words)
-    return T.drop_short_tokens(porter.stem_array(kept), min_length)
+_KEPT = "_kept_tokens"
 
 
 def prepare_text(corpus: DataFrame, text_col: str = "summary", out_col: str = "words_stem",
                  stop_words: Iterable[str] = T.STOP_WORDS,
                  min_length: int = T.MIN_TOKEN_LENGTH) -> DataFrame:
-    """Add the prepared term array; every input row stays, repeats too."""
-    return corpus.withColumn(out_col, prepared_words(text_col, stop_words, min_length))
+    """Add the prepared term array; every input row stays, repeats too.
+
+    Null text gives []. The kept tokens go through a named column, so the
+    stemming expression is built once and reused by every plan.
+    """
+    kept = T.remove_stopwords(T.tokenize(T.clean_text(F.col(text_col))), stop_words)
+    stems = T.drop_short_tokens(porter.stem_array(F.col(_KEPT)), min_length)
+    return corpus.withColumn(_KEPT, kept).withColumn(out_col, stems).drop(_KEPT)
 
 
 def stem_dictionary(kept_tokens: DataFrame, tokens_col: str = "kept") -> DataFrame:
