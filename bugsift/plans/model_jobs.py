@@ -190,8 +190,11 @@ def discriminative_terms(spark: SparkSession, tables_dir: str, k: int = TOP_TERM
     odds = (model.groupBy("term")
             .agg((F.max(F.when(F.col("label") == 1, F.col("log_theta")))
                   - F.max(F.when(F.col("label") == 0, F.col("log_theta")))).alias("log_odds")))
+    # Rank on log-odds rounded to 9 places, so that mathematically equal odds
+    # (counts 1:0 and 3:1, say) tie and fall back to the term order.
+    ranked = F.round("log_odds", 9)
     parts = []
-    for direction, order in (("bug", F.col("log_odds").desc()), ("not_bug", F.col("log_odds").asc())):
+    for direction, order in (("bug", ranked.desc()), ("not_bug", ranked.asc())):
         rank = F.row_number().over(Window.orderBy(order, F.col("term").asc()))
         parts.append(odds.withColumn("rank", rank).where(F.col("rank") <= k)
                      .select(F.lit(direction).alias("direction"),
