@@ -3,6 +3,10 @@
 Each file is a query over the input tables registered as views under their own
 names (issue_labels, issue_summaries, relabelled_issues, issue_pages). Tests
 run both the Spark job and its SQL and compare the rows.
+
+A line ``--@name`` inside a query stands for the common table expressions in
+``name.cte``: ``summary_stems`` (kept tokens and Porter stems of every summary)
+and ``prepared_corpus`` (the corpus with its prepared terms).
 """
 
 from __future__ import annotations
@@ -12,6 +16,16 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
+def _expand(sql: str) -> str:
+    lines = []
+    for line in sql.splitlines():
+        if line.startswith("--@"):
+            lines.append((_HERE / f"{line[3:].strip()}.cte").read_text().rstrip())
+        else:
+            lines.append(line)
+    return "\n".join(lines) + "\n"
+
+
 def oracle_queries() -> dict[str, str]:
     """{job name: SQL text} for every .sql file beside this module."""
-    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+    return {p.stem: _expand(p.read_text()) for p in sorted(_HERE.glob("*.sql"))}
