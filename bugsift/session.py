@@ -61,11 +61,15 @@ def work_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, "bugsift", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by a reliable checkpoint into the shared folder.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Cut lineage by writing a Parquet table into the shared folder.
 
     Used where later steps must see the very same rows, for example after
-    assigning row ids, so that a lost executor cannot re-derive different ones.
+    assigning row ids, so that a lost executor cannot re-derive different ones,
+    and where several consumers would otherwise recompute costly text work.
+    Parquet keeps later reads columnar: they prune columns and push filters.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
