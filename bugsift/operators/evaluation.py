@@ -95,8 +95,14 @@ def roc_auc(scored: DataFrame, score_col: str, label_col: str = "label",
 
     Returns group columns, ``auc``, ``n_pos`` and ``n_neg``.
     """
+    levels = materialize(_score_levels(scored, score_col, label_col, tuple(group_cols), decimals))
+    return auc_from_levels(levels, group_cols, n_buckets)
+
+
+def auc_from_levels(levels: DataFrame, group_cols: tuple[str, ...] = (),
+                    n_buckets: int = _BUCKETS) -> DataFrame:
+    """ROC area from (group..., s, pos, neg) rows, one per distinct score."""
     g = list(group_cols)
-    levels = materialize(_score_levels(scored, score_col, label_col, tuple(g), decimals))
     levels = _bucket_levels(levels, levels, n_buckets)
     totals = levels.groupBy(*g, "bucket").agg(F.sum("neg").alias("bucket_neg"))
     offsets = totals.withColumn(
@@ -116,6 +122,33 @@ def roc_auc(scored: DataFrame, score_col: str, label_col: str = "label",
                          F.col("n_neg").cast("long").alias("n_neg"))
 
 
+def evaluate(scored: DataFrame, score_col: str, group_cols: tuple[str, ...],
+             label_col: str = "label", prediction_col: str = "prediction") -> DataFrame:
+    """Confusion counts, the four ratios and the exact ROC area per group.
+
+    One pass over the scored rows makes a small table of (score level,
+    prediction) counts; both the confusion counts and the ROC area come from it.
+    """
+    g = list(group_cols)
+    if not g:
+        tagged = evaluate(scored.withColumn("_all", F.lit(0)), score_col, ("_all",),
+                          label_col, prediction_col)
+        return tagged.drop("_all")
+    score = F.round(F.col(score_col).cast("double"), SCORE_DECIMALS)
+    label = F.col(label_col)
+    levels = materialize(
+        scored.groupBy(*g, score.alias("s"), F.col(prediction_col).alias("p"))
+        .agg(F.count_if(label == 1).alias("pos"), F.count_if(label != 1).alias("neg")))
+    counts = with_metrics(levels.groupBy(*g).agg(
+        F.sum(F.when(F.col("p") == 1, F.col("pos")).otherwise(0)).alias("tp"),
+        F.sum(F.when(F.col("p") == 0, F.col("neg")).otherwise(0)).alias("tn"),
+        F.sum(F.when(F.col("p") == 1, F.col("neg")).otherwise(0)).alias("fp"),
+        F.sum(F.when(F.col("p") == 0, F.col("pos")).otherwise(0)).alias("fn")))
+    by_score = levels.groupBy(*g, "s").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    auc = auc_from_levels(by_score, tuple(g)).select(*g, "auc")
+    return counts.join(auc, on=g, how="left")
+
+
 def roc_auc_binned(scored: DataFrame, score_col: str, label_col: str = "label",
                    max_bins: int = MAX_BINS, decimals: int | None = SCORE_DECIMALS) -> DataFrame:
     """ROC area from at most ``max_bins`` score-ordered bins of about equal rows.

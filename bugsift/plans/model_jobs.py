@@ -159,10 +159,7 @@ def evaluate(scored: DataFrame, tags: dict[str, str], score_col: str = "score1")
     tagged = scored
     for name, value in tags.items():
         tagged = tagged.withColumn(name, F.lit(value))
-    keys = tuple(tags)
-    counts = E.with_metrics(E.confusion_counts(tagged, group_cols=keys))
-    auc = E.roc_auc(tagged, score_col, "label", group_cols=keys).select(*keys, "auc")
-    return counts.join(auc, on=list(keys), how="left")
+    return E.evaluate(tagged, score_col, tuple(tags))
 
 
 METRIC_COLUMNS = ("tp", "tn", "fp", "fn", "precision", "recall", "f1", "accuracy", "auc")
