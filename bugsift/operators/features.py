@@ -136,10 +136,11 @@ def drop_terms(docs: DataFrame, terms: DataFrame, words_col: str = "words_stem",
 
     Occurrences are exploded with their positions, anti-joined to the term
     list and regrouped in position order; documents that lose every term keep
-    an empty array.
+    an empty array. The term list comes from a capped vocabulary, so it is
+    broadcast; each regrouped list holds one document's own terms.
     """
     occ = docs.select(doc_col, F.posexplode(words_col).alias("pos", "term"))
-    kept = (occ.join(terms.select("term"), on="term", how="left_anti")
+    kept = (occ.join(F.broadcast(terms.select("term")), on="term", how="left_anti")
             .groupBy(doc_col)
             .agg(F.sort_array(F.collect_list(F.struct("pos", "term"))).alias("pairs"))
             .select(doc_col, F.transform("pairs", lambda p: p["term"]).alias(out_col)))

@@ -253,3 +253,11 @@ def bug_report_classifier(spark: SparkSession, tables_dir: str, out_dir: str | N
                   "prediction").write.parquet(f"{out}/predictions")
     predictions = spark.read.parquet(f"{out}/predictions")
     return evaluate(predictions, {"model": "naive_bayes"}).select(*METRIC_COLUMNS)
+
+
+def naive_bayes_metrics_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout counts, ratios and ROC area of the Naive Bayes classifier per
+    project, to see whether one tracker drags the overall score down."""
+    scored = document_scores(spark, tables_dir).withColumn("project", L.project_of("issue_key"))
+    return E.evaluate(scored, "score1", ("project",)).select("project", *METRIC_COLUMNS)
+
