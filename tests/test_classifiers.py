@@ -56,3 +56,11 @@ def test_grid_values_reach_the_models(toy):
     assert [{p.name: v for p, v in m.items()} for m in maps] == [
         {"numTrees": 3, "maxDepth": 2}, {"numTrees": 4, "maxDepth": 2}]
     assert all(p.parent == forest.uid for m in maps for p in m)
+
+
+def test_train_and_score_any_classifier(toy):
+    train, test = toy.where(F.col("split") == "train"), toy.where(F.col("split") == "test")
+    for estimator in (M.random_forest("raw", numTrees=3), M.linear_svm("l1")):
+        scored, auc = M.train_and_score(estimator, train, test)
+        assert scored.count() == test.count()
+        assert auc.first()["auc"] == pytest.approx(1.0)
