@@ -144,9 +144,9 @@ def naive_bayes_margin_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
         .withColumn("margin", F.col("score1") - F.col("score0"))
         .withColumn("tag", F.lit(0)))
     margin = E.roc_auc(scored, "margin", "label", group_cols=("tag",))
-    reference = E.roc_auc(scored, "score1", "label", group_cols=("tag",)).select(
+    class1 = E.roc_auc(scored, "score1", "label", group_cols=("tag",)).select(
         "tag", F.col("auc").alias("reference_auc"))
-    return margin.join(reference, on="tag").select("auc", "reference_auc", "n_pos", "n_neg")
+    return margin.join(class1, on="tag").select("auc", "reference_auc", "n_pos", "n_neg")
 
 
 def roc_auc_binned(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bugsift.functions import porter
 from bugsift.functions import text as T
 from bugsift.plans import text_jobs
-from tests.porter_reference import porter_stem
+from tests.porter_python import porter_stem
 
 # (input, cleaned, tokens) golden cases for the cleaning steps and the tokenizer.
 CLEANING_CASES = [
@@ -87,7 +87,7 @@ def test_porter_golden_cases(spark):
 
 
 @pytest.mark.parametrize("scale", ["sf0.1", "odd"])
-def test_porter_matches_reference_on_every_token(spark, data_root, scale):
+def test_porter_matches_plain_python_on_every_token(spark, data_root, scale):
     tables_dir = os.path.join(data_root, scale)
     rows = text_jobs.stem_dictionary(spark, tables_dir).collect()
     assert rows
