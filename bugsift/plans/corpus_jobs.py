@@ -185,17 +185,22 @@ def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_token_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate 50th, 90th and 99th percentile of terms per document."""
+    """Approximate 50th, 90th and 99th percentile of terms per document.
+
+    Every batch ('old', 'new', 'all') and quantile gets a row; a batch without
+    documents has a null length.
+    """
     lengths = stages.read_prepared(spark, tables_dir).select(
         "batch", F.size("words_stem").alias("n"))
     qs = F.percentile_approx("n", list(QUANTILES), 10_000).alias("values")
     per_batch = lengths.groupBy("batch").agg(qs)
     overall = lengths.agg(F.lit("all").alias("batch"), qs)
-    return (per_batch.unionByName(overall)
-            .select("batch", F.posexplode("values").alias("i", "tokens"))
-            .select("batch", F.element_at(F.array(*[F.lit(q) for q in QUANTILES]),
-                                          F.col("i") + 1).alias("q"),
-                    F.col("tokens").cast("double").alias("tokens")))
+    found = (per_batch.unionByName(overall)
+             .select("batch", F.posexplode("values").alias("i", "tokens")))
+    grid = (_batch_names(spark)
+            .select("batch", F.posexplode(F.array(*[F.lit(q) for q in QUANTILES])).alias("i", "q")))
+    return (grid.join(found, on=["batch", "i"], how="left")
+            .select("batch", "q", F.col("tokens").cast("double").alias("tokens")))
 
 
 def term_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
