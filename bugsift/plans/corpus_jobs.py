@@ -223,3 +223,23 @@ def top_terms_per_class(spark: SparkSession, tables_dir: str, k: int = TOP_TERMS
     return (tdf.withColumn("rank", rank).where(F.col("rank") <= k)
             .select("label", F.col("rank").cast("int").alias("rank"), "term", "doc_freq",
                     "term_count"))
+
+
+def label_agreement_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tracker type, how often the hand verdict (BUG/NUG) and a newly
+    labelled verdict for the same key agree, to measure label noise.
+
+    Every pair of a hand-label row and a complete newly labelled row with the
+    same exact key counts once; repeats multiply.
+    """
+    hand = tables.issue_labels(spark, tables_dir).select(
+        "issue_key", "tracker_type", L.binarize("classified").alias("hand_verdict"))
+    new = C.complete_reports(tables.relabelled_issues(spark, tables_dir)).select(
+        "issue_key", F.col("classified").alias("new_verdict"))
+    pairs = hand.join(new, on="issue_key", how="inner")
+    agree = F.col("hand_verdict") == F.col("new_verdict")
+    return (pairs.groupBy("tracker_type")
+            .agg(F.count(F.lit(1)).alias("pairs"), F.count_if(agree).alias("agree"),
+                 F.count_if(~agree).alias("disagree"))
+            .withColumn("agreement", F.col("agree") / F.col("pairs")))
+
