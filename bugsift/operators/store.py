@@ -1,25 +1,28 @@
 """An append-only corpus table whose batches are applied at most once.
 
-Each batch is written to its own folder, then recorded in a small ledger
-table. Readers see only recorded batches, so a batch that stopped half-way is
-invisible and is simply written again on restart; a recorded batch is never
-written twice.
+Each attempt to add a batch writes a fresh folder, then records the batch id
+and that folder in a small ledger table. Readers see only recorded folders, so
+an attempt that stopped half-way is invisible and the batch is simply written
+again on restart; a recorded batch is never written twice. Nothing is ever
+deleted or overwritten.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-_LEDGER_SCHEMA = T.StructType([T.StructField("batch_id", T.StringType())])
+_LEDGER_SCHEMA = T.StructType([T.StructField("batch_id", T.StringType()),
+                               T.StructField("path", T.StringType())])
 
 
 class BatchStore:
-    """Batches of rows under ``root``: ``data/<batch_id>`` plus a ledger."""
+    """Batches of rows under ``root``: ``data/<batch>/<attempt>`` plus a ledger."""
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.spark = spark
@@ -29,14 +32,13 @@ class BatchStore:
     def _ledger_path(self) -> str:
         return os.path.join(self.root, "ledger")
 
-    def _data_path(self, batch_id: str) -> str:
-        return os.path.join(self.root, "data", f"batch_id={batch_id}")
-
     def applied(self) -> DataFrame:
+        """(batch_id, path) of every recorded batch, one folder per batch."""
         try:
-            return self.spark.read.schema(_LEDGER_SCHEMA).parquet(self._ledger_path())
+            ledger = self.spark.read.schema(_LEDGER_SCHEMA).parquet(self._ledger_path())
         except AnalysisException:
             return self.spark.createDataFrame([], _LEDGER_SCHEMA)
+        return ledger.groupBy("batch_id").agg(F.min("path").alias("path"))
 
     def is_applied(self, batch_id: str) -> bool:
         return self.applied().where(F.col("batch_id") == batch_id).limit(1).count() > 0
@@ -45,19 +47,19 @@ class BatchStore:
         """Write the batch unless it is recorded; return True if it was written."""
         if self.is_applied(batch_id):
             return False
-        rows.select(*[f.name for f in self.schema.fields]).write.mode("overwrite") \
-            .parquet(self._data_path(batch_id))
-        self.spark.createDataFrame([(batch_id,)], _LEDGER_SCHEMA).write.mode("append") \
+        path = os.path.join(self.root, "data", f"batch_id={batch_id}",
+                            f"attempt={uuid.uuid4().hex}")
+        rows.select(*[f.name for f in self.schema.fields]).write.parquet(path)
+        self.spark.createDataFrame([(batch_id, path)], _LEDGER_SCHEMA).write.mode("append") \
             .parquet(self._ledger_path())
         return True
 
     def read(self) -> DataFrame:
-        """All rows of recorded batches."""
-        try:
-            data = self.spark.read.schema(
-                T.StructType(self.schema.fields + [T.StructField("batch_id", T.StringType())])
-            ).parquet(os.path.join(self.root, "data"))
-        except AnalysisException:
+        """All rows of recorded batches.
+
+        The ledger has one row per batch, so its list of folders is small.
+        """
+        paths = [r["path"] for r in self.applied().collect()]
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return (data.join(F.broadcast(self.applied().distinct()), on="batch_id", how="left_semi")
-                .select(*[f.name for f in self.schema.fields]))
+        return self.spark.read.schema(self.schema).parquet(*paths)
