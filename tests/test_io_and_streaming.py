@@ -17,6 +17,7 @@ from tests.compare import rows_multiset
 
 
 def test_csv_round_trip_keeps_padding_quotes_and_line_breaks(spark, scratch_dir):
+    # Invented summaries for the test, with padding, quotes and line breaks.
     rows = [("K-2", ' pad, "quoted"\r\nnext '), ("K-1", "tab\there"), ("K-3", ""),
             ("K-4", None), ("K-0", "plain")]
     df = spark.createDataFrame(rows, "issue_key string, summary string")
@@ -32,6 +33,7 @@ def test_csv_round_trip_keeps_padding_quotes_and_line_breaks(spark, scratch_dir)
 
 
 def test_label_validation_reasons(spark):
+    # Invented hand labels for the test, some deliberately malformed.
     rows = [("Q-1", "BUG", "BUG"), ("Q-1", "BUG", "BUG"), ("q-2", "BUG", None),
             ("Q-3", "bug", "BUG"), ("Q-4", "RFE", None), ("Q-4", "BUG", None),
             ("Q-5", None, "TASK"), ("Q-05", "TEST", None), ("Q-6 ", "TEST", None)]
@@ -45,6 +47,7 @@ def test_label_validation_reasons(spark):
 
 
 def test_report_validation_reasons(spark):
+    # Invented newly labelled reports for the test, some deliberately incomplete.
     rows = [(0, "Q-1", " a ", "BUG"), (1, None, "b", "NUG"), (2, "Q-2", "", "NUG"),
             (3, "Q-3", "c", "Nug "), (4, "Q-4", None, "BUG")]
     df = spark.createDataFrame(rows, "row_index long, issue_key string, summary string, classified string")
@@ -56,7 +59,8 @@ def test_batch_store_adds_a_batch_once_even_after_a_stop(spark, data_root, scrat
     tables_dir = os.path.join(data_root, "sf0.001")
     store_dir = os.path.join(scratch_dir, "store")
     store = ingest_jobs.corpus_store(spark, store_dir)
-    # A stopped run: the batch's rows were written but never recorded.
+    # A stopped run, made up for the test: an invented row was written but
+    # never recorded.
     batch = spark.createDataFrame([("Z-1", "BUG", "x", "new")], store.schema)
     batch.write.parquet(os.path.join(store_dir, "data", "batch_id=relabelled_issues"))
     first = ingest_jobs.append_labelled_batch(spark, tables_dir, store_dir)
