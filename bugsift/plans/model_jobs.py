@@ -165,20 +165,30 @@ def evaluate(scored: DataFrame, tags: dict[str, str], score_col: str = "score1")
 METRIC_COLUMNS = ("tp", "tn", "fp", "fn", "precision", "recall", "f1", "accuracy", "auc")
 
 
+def tagged_scores(scored: DataFrame, tags: dict[str, str], score_col: str) -> DataFrame:
+    """(tags..., label, prediction, score) rows, ready to be evaluated together."""
+    return scored.select(*[F.lit(v).alias(k) for k, v in tags.items()], "label", "prediction",
+                         F.col(score_col).cast("double").alias("score"))
+
+
 def naive_bayes_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Naive Bayes (smoothing 1) on raw and L1 features of both corpora."""
+    """Naive Bayes (smoothing 1) on raw and L1 features of both corpora.
+
+    The four settings' test predictions are tagged and evaluated in one pass.
+    """
     docs = stages.prepared_documents(spark, tables_dir)
-    rows = []
+    parts = []
     for corpus in ("complete", "old"):
         cf = stages.corpus_features(docs, corpus)
         for features in ("raw", "l1"):
             scored = score_test(cf, features, fit_model(cf, features))
-            rows.append(evaluate(scored, {"model": "naive_bayes", "features": features,
-                                          "corpus": corpus}))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out.select("model", "features", "corpus", *METRIC_COLUMNS)
+            parts.append(tagged_scores(scored, {"model": "naive_bayes", "features": features,
+                                                "corpus": corpus}, "score1"))
+    every = parts[0]
+    for part in parts[1:]:
+        every = every.unionByName(part)
+    return (E.evaluate(every, "score", ("model", "features", "corpus"))
+            .select("model", "features", "corpus", *METRIC_COLUMNS))
 
 
 def discriminative_terms(spark: SparkSession, tables_dir: str, k: int = TOP_TERMS) -> DataFrame:
