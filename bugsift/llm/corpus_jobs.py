@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bugsift.llm import byte_bpe, contamination, language, licenses, personal_data, secrets, simhash
+from bugsift.llm import (byte_bpe, contamination, embeddings, language, licenses, personal_data,
+                         secrets, simhash)
 from bugsift.llm.documents import read_corpus_table
 
 
@@ -89,3 +90,8 @@ def contamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size(p["item_ids"]).cast("bigint").alias("n_items"),
         F.sha2(F.array_join(p["item_ids"], ","), 256).alias("items_sha256"),
         (p["n_hit"] > 0).alias("contaminated"))
+
+
+def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links, near-duplicate group and keep flag of every embedding."""
+    return embeddings.near_duplicate_vectors(read_corpus_table(spark, tables_dir, "embeddings"))
