@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bugsift.llm import (byte_bpe, contamination, embeddings, language, licenses, personal_data,
-                         secrets, simhash)
+from bugsift.llm import (byte_bpe, contamination, embeddings, language, licenses, line_dedup,
+                         personal_data, secrets, simhash)
 from bugsift.llm.documents import read_corpus_table
 
 
@@ -95,3 +95,9 @@ def contamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links, near-duplicate group and keep flag of every embedding."""
     return embeddings.near_duplicate_vectors(read_corpus_table(spark, tables_dir, "embeddings"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without lines that repeat an earlier line of the corpus."""
+    docs = read_corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(docs)

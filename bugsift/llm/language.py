@@ -109,7 +109,7 @@ def train_language_model(labelled: DataFrame, text_col: str = "text",
     From each language the distinct texts with the smallest hashes train the
     model, ``sample_per_language`` at most, so copies count once and the sample
     depends on the texts alone. The driver gets 4 KB of flags for each of them.
-    Raises ValueError if no row qualifies.
+    Without such rows the model knows no language and calls every text ``und``.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -129,7 +129,8 @@ def train_language_model(labelled: DataFrame, text_col: str = "text",
               .groupBy("lang", "hash").agg(F.min("flags").alias("flags"))
               .orderBy("lang", "hash").collect())
     if not sample:
-        raise ValueError("no labelled text to learn from")
+        nothing = np.zeros((0, 1 << HASH_BITS), bool)
+        return LanguageModel([], nothing, np.zeros((0, 0)), np.zeros(0))
     flags = np.unpackbits(np.frombuffer(b"".join(r["flags"] for r in sample), np.uint8)
                           ).reshape(len(sample), -1).astype(bool)
     return fit(flags, [r["lang"] for r in sample])
@@ -148,12 +149,13 @@ def predicted_language(model: LanguageModel, text: Column | str) -> Column:
             langs, scores = [], []
             for at in range(0, len(batch), BATCH):
                 texts = batch[at:at + BATCH].to_pylist()
-                known = [has_letter(t) for t in texts]
+                known = [bool(model.languages) and has_letter(t) for t in texts]
                 flags = np.zeros((len(texts), 1 << HASH_BITS), np.float32)
                 for i, text in enumerate(texts):
                     if known[i]:
                         flags[i] = ngram_flags(text)
-                best, score = model.decide(flags)
+                best, score = model.decide(flags) if any(known) else ([""] * len(texts),
+                                                                      np.zeros(len(texts)))
                 langs += [x if k else UNDETERMINED for x, k in zip(best, known)]
                 scores += [float(x) if k else 0.0 for x, k in zip(score, known)]
             yield pa.StructArray.from_arrays(

@@ -105,13 +105,34 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 
 def _groups(prints: DataFrame, id_col: str, max_distance: int) -> DataFrame:
-    """(fingerprint, component_id, n_rows) for every distinct fingerprint."""
+    """(fingerprint, component, component_id) for every distinct fingerprint."""
     distinct = materialize(prints.groupBy("fingerprint").agg(
-        F.min(id_col).alias("low_id"), F.count("*").alias("n")), "fingerprints")
+        F.min(id_col).alias("low_id")), "fingerprints")
     linked = connected_components(close_fingerprints(distinct, max_distance))
     named = distinct.join(linked, distinct["fingerprint"] == linked["node"], "left").select(
-        "fingerprint", "low_id", "n", F.coalesce("component", "fingerprint").alias("component"))
+        "fingerprint", "low_id", F.coalesce("component", "fingerprint").alias("component"))
     named = materialize(named, "fingerprints")
-    smallest = named.groupBy("component").agg(F.min("low_id").alias("component_id"),
-                                              F.sum("n").alias("n_rows"))
-    return named.join(smallest, "component").select("fingerprint", "component_id", "n_rows")
+    smallest = named.groupBy("component").agg(F.min("low_id").alias("component_id"))
+    return named.join(smallest, "component").select("fingerprint", "component", "component_id")
+
+
+def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2,
+                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Return ``docs`` with one row of each near-duplicate group, all columns unchanged.
+
+    The row with the smallest id stays, one without an id only if no other has
+    one. Of rows that agree in id and text, one stays.
+    """
+    key = F.xxhash64(id_col, text_col)
+    prints = materialize(
+        docs.select(F.col(id_col).alias("id"), key.alias("doc_key"),
+                    simhash_column(text_col, shingle_words).alias("fingerprint")), "fingerprints")
+    groups = _groups(prints, "id", max_distance)
+    kept = (prints.join(groups, "fingerprint").groupBy("component")
+            .agg(F.min(F.struct(F.col("id").isNull().alias("last"), "id", "doc_key")).alias("kept"))
+            .select("kept.doc_key"))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    same = Window.partitionBy("doc_key").orderBy("doc_key")
+    return (docs.select(row, key.alias("doc_key")).join(kept, "doc_key", "left_semi")
+            .withColumn("copy", F.row_number().over(same)).where("copy = 1")
+            .select(*[F.col("row")[c].alias(c) for c in docs.columns]))
