@@ -19,7 +19,7 @@ HAND_LABELS = (
 VERDICTS = (POSITIVE_LABEL, NEGATIVE_LABEL)
 
 # An issue key: upper-case letters, '-', a positive integer without leading 0.
-ISSUE_KEY_PATTERN = r"^[A-Z]+-[1-9][0-9]*$"
+ISSUE_KEY_PATTERN = r"^[A-Z]+-[1-9][0-9]*\z"
 
 
 def _col(c: Column | str) -> Column:

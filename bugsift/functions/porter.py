@@ -221,21 +221,23 @@ _STEPS = (
 )
 
 
-# Built expressions by the text of their input expression. Building one takes
+# Built expressions by the name of their input column. Building one takes
 # thousands of calls into the JVM, while the result is an ordinary, immutable
 # expression tree that any plan may reuse.
 _BUILT: dict[str, Column] = {}
 
 
-def stem_array(tokens: Column) -> Column:
+def stem_array(tokens: Column | str) -> Column:
     """Replace every token of an array<string> by its Porter stem.
 
-    Order and repeats are kept, and equal tokens always get equal stems.
+    Order and repeats are kept, and equal tokens always get equal stems. Given a
+    column name, the expression is built once and used again.
     """
-    key = tokens._jc.toString()
-    if key not in _BUILT:
-        _BUILT[key] = _build_stem_array(tokens)
-    return _BUILT[key]
+    if not isinstance(tokens, str):
+        return _build_stem_array(tokens)
+    if tokens not in _BUILT:
+        _BUILT[tokens] = _build_stem_array(F.col(tokens))
+    return _BUILT[tokens]
 
 
 def _build_stem_array(tokens: Column) -> Column:

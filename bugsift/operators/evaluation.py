@@ -82,6 +82,8 @@ def _bucket_levels(levels: DataFrame, quantile_source: DataFrame, n_buckets: int
     probs = [i / n_buckets for i in range(1, n_buckets)]
     cuts = finite.stat.approxQuantile("s", probs, 1.0 / (4 * n_buckets)) if probs else []
     cuts = sorted({c for c in cuts if c is not None and math.isfinite(c)})
+    if not cuts:
+        return levels.withColumn("bucket", F.lit(0.0))
     splits = [float("-inf")] + cuts + [float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol="s", outputCol="bucket", handleInvalid="keep")
     return bucketizer.transform(levels)
@@ -114,7 +116,8 @@ def auc_from_levels(levels: DataFrame, group_cols: tuple[str, ...] = (),
     ranked = (levels.withColumn("before", F.coalesce(F.sum("neg").over(inside), F.lit(0)))
               .join(offsets.select(*g, "bucket", "offset"), on=[*g, "bucket"], how="inner"))
     pairs = F.col("pos") * (F.col("offset") + F.col("before") + F.col("neg") / 2.0)
-    agg = [F.sum(pairs).alias("pairs"), F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg")]
+    agg = [F.sum(pairs).alias("pairs"), F.coalesce(F.sum("pos"), F.lit(0)).alias("n_pos"),
+           F.coalesce(F.sum("neg"), F.lit(0)).alias("n_neg")]
     summed = ranked.groupBy(*g).agg(*agg) if g else ranked.agg(*agg)
     auc = F.when((F.col("n_pos") == 0) | (F.col("n_neg") == 0), F.lit(None).cast("double")) \
         .otherwise(F.col("pairs") / (F.col("n_pos").cast("double") * F.col("n_neg")))
@@ -130,10 +133,13 @@ def evaluate(scored: DataFrame, score_col: str, group_cols: tuple[str, ...],
     prediction) counts; both the confusion counts and the ROC area come from it.
     """
     g = list(group_cols)
-    if not g:
+    if not g:       # one row even without scored rows: zero counts and no area
         tagged = evaluate(scored.withColumn("_all", F.lit(0)), score_col, ("_all",),
                           label_col, prediction_col)
-        return tagged.drop("_all")
+        one = scored.sparkSession.range(1).select(F.lit(0).alias("_all"))
+        counts = one.join(tagged, "_all", "left").fillna(
+            0, subset=[c for c in tagged.columns if c != "auc"])
+        return counts.drop("_all")
     score = F.round(F.col(score_col).cast("double"), SCORE_DECIMALS)
     label = F.col(label_col)
     levels = materialize(

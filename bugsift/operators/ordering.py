@@ -22,7 +22,9 @@ def with_global_index(df: DataFrame, order: list[Column], index_col: str = "row_
 
     Rows that tie in ``order`` get distinct, consecutive indexes in some order.
     """
-    tagged = materialize(df.orderBy(*order)
+    # The last sort column spreads fully equal rows over several tasks.
+    tagged = materialize(df.withColumn("_tie", F.monotonically_increasing_id())
+                         .orderBy(*order, "_tie").drop("_tie")
                          .withColumn("_part", F.spark_partition_id())
                          .withColumn("_pos", F.monotonically_increasing_id()))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

@@ -27,7 +27,7 @@ def prepare_text(corpus: DataFrame, text_col: str = "summary", out_col: str = "w
     stemming expression is built once and reused by every plan.
     """
     kept = T.remove_stopwords(T.tokenize(T.clean_text(F.col(text_col))), stop_words)
-    stems = T.drop_short_tokens(porter.stem_array(F.col(_KEPT)), min_length)
+    stems = T.drop_short_tokens(porter.stem_array(_KEPT), min_length)
     return corpus.withColumn(_KEPT, kept).withColumn(out_col, stems).drop(_KEPT)
 
 

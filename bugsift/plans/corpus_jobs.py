@@ -232,14 +232,18 @@ def label_agreement_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     Every pair of a hand-label row and a complete newly labelled row with the
     same exact key counts once; repeats multiply.
     """
-    hand = tables.issue_labels(spark, tables_dir).select(
-        "issue_key", "tracker_type", L.binarize("classified").alias("hand_verdict"))
-    new = C.complete_reports(tables.relabelled_issues(spark, tables_dir)).select(
-        "issue_key", F.col("classified").alias("new_verdict"))
+    hand = (tables.issue_labels(spark, tables_dir)
+            .groupBy("issue_key", "tracker_type", L.binarize("classified").alias("hand_verdict"))
+            .agg(F.count(F.lit(1)).alias("n_hand")))
+    new = (C.complete_reports(tables.relabelled_issues(spark, tables_dir))
+           .groupBy("issue_key", F.col("classified").alias("new_verdict"))
+           .agg(F.count(F.lit(1)).alias("n_new")))
     pairs = hand.join(new, on="issue_key", how="inner")
     agree = F.col("hand_verdict") == F.col("new_verdict")
+    n_pairs = F.col("n_hand") * F.col("n_new")
     return (pairs.groupBy("tracker_type")
-            .agg(F.count(F.lit(1)).alias("pairs"), F.count_if(agree).alias("agree"),
-                 F.count_if(~agree).alias("disagree"))
+            .agg(F.sum(n_pairs).alias("pairs"),
+                 F.sum(F.when(agree, n_pairs).otherwise(0)).alias("agree"),
+                 F.sum(F.when(agree, 0).otherwise(n_pairs)).alias("disagree"))
             .withColumn("agreement", F.col("agree") / F.col("pairs")))
 

@@ -106,7 +106,7 @@ def stem_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stems(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _kept(spark, tables_dir).withColumn("stems", porter.stem_array(F.col("kept")))
+    return _kept(spark, tables_dir).withColumn("stems", porter.stem_array("kept"))
 
 
 def stem_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -122,13 +122,12 @@ def test_stream_windows_and_verdicts_survive_a_restart(spark, data_root, scratch
     assert rows_multiset(counts.collect()) == rows_multiset(want.collect())
 
 
-def test_window_stream_with_lateness_bound_counts_timely_rows(spark, data_root, scratch_dir):
+def test_window_stream_counts_all_rows(spark, data_root, scratch_dir):
     tables_dir = os.path.join(data_root, "sf0.001")
     pages = tables.issue_pages(spark, tables_dir)
     source = os.path.join(scratch_dir, "pages")
     pages.coalesce(1).write.parquet(source)
-    table = SJ.run_fetch_status_windows(spark, source, os.path.join(scratch_dir, "w"),
-                                        max_lateness="3650 days")
+    table = SJ.run_fetch_status_windows(spark, source, os.path.join(scratch_dir, "w"))
     got = rows_multiset(SJ.window_counts(table).collect())
     want = (pages.groupBy(F.window("fetched_at", "1 hour").start.alias("window_start"), "status_code")
             .agg(F.count(F.lit(1)).alias("fetches"), F.count_distinct("url").alias("distinct_urls")))
