@@ -42,12 +42,15 @@ class _WordHashes(dict):
 _hashes = _WordHashes()
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    words = word_bytes(text)
+def hashes_of(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
 
 
-def _gram_hashes(words: np.ndarray, length: int) -> np.ndarray:
+def word_hashes(text: str | None) -> np.ndarray:
+    return hashes_of(word_bytes(text))
+
+
+def gram_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """Hash of every run of ``length`` words; runs of other lengths hash differently."""
     count = len(words) - length + 1
     grams = np.full(max(0, count), length, np.uint64)
@@ -63,7 +66,7 @@ def winnow(words: np.ndarray, gram_words: int, window_words: int) -> tuple[np.nd
     Keeps the smallest hash, the first one in a tie, of every run of
     ``window_words`` words. A shorter text keeps nothing.
     """
-    grams, width = _gram_hashes(words, gram_words), window_words - gram_words + 1
+    grams, width = gram_hashes(words, gram_words), window_words - gram_words + 1
     if len(grams) < width:
         return grams[:0], np.zeros(0, np.int64)
     smallest = np.lib.stride_tricks.sliding_window_view(grams, width).argmin(axis=1)
@@ -87,7 +90,7 @@ def _kept_grams(text: Column | str, short: list[int] | None, window_words: int,
                 whole = [len(words)] if 0 < len(words) < window_words else []
                 found = [winnow(words, gram_words, window_words)]
                 for length in whole if short is None else short:
-                    all_grams = _gram_hashes(words, length)
+                    all_grams = gram_hashes(words, length)
                     found.append((all_grams, np.arange(len(all_grams))))
                 grams += [g for g, _ in found]
                 places += [p for _, p in found]

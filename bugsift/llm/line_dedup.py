@@ -1,49 +1,88 @@
 """Remove lines that repeat an earlier line, exactly or nearly.
 
-Two lines are alike if their sets of words have a Jaccard similarity of 0.8 or
-more. The search is an exact set-similarity join: with words ordered by rarity,
-two such lines share one of their first few words. Only lines that do so, at
-places and with sizes that allow the similarity, are compared in full.
-
-The steps over all lines carry a few rare words per line, never its text.
+A line counts as the set of its runs of five words (a shorter line is one run).
+Two lines are alike if these sets have a Jaccard similarity of 0.8 or more. The
+search is an exact set-similarity join: with runs ordered by rarity, two such
+lines share one of their first few runs. Only lines that do so, at places and
+with sizes that allow the similarity, are compared in full.
+
+The steps over all lines carry a few runs per line, never its text. Runs and
+sets are known by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bugsift.llm.contamination import gram_hashes, hashes_of
 from bugsift.llm.documents import word_bytes
 from bugsift.session import materialize
 
 SIMILARITY = 0.8
-COUNT_BITS = 18         # word counts are kept for 2**18 hash values
+RUN_WORDS = 5
+COUNT_BITS = 18         # runs are counted for 2**18 hash values
 FILTER_BITS = 24        # size of the bit filter for lines to compare in full
-CACHED_WORDS = 500_000  # distinct words whose rank a worker remembers
+CHUNK = 64              # documents described at a time
+
+FIRST_RUNS = "array<struct<line int, set_id bigint, size int, runs array<bigint>>>"
 
-LINES = "array<struct<line int, words_key binary, size int, first_words array<bigint>>>"
-LINES_TYPE = pa.list_(pa.struct([("line", pa.int32()), ("words_key", pa.binary()),
-                                 ("size", pa.int32()), ("first_words", pa.list_(pa.int64()))]))
-WORDS_TYPE = pa.list_(pa.struct([("words_key", pa.binary()), ("words", pa.list_(pa.int64()))]))
 
+@dataclass
+class LineSets:
+    """The lines with words of a few texts, and their runs, rarest first.
+
+    runs[starts[i]:starts[i + 1]] belong to line i.
+    """
 
-def word_counts(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """How often words of each hash value occur in all documents: a table of fixed size."""
+    doc: np.ndarray
+    line: np.ndarray
+    set_id: np.ndarray
+    starts: np.ndarray
+    runs: np.ndarray
+
+
+def line_runs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text and line number of every line with words; hash and line index of every run."""
+    words, sizes, docs, numbers = [], [], [], []
+    for doc, text in enumerate(texts):
+        for number, line in enumerate(text.split("\n") if text else ()):
+            own = word_bytes(line)
+            if own:
+                words += own
+                sizes.append(len(own))
+                docs.append(doc)
+                numbers.append(number)
+    hashes, size = hashes_of(words), np.array(sizes, np.int64)
+    line_of = np.repeat(np.arange(len(size)), size)
+    grams = gram_hashes(hashes, RUN_WORDS)
+    inside = line_of[:len(grams)] == line_of[len(line_of) - len(grams):]
+    runs, lines = [grams[inside]], [line_of[:len(grams)][inside]]
+    first_word = np.cumsum(size) - size
+    for length in range(1, RUN_WORDS):
+        short = np.flatnonzero(size == length)
+        runs.append(gram_hashes(hashes, length)[first_word[short]])
+        lines.append(short)
+    return np.array(docs, np.int64), np.array(numbers, np.int32), np.concatenate(runs), np.concatenate(lines)
+
+
+def _count_place(runs: np.ndarray) -> np.ndarray:
+    return (runs & np.uint64((1 << COUNT_BITS) - 1)).astype(np.int64)
+
+
+def run_counts(docs: DataFrame, text_col: str = "text") -> np.ndarray:
+    """How often runs of each hash value occur in all documents: a table of fixed size."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNT_BITS, np.int64)
-        digest = xxhash.xxh3_64_intdigest
         for batch in batches:
-            for text in batch[0]:
-                words = word_bytes(text.as_py())
-                places = np.fromiter(map(digest, words), np.uint64, len(words))
-                total += np.bincount((places & np.uint64((1 << COUNT_BITS) - 1)).astype(np.int64),
-                                     minlength=1 << COUNT_BITS)
+            for at in range(0, len(batch), CHUNK):
+                runs = line_runs(batch[0][at:at + CHUNK].to_pylist())[2]
+                total += np.bincount(_count_place(runs), minlength=1 << COUNT_BITS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["place", "n"])
 
@@ -54,104 +93,92 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     return counts
 
 
-class _WordRanks(dict):
-    """A number for each word that sorts by rarity, then by a 56-bit hash of the word."""
-
-    def __init__(self, counts: np.ndarray):
-        super().__init__()
-        self.counts = counts
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        value = xxhash.xxh3_64_intdigest(word)
-        rarity = int(self.counts[value & ((1 << COUNT_BITS) - 1)]).bit_length()
-        rank = self[word] = rarity << 56 | value >> 8
-        return rank
-
+def line_sets(texts: list[str | None], counts: np.ndarray) -> LineSets:
+    """Describe the lines of some texts; runs sort by rarity, then by hash."""
+    doc, number, runs, line = line_runs(texts)
+    rarity = np.log2(counts[_count_place(runs)] + 1).astype(np.uint64)
+    ranked = (rarity << np.uint64(56) | runs >> np.uint64(8)).view(np.int64)
+    order = np.lexsort((ranked, line))
+    ranked, line = ranked[order], line[order]
+    new = np.ones(len(line), bool)
+    new[1:] = (line[1:] != line[:-1]) | (ranked[1:] != ranked[:-1])
+    ranked, line = ranked[new], line[new]
+    starts = np.searchsorted(line, np.arange(len(doc) + 1))
+    mixed = ranked.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    set_id = np.add.reduceat(mixed ^ mixed >> np.uint64(32), starts[:-1]) if len(doc) else mixed
+    return LineSets(doc, number, set_id.view(np.int64), starts, ranked)
 
-def line_words(line: str, ranks: dict[bytes, int]) -> list[int]:
-    """The distinct words of a line, rarest first."""
-    return sorted(set(map(ranks.__getitem__, word_bytes(line))))
 
+def _lists(values: pa.Array, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(
+        pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), values)
 
-def _words_key(words: list[int]) -> bytes:
-    return xxhash.xxh3_128_digest(np.array(words, "<i8").tobytes())
 
+def _per_line(counts, similarity: float | None, held=None) -> Column:
+    """UDF: number, set, size and runs of each line with words.
 
-def _per_line(counts, similarity: float) -> Column:
-    """UDF: for each line with words, what the join needs of it."""
-    ranks = None
-
+    With ``similarity`` only the first runs, one of which any alike line has too;
+    with ``held`` only the lines whose place in that bit filter is set.
+    """
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        nonlocal ranks
-        ranks = ranks or _WordRanks(counts.value)
         for batch in batches:
-            out = []
-            for text in batch:
-                rows = []
-                for number, line in enumerate((text.as_py() or "").split("\n")):
-                    words = line_words(line, ranks)
-                    if words:
-                        size = len(words)
-                        rows.append((number, _words_key(words), size,
-                                     words[:size - ceil(similarity * size - 1e-9) + 1]))
-                out.append([dict(zip(("line", "words_key", "size", "first_words"), r)) for r in rows])
-            yield pa.array(out, LINES_TYPE)
-
-    return F.arrow_udf(describe, LINES)
-
-
-def _wanted_words(docs: DataFrame, wanted: DataFrame, counts, text_col: str) -> DataFrame:
-    """(words_key, words) of the wanted lines, read from the texts again.
+            for_batch = []
+            for at in range(0, len(batch), CHUNK):
+                texts = batch[at:at + CHUNK].to_pylist()
+                found = line_sets(texts, counts.value)
+                size = np.diff(found.starts)
+                keep = size.copy()
+                if similarity is not None:
+                    keep -= np.ceil(similarity * size - 1e-9).astype(np.int64) - 1
+                wanted = np.ones(len(size), bool)
+                if held is not None:
+                    place = found.set_id.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+                    wanted = (held.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)
+                              & 1).astype(bool)
+                place_in_line = np.arange(len(found.runs)) - np.repeat(found.starts[:-1], size)
+                runs = found.runs[(place_in_line < np.repeat(keep, size)) & np.repeat(wanted, size)]
+                rows = pa.StructArray.from_arrays(
+                    [pa.array(found.line[wanted]), pa.array(found.set_id[wanted]),
+                     pa.array(size[wanted].astype(np.int32)), _lists(pa.array(runs), keep[wanted])],
+                    ["line", "set_id", "size", "runs"])
+                for_batch.append(_lists(rows, np.bincount(found.doc[wanted], minlength=len(texts))))
+            yield pa.concat_arrays(for_batch) if for_batch else pa.array(
+                [], pa.list_(pa.struct([("line", pa.int32()), ("set_id", pa.int64()),
+                                        ("size", pa.int32()), ("runs", pa.list_(pa.int64()))])))
+
+    return F.arrow_udf(describe, FIRST_RUNS)
+
+
+def _full_sets(docs: DataFrame, wanted: DataFrame, counts, text_col: str) -> DataFrame:
+    """(set_id, runs) of the wanted sets, read from the texts again.
 
     A bit filter of fixed size keeps most other lines out of the shuffle.
     """
-    place = F.conv(F.hex(F.substring("words_key", 1, 3)), 16, 10).cast("bigint") + 1
+    place = F.shiftrightunsigned("set_id", 64 - FILTER_BITS) + 1
     parts = wanted.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
     bits = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
     for row in parts:
         start = (row["part"] - 1) * 4096
         bits[start:start + 4096] = np.frombuffer(row["bits"], np.uint8)
-    shared, ranks = docs.sparkSession.sparkContext.broadcast(bits), None
+    held = docs.sparkSession.sparkContext.broadcast(bits)
+    lines = docs.select(F.explode(_per_line(counts, None, held)(text_col)).alias("l"))
+    return (lines.select("l.set_id", "l.runs").join(wanted, "set_id", "left_semi")
+            .dropDuplicates(["set_id"]))
 
-    def words_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        nonlocal ranks
-        ranks, held = ranks or _WordRanks(counts.value), shared.value
-        for batch in batches:
-            out = []
-            for text in batch:
-                found = {}
-                for line in (text.as_py() or "").split("\n"):
-                    words = line_words(line, ranks)
-                    key = _words_key(words)
-                    at = int.from_bytes(key[:3], "big")
-                    if words and held[at >> 3] >> (at & 7) & 1:
-                        found[key] = words
-                out.append([{"words_key": k, "words": w} for k, w in found.items()])
-            yield pa.array(out, WORDS_TYPE)
-
-    rows = docs.select(F.explode(F.arrow_udf(
-        words_of, "array<struct<words_key binary, words array<bigint>>>")(text_col)).alias("l"))
-    return rows.select("l.*").join(wanted, "words_key", "left_semi").dropDuplicates(["words_key"])
-
-
-def _alike(pairs: DataFrame, docs: DataFrame, counts, similarity: float,
-           text_col: str) -> DataFrame:
-    """words_key of the later lines in ``pairs(words_key, earlier_key)`` that are alike."""
-    pairs = materialize(pairs.distinct(), "line-pairs")
-    wanted = pairs.select("words_key").union(pairs.select("earlier_key")).distinct()
-    words = materialize(_wanted_words(docs, wanted, counts, text_col), "line-words")
-    earlier = words.select(F.col("words_key").alias("earlier_key"), F.col("words").alias("others"))
-    both = F.size(F.array_intersect("words", "others"))
-    return (pairs.join(words, "words_key").join(earlier, "earlier_key")
-            .where(both >= similarity * (F.size("words") + F.size("others") - both) - 1e-9)
-            .select("words_key").distinct())
+
+def _alike(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """set_id of the later lines in ``pairs(set_id, earlier_id)`` that are alike."""
+    earlier = sets.select(F.col("set_id").alias("earlier_id"), F.col("runs").alias("others"))
+    both = F.size(F.array_intersect("runs", "others"))
+    return (pairs.distinct().join(sets, "set_id").join(earlier, "earlier_id")
+            .where(both >= similarity * (F.size("runs") + F.size("others") - both) - 1e-9)
+            .select("set_id").distinct())
 
 
 def _possible(similarity: float) -> Column:
-    """Length and position filter for a later and an earlier line that share a rare word."""
+    """Length and position filter for a later and an earlier line that share a rare run."""
     least = (F.col("size") + F.col("earlier.size")) * (similarity / (1 + similarity)) - 1e-9
     rest = F.least(F.col("size") - F.col("place"), F.col("earlier.size") - F.col("earlier.place"))
     return ((F.col("earlier.first") < F.col("first")) & (rest >= least)
@@ -167,39 +194,37 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     word stay. Rows with the same id and text count as one document.
     """
     key = F.xxhash64(id_col, text_col)
-    counts = docs.sparkSession.sparkContext.broadcast(word_counts(docs, text_col))
-    described = _per_line(counts, similarity)(text_col)
+    counts = docs.sparkSession.sparkContext.broadcast(run_counts(docs, text_col))
     lines = materialize(
         docs.select(F.col(id_col).alias("id"), key.alias("doc_key"),
-                    F.explode(described).alias("l"))
-        .select(F.struct("id", "doc_key", "l.line").alias("at"), "l.words_key", "l.size",
-                "l.first_words"), "lines")
-    sets = lines.groupBy("words_key").agg(F.min("at").alias("first"))
-
-    # Each set of words once, under each of its first words that another set has too.
-    ranked = lines.select("words_key", "size", F.posexplode("first_words").alias("place", "word"))
-    together = Window.partitionBy("word")
-    shared = (ranked.withColumn("low", F.min("words_key").over(together))
-              .withColumn("high", F.max("words_key").over(together))
+                    F.explode(_per_line(counts, similarity)(text_col)).alias("l"))
+        .select(F.struct("id", "doc_key", "l.line").alias("at"), "l.set_id", "l.size", "l.runs"),
+        "lines")
+    firsts = lines.groupBy("set_id").agg(F.min("at").alias("first"))
+
+    # Each set under each of its first runs that another set has too.
+    together = Window.partitionBy("run")
+    shared = (lines.select("set_id", "size", F.posexplode("runs").alias("place", "run"))
+              .withColumn("low", F.min("set_id").over(together))
+              .withColumn("high", F.max("set_id").over(together))
               .where("low <> high").drop("low", "high").distinct())
-    shared = materialize(shared.join(sets, "words_key"), "shared-words")
+    shared = materialize(shared.join(firsts, "set_id"), "shared-runs")
+    sets = materialize(_full_sets(docs, shared.select("set_id").distinct(), counts, text_col),
+                       "line-sets")
 
-    # Most repeats resemble the earliest line with the same rare word. Comparing with
+    # Most repeats resemble the earliest line with the same rare run. Comparing with
     # that one first leaves few lines to compare with all earlier ones.
-    line = F.struct("first", "words_key", "size", "place").alias("earlier")
-    earliest = shared.groupBy("word").agg(F.min(line).alias("earlier"))
-    matched = materialize(_alike(
-        shared.join(earliest, "word").where(_possible(similarity))
-        .select("words_key", F.col("earlier.words_key").alias("earlier_key")),
-        docs, counts, similarity, text_col), "alike-lines")
-    open_lines = shared.join(matched, "words_key", "left_anti")
-    matched = matched.union(_alike(
-        open_lines.join(shared.select("word", line), "word").where(_possible(similarity))
-        .select("words_key", F.col("earlier.words_key").alias("earlier_key")),
-        docs, counts, similarity, text_col))
-
-    later = lines.select("at", "words_key").join(sets, "words_key").join(
-        matched.withColumn("alike", F.lit(True)), "words_key", "left")
+    line = F.struct("first", "set_id", "size", "place").alias("earlier")
+    pair = ("set_id", F.col("earlier.set_id").alias("earlier_id"))
+    earliest = shared.groupBy("run").agg(F.min(line).alias("earlier"))
+    matched = materialize(_alike(shared.join(earliest, "run").where(_possible(similarity))
+                                 .select(*pair), sets, similarity), "alike-lines")
+    rest = shared.join(matched, "set_id", "left_anti").join(shared.select("run", line), "run")
+    matched = matched.union(_alike(rest.where(_possible(similarity)).select(*pair), sets,
+                                   similarity))
+
+    later = lines.select("at", "set_id").join(firsts, "set_id").join(
+        matched.withColumn("alike", F.lit(True)), "set_id", "left")
     return (later.where(F.col("alike") | (F.col("at.doc_key") != F.col("first.doc_key"))
                         | (F.col("at.line") != F.col("first.line")))
             .groupBy(F.col("at.doc_key").alias("doc_key"))

@@ -147,6 +147,7 @@ def test_repeated_lines_match_brute_force(spark, none):
     rng = random.Random(2)
     words = [f"w{i}" for i in range(60)]
     lines = [" ".join(rng.sample(words, rng.randrange(1, 14))) for _ in range(60)]
+    lines += [line + " " + " ".join(rng.sample(words, 20)) for line in lines]
     lines += [line + " extra" for line in lines] + ["", "--", LONG]
     docs = [(i, "\n".join(rng.choices(lines, k=5))) for i in range(60)] + [(60, None), (61, "")]
     got = line_dedup.remove_repeated_lines(spark.createDataFrame(docs, "doc_id int, text string"))
@@ -154,7 +155,8 @@ def test_repeated_lines_match_brute_force(spark, none):
     for i, text in docs:
         kept = []
         for line in (text or "").split("\n"):
-            own = set(word_bytes(line))
+            split = word_bytes(line)
+            own = {tuple(split[i:i + 5]) for i in range(max(1, len(split) - 4))} if split else None
             if not own or not any(len(own & s) >= 0.8 * len(own | s) - 1e-9 for s in seen):
                 kept.append(line)
             seen += [own] if own else []
