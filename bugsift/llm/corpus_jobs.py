@@ -97,7 +97,11 @@ def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return embeddings.near_duplicate_vectors(read_corpus_table(spark, tables_dir, "embeddings"))
 
 
-def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's text without lines that repeat an earlier line of the corpus."""
+def repeated_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numbers of the lines in every document that repeat an earlier line of the corpus."""
     docs = read_corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return line_dedup.remove_repeated_lines(docs)
+    removed = line_dedup.repeated_lines(docs)
+    keys = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc_key"))
+    lines = F.coalesce(F.array_sort("removed"), F.array().cast("array<int>"))
+    return keys.join(removed, "doc_key", "left").select(
+        "doc_id", F.size(lines).cast("bigint").alias("n_removed"), lines.alias("removed_lines"))

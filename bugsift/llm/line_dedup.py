@@ -119,9 +119,10 @@ def _per_line(counts, similarity: float | None, held=None) -> Column:
     """UDF: number, set, size and runs of each line with words.
 
     With ``similarity`` only the first runs, one of which any alike line has too;
-    with ``held`` only the lines whose place in that bit filter is set.
+    with ``held`` only the lines whose place in that bit filter is set, once a task.
     """
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        sent: set[int] = set()
         for batch in batches:
             for_batch = []
             for at in range(0, len(batch), CHUNK):
@@ -136,6 +137,10 @@ def _per_line(counts, similarity: float | None, held=None) -> Column:
                     place = found.set_id.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
                     wanted = (held.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)
                               & 1).astype(bool)
+                    ids = found.set_id.tolist()     # one copy of a set from each task is enough
+                    for i in np.flatnonzero(wanted).tolist():
+                        wanted[i] = ids[i] not in sent
+                        sent.add(ids[i])
                 place_in_line = np.arange(len(found.runs)) - np.repeat(found.starts[:-1], size)
                 runs = found.runs[(place_in_line < np.repeat(keep, size)) & np.repeat(wanted, size)]
                 rows = pa.StructArray.from_arrays(
@@ -203,6 +208,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     firsts = lines.groupBy("set_id").agg(F.min("at").alias("first"))
 
     # Each set under each of its first runs that another set has too.
+    firsts = materialize(firsts, "first-lines")
     together = Window.partitionBy("run")
     shared = (lines.select("set_id", "size", F.posexplode("runs").alias("place", "run"))
               .withColumn("low", F.min("set_id").over(together))
