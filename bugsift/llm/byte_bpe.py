@@ -31,8 +31,8 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # Unicode property; the class \s would also hold the separators U+001C to U+001F.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                  r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-CACHED_PIECES = 400_000       # distinct pieces whose ids a worker remembers
-CACHED_PAIRS = 1_000_000      # distinct token pairs whose check a worker remembers
+CACHED_PIECES = 150_000       # distinct pieces whose ids a worker remembers
+CACHED_PAIRS = 300_000        # distinct token pairs whose check a worker remembers
 CACHED_PIECE_BYTES = 64       # longer pieces are rare and not remembered
 
 ENCODED_TYPE = "n_tokens bigint, ids binary, decoded binary"

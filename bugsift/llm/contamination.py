@@ -22,7 +22,7 @@ from bugsift.session import materialize
 
 WINDOW_WORDS = 10       # a shared passage has at least so many words
 GRAM_WORDS = 5
-CACHED_WORDS = 500_000  # distinct words whose hash a worker remembers
+CACHED_WORDS = 150_000  # distinct words whose hash a worker remembers
 
 GRAM_TYPE = pa.list_(pa.struct([("gram", pa.int64()), ("position", pa.int32())]))
 FOUND_TYPE = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()),

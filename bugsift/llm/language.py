@@ -114,6 +114,7 @@ def train_language_model(labelled: DataFrame, text_col: str = "text",
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     hashes = rows.select("lang", F.xxhash64("text").alias("hash")).distinct()
+    # So few rows for each language that they are sent to the texts, not the texts to them.
     order = Window.partitionBy("lang").orderBy("hash")
     chosen = hashes.withColumn("place", F.row_number().over(order)).where(
         F.col("place") <= sample_per_language)
@@ -124,7 +125,7 @@ def train_language_model(labelled: DataFrame, text_col: str = "text",
             yield pa.array([np.packbits(ngram_flags(t.as_py())).tobytes() for t in batch],
                            pa.binary())
 
-    sample = (rows.withColumn("hash", F.xxhash64("text")).join(chosen, ["lang", "hash"])
+    sample = (rows.withColumn("hash", F.xxhash64("text")).join(F.broadcast(chosen), ["lang", "hash"])
               .select("lang", "hash", packed("text").alias("flags"))
               .groupBy("lang", "hash").agg(F.min("flags").alias("flags"))
               .orderBy("lang", "hash").collect())
