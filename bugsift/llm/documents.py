@@ -8,7 +8,7 @@ from bugsift.sources.tables import table_path
 
 # Lower-cases A-Z and turns every ASCII byte that is neither a letter nor a
 # digit into a space; bytes of non-ASCII characters stay.
-_WORD_BYTES = bytes(
+WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90
     else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128
     else 32
@@ -25,4 +25,4 @@ def word_bytes(text: str | None) -> list[bytes]:
 
     Only A-Z are lower-cased. A null text has no words.
     """
-    return text.encode().translate(_WORD_BYTES).split() if text else []
+    return text.encode().translate(WORD_BYTES).split() if text else []

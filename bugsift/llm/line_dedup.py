@@ -20,17 +20,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bugsift.llm.contamination import gram_hashes, hashes_of
-from bugsift.llm.documents import word_bytes
+from bugsift.llm.contamination import gram_hashes
+from bugsift.llm.word_arrays import lines_with_words, split_words, text_chunks
 from bugsift.session import materialize
 
 SIMILARITY = 0.8
 RUN_WORDS = 5
 COUNT_BITS = 18         # runs are counted for 2**18 hash values
 FILTER_BITS = 24        # size of the bit filter for lines to compare in full
-CHUNK = 64              # documents described at a time
 
 FIRST_RUNS = "array<struct<line int, set_id bigint, size int, runs array<bigint>>>"
+LINES_TYPE = pa.list_(pa.struct([("line", pa.int32()), ("set_id", pa.int64()), ("size", pa.int32()),
+                                 ("runs", pa.list_(pa.int64()))]))
 
 
 @dataclass
@@ -47,18 +48,14 @@ class LineSets:
     runs: np.ndarray
 
 
-def line_runs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text and line number of every line with words; hash and line index of every run."""
-    words, sizes, docs, numbers = [], [], [], []
-    for doc, text in enumerate(texts):
-        for number, line in enumerate(text.split("\n") if text else ()):
-            own = word_bytes(line)
-            if own:
-                words += own
-                sizes.append(len(own))
-                docs.append(doc)
-                numbers.append(number)
-    hashes, size = hashes_of(words), np.array(sizes, np.int64)
+def line_runs(data: np.ndarray, bounds: np.ndarray
+              ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text and line number of every line with words; hash and line index of every run.
+
+    ``data`` and ``bounds`` are a chunk of texts.
+    """
+    starts, hashes = split_words(data, bounds)
+    docs, numbers, size = lines_with_words(data, bounds, starts)
     line_of = np.repeat(np.arange(len(size)), size)
     grams = gram_hashes(hashes, RUN_WORDS)
     inside = line_of[:len(grams)] == line_of[len(line_of) - len(grams):]
@@ -66,23 +63,26 @@ def line_runs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     first_word = np.cumsum(size) - size
     for length in range(1, RUN_WORDS):
         short = np.flatnonzero(size == length)
-        runs.append(gram_hashes(hashes, length)[first_word[short]])
-        lines.append(short)
-    return np.array(docs, np.int64), np.array(numbers, np.int32), np.concatenate(runs), np.concatenate(lines)
+        if len(short):
+            runs.append(gram_hashes(hashes, length)[first_word[short]])
+            lines.append(short)
+    return docs, numbers.astype(np.int32), np.concatenate(runs), np.concatenate(lines)
 
 
 def _count_place(runs: np.ndarray) -> np.ndarray:
     return (runs & np.uint64((1 << COUNT_BITS) - 1)).astype(np.int64)
 
 
-def run_counts(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """How often runs of each hash value occur in all documents: a table of fixed size."""
+def run_rarity(docs: DataFrame, text_col: str = "text") -> np.ndarray:
+    """How common the runs of each hash value are in all documents, as a power of two.
+
+    A table of fixed size; the driver gets no more than that.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNT_BITS, np.int64)
         for batch in batches:
-            for at in range(0, len(batch), CHUNK):
-                runs = line_runs(batch[0][at:at + CHUNK].to_pylist())[2]
-                total += np.bincount(_count_place(runs), minlength=1 << COUNT_BITS)
+            for chunk in text_chunks(batch[0]):
+                total += np.bincount(_count_place(line_runs(*chunk)[2]), minlength=1 << COUNT_BITS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["place", "n"])
 
@@ -90,16 +90,18 @@ def run_counts(docs: DataFrame, text_col: str = "text") -> np.ndarray:
         F.sum("n").alias("n")).toArrow()
     counts = np.zeros(1 << COUNT_BITS, np.int64)
     counts[counted["place"].to_numpy()] = counted["n"].to_numpy()
-    return counts
-
-
-def line_sets(texts: list[str | None], counts: np.ndarray) -> LineSets:
-    """Describe the lines of some texts; runs sort by rarity, then by hash."""
-    doc, number, runs, line = line_runs(texts)
-    rarity = np.log2(counts[_count_place(runs)] + 1).astype(np.uint64)
-    ranked = (rarity << np.uint64(56) | runs >> np.uint64(8)).view(np.int64)
-    order = np.lexsort((ranked, line))
-    ranked, line = ranked[order], line[order]
+    return np.log2(counts + 1).astype(np.uint64)
+
+
+def line_sets(data: np.ndarray, bounds: np.ndarray, rarity: np.ndarray) -> LineSets:
+    """Describe the lines of a chunk of texts; runs sort by rarity, then by hash."""
+    doc, number, runs, line = line_runs(data, bounds)
+    ranked = rarity[_count_place(runs)] << np.uint64(58) | runs >> np.uint64(6)
+    # One number sorts by line, then rank; it keeps over 30 bits of a hash.
+    bits = len(doc).bit_length()
+    order = np.argsort(line.astype(np.uint64) << np.uint64(64 - bits) | ranked >> np.uint64(bits)
+                       if bits else ranked)
+    ranked, line = ranked[order].view(np.int64), line[order]
     new = np.ones(len(line), bool)
     new[1:] = (line[1:] != line[:-1]) | (ranked[1:] != ranked[:-1])
     ranked, line = ranked[new], line[new]
@@ -115,24 +117,32 @@ def _lists(values: pa.Array, sizes: np.ndarray) -> pa.ListArray:
         pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), values)
 
 
-def _per_line(counts, similarity: float | None, held=None) -> Column:
+def _first_of_each(values: np.ndarray) -> np.ndarray:
+    first = np.zeros(len(values), bool)
+    first[np.unique(values, return_index=True)[1]] = True
+    return first
+
+
+def _per_line(rarity, similarity: float | None, held=None) -> Column:
     """UDF: number, set, size and runs of each line with words.
 
-    With ``similarity`` only the first runs, one of which any alike line has too;
-    with ``held`` only the lines whose place in that bit filter is set, once a task.
+    With ``similarity`` only the first runs, one of which any alike line has too,
+    and none for a line whose set was just described. With ``held`` only the
+    lines whose place in that bit filter is set, once a task.
     """
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         sent: set[int] = set()
         for batch in batches:
-            for_batch = []
-            for at in range(0, len(batch), CHUNK):
-                texts = batch[at:at + CHUNK].to_pylist()
-                found = line_sets(texts, counts.value)
+            for_batch = [pa.array([], LINES_TYPE)]
+            for data, bounds in text_chunks(batch):
+                found = line_sets(data, bounds, rarity.value)
                 size = np.diff(found.starts)
-                keep = size.copy()
-                if similarity is not None:
-                    keep -= np.ceil(similarity * size - 1e-9).astype(np.int64) - 1
                 wanted = np.ones(len(size), bool)
+                if similarity is not None:
+                    keep = size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
+                    keep *= _first_of_each(found.set_id)
+                else:
+                    keep = size
                 if held is not None:
                     place = found.set_id.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
                     wanted = (held.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)
@@ -142,20 +152,19 @@ def _per_line(counts, similarity: float | None, held=None) -> Column:
                         wanted[i] = ids[i] not in sent
                         sent.add(ids[i])
                 place_in_line = np.arange(len(found.runs)) - np.repeat(found.starts[:-1], size)
-                runs = found.runs[(place_in_line < np.repeat(keep, size)) & np.repeat(wanted, size)]
+                runs = found.runs[place_in_line < np.repeat(keep * wanted, size)]
                 rows = pa.StructArray.from_arrays(
                     [pa.array(found.line[wanted]), pa.array(found.set_id[wanted]),
                      pa.array(size[wanted].astype(np.int32)), _lists(pa.array(runs), keep[wanted])],
-                    ["line", "set_id", "size", "runs"])
-                for_batch.append(_lists(rows, np.bincount(found.doc[wanted], minlength=len(texts))))
-            yield pa.concat_arrays(for_batch) if for_batch else pa.array(
-                [], pa.list_(pa.struct([("line", pa.int32()), ("set_id", pa.int64()),
-                                        ("size", pa.int32()), ("runs", pa.list_(pa.int64()))])))
+                    fields=list(LINES_TYPE.value_type))
+                for_batch.append(_lists(rows, np.bincount(found.doc[wanted],
+                                                          minlength=len(bounds) - 1)))
+            yield pa.concat_arrays(for_batch)
 
     return F.arrow_udf(describe, FIRST_RUNS)
 
 
-def _full_sets(docs: DataFrame, wanted: DataFrame, counts, text_col: str) -> DataFrame:
+def _full_sets(docs: DataFrame, wanted: DataFrame, rarity, text_col: str) -> DataFrame:
     """(set_id, runs) of the wanted sets, read from the texts again.
 
     A bit filter of fixed size keeps most other lines out of the shuffle.
@@ -168,7 +177,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, counts, text_col: str) -> Dat
         start = (row["part"] - 1) * 4096
         bits[start:start + 4096] = np.frombuffer(row["bits"], np.uint8)
     held = docs.sparkSession.sparkContext.broadcast(bits)
-    lines = docs.select(F.explode(_per_line(counts, None, held)(text_col)).alias("l"))
+    lines = docs.select(F.explode(_per_line(rarity, None, held)(text_col)).alias("l"))
     return (lines.select("l.set_id", "l.runs").join(wanted, "set_id", "left_semi")
             .dropDuplicates(["set_id"]))
 
@@ -199,10 +208,10 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     word stay. Rows with the same id and text count as one document.
     """
     key = F.xxhash64(id_col, text_col)
-    counts = docs.sparkSession.sparkContext.broadcast(run_counts(docs, text_col))
+    rarity = docs.sparkSession.sparkContext.broadcast(run_rarity(docs, text_col))
     lines = materialize(
         docs.select(F.col(id_col).alias("id"), key.alias("doc_key"),
-                    F.explode(_per_line(counts, similarity)(text_col)).alias("l"))
+                    F.explode(_per_line(rarity, similarity)(text_col)).alias("l"))
         .select(F.struct("id", "doc_key", "l.line").alias("at"), "l.set_id", "l.size", "l.runs"),
         "lines")
     firsts = lines.groupBy("set_id").agg(F.min("at").alias("first"))
@@ -215,7 +224,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
               .withColumn("high", F.max("set_id").over(together))
               .where("low <> high").drop("low", "high").distinct())
     shared = materialize(shared.join(firsts, "set_id"), "shared-runs")
-    sets = materialize(_full_sets(docs, shared.select("set_id").distinct(), counts, text_col),
+    sets = materialize(_full_sets(docs, shared.select("set_id").distinct(), rarity, text_col),
                        "line-sets")
 
     # Most repeats resemble the earliest line with the same rare run. Comparing with
