@@ -184,11 +184,15 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, rarity, text_col: str) -> Dat
 
 def _alike(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """set_id of the later lines in ``pairs(set_id, earlier_id)`` that are alike."""
-    earlier = sets.select(F.col("set_id").alias("earlier_id"), F.col("runs").alias("others"))
-    both = F.size(F.array_intersect("runs", "others"))
-    return (pairs.distinct().join(sets, "set_id").join(earlier, "earlier_id")
-            .where(both >= similarity * (F.size("runs") + F.size("others") - both) - 1e-9)
-            .select("set_id").distinct())
+    # Both sides read ``sets`` alike, so Spark shuffles them once.
+    later, earlier = sets.alias("later"), sets.alias("earlier")
+    both = F.size(F.array_intersect("later.runs", "earlier.runs"))
+    either = F.size("later.runs") + F.size("earlier.runs") - both
+    pairs = pairs.distinct().select(F.col("set_id").alias("later_id"), "earlier_id")
+    return (pairs.join(later, F.col("later_id") == F.col("later.set_id"))
+            .join(earlier, F.col("earlier_id") == F.col("earlier.set_id"))
+            .where(both >= similarity * either - 1e-9)
+            .select(F.col("later_id").alias("set_id")).distinct())
 
 
 def _possible(similarity: float) -> Column:
