@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bugsift.llm import (byte_bpe, contamination, embeddings, language, licenses, line_dedup,
                          personal_data, secrets, simhash)
-from bugsift.llm.documents import read_corpus_table
+from bugsift.llm.documents import read_corpus_table, send_few_texts
 
 
 def _span_text(spans: Column) -> Column:
@@ -59,6 +59,7 @@ def held_out() -> Column:
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document; held-out ones tell the accuracy."""
+    send_few_texts(spark)
     docs = read_corpus_table(spark, tables_dir, "documents")
     model = language.train_language_model(docs.where(~held_out()))
     predicted = language.predicted_language(model, "text")

@@ -20,6 +20,17 @@ def read_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFr
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def send_few_texts(spark: SparkSession, most: int = 1000) -> None:
+    """Let Python workers get at most so many rows at a time, as texts can be long.
+
+    Lowers the session's own setting, and never raises it.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    now = int(spark.conf.get(key))
+    if now <= 0 or now > most:
+        spark.conf.set(key, most)
+
+
 def word_bytes(text: str | None) -> list[bytes]:
     """The words of a text as UTF-8: runs of letters, digits and non-ASCII characters.
 

@@ -22,7 +22,7 @@ HASH_BITS = 15                  # n-grams share 2**15 presence flags
 SAMPLE_PER_LANGUAGE = 400       # labelled texts that train the model, at most
 LANDMARKS_PER_LANGUAGE = 32     # of these, texts that span the feature space
 RIDGE = 1e-2
-BATCH = 128                     # texts in one matrix product
+BATCH = 64                      # texts in one matrix product
 UNDETERMINED = "und"
 
 
@@ -54,7 +54,7 @@ def has_letter(text: str | None) -> bool:
 
 def presence_kernel(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """Shared n-grams of each pair, divided by the geometric mean of their counts."""
-    rows, columns = rows.astype(np.float32), columns.astype(np.float32)
+    rows, columns = (x.astype(np.float32, copy=False) for x in (rows, columns))
     norms = np.sqrt(np.outer(rows.sum(axis=1), columns.sum(axis=1)))
     return (rows @ columns.T) / np.maximum(norms, 1)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bugsift.llm import byte_bpe, contamination, language, line_dedup, simhash
-from bugsift.llm.documents import read_corpus_table
+from bugsift.llm.documents import read_corpus_table, send_few_texts
 from bugsift.session import materialize
 
 
@@ -20,6 +20,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Without labelled documents nothing can be judged and all stay.
     """
+    send_few_texts(spark)
     model = language.train_language_model(docs)
     if not model.languages:
         return docs
