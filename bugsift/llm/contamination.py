@@ -13,41 +13,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bugsift.llm.documents import word_bytes
+from bugsift.llm.word_arrays import split_words
 from bugsift.session import materialize
 
 WINDOW_WORDS = 10       # a shared passage has at least so many words
 GRAM_WORDS = 5
-CACHED_WORDS = 150_000  # distinct words whose hash a worker remembers
 
 GRAM_TYPE = pa.list_(pa.struct([("gram", pa.int64()), ("position", pa.int32())]))
 FOUND_TYPE = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()),
                         ("item_ids", pa.list_(pa.string()))])
 
 
-class _WordHashes(dict):
-    """64-bit hash of each word, computed once while it is remembered."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-_hashes = _WordHashes()
-
-
-def hashes_of(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
-
-
 def word_hashes(text: str | None) -> np.ndarray:
-    return hashes_of(word_bytes(text))
+    data = np.frombuffer((text or "").encode(), np.uint8)
+    return split_words(data, np.array([0, len(data)]))[1]
 
 
 def gram_hashes(words: np.ndarray, length: int) -> np.ndarray:
