@@ -23,6 +23,7 @@ SAMPLE_PER_LANGUAGE = 400       # labelled texts that train the model, at most
 LANDMARKS_PER_LANGUAGE = 32     # of these, texts that span the feature space
 RIDGE = 1e-2
 BATCH = 64                      # texts in one matrix product
+SLICE = 1 << 12                 # flags of each text in one matrix product
 UNDETERMINED = "und"
 
 
@@ -53,10 +54,16 @@ def has_letter(text: str | None) -> bool:
 
 
 def presence_kernel(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """Shared n-grams of each pair, divided by the geometric mean of their counts."""
-    rows, columns = (x.astype(np.float32, copy=False) for x in (rows, columns))
-    norms = np.sqrt(np.outer(rows.sum(axis=1), columns.sum(axis=1)))
-    return (rows @ columns.T) / np.maximum(norms, 1)
+    """Shared n-grams of each pair, divided by the geometric mean of their counts.
+
+    Only a slice of the flags is held as numbers at a time. Counts of shared
+    n-grams are whole numbers, so slicing does not change them.
+    """
+    shared = np.zeros((len(rows), len(columns)), np.float32)
+    for at in range(0, rows.shape[1], SLICE):
+        own = slice(at, at + SLICE)
+        shared += rows[:, own].astype(np.float32) @ columns[:, own].astype(np.float32).T
+    return shared / np.maximum(np.sqrt(np.outer(rows.sum(axis=1), columns.sum(axis=1))), 1)
 
 
 @dataclass(frozen=True)
@@ -77,7 +84,7 @@ class LanguageModel:
         margins = kernel @ self.weights + self.constants
         best = margins.argmax(axis=1)
         score = np.clip((margins.max(axis=1) + 1) / 2, 0.01, 1)
-        shared = flags @ self.landmarks.any(axis=0).astype(np.float32)
+        shared = (flags & self.landmarks.any(axis=0)).sum(axis=1)
         return [self.languages[i] for i in best], np.where(shared > 3, score, 0.0)
 
 
@@ -151,7 +158,7 @@ def predicted_language(model: LanguageModel, text: Column | str) -> Column:
             for at in range(0, len(batch), BATCH):
                 texts = batch[at:at + BATCH].to_pylist()
                 known = [bool(model.languages) and has_letter(t) for t in texts]
-                flags = np.zeros((len(texts), 1 << HASH_BITS), np.float32)
+                flags = np.zeros((len(texts), 1 << HASH_BITS), bool)
                 for i, text in enumerate(texts):
                     if known[i]:
                         flags[i] = ngram_flags(text)
