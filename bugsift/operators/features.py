@@ -7,7 +7,7 @@ by materialising the table, so every later join sees the same ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bugsift.functions import labels as L
@@ -52,15 +52,20 @@ def assign_split(docs: DataFrame, seed: int, key_col: str = "issue_key",
                         .otherwise("test")))
 
 
+def fold_number(seed: int = SECOND_SPLIT_SEED, key_col: str = "issue_key",
+                n_folds: int = N_FOLDS) -> Column:
+    """A fold from 0 to ``n_folds`` - 1 from a seeded hash of the key."""
+    return F.floor(seeded_uniform(key_col, f"{seed}:fold") * n_folds).cast("int")
+
+
 def assign_folds(train_docs: DataFrame, seed: int = SECOND_SPLIT_SEED,
                  key_col: str = "issue_key", tune_fraction: float = TRAIN_FRACTION,
                  n_folds: int = N_FOLDS) -> DataFrame:
     """Split training rows into 'tune' and 'holdout'; tune rows get a fold."""
     u2 = seeded_uniform(key_col, str(seed))
-    v = seeded_uniform(key_col, f"{seed}:fold")
     role = F.when(u2 < tune_fraction, "tune").otherwise("holdout")
     return (train_docs.withColumn("role", role)
-            .withColumn("fold", F.when(role == "tune", F.floor(v * n_folds).cast("int"))))
+            .withColumn("fold", F.when(role == "tune", fold_number(seed, key_col, n_folds))))
 
 
 def term_occurrences(docs: DataFrame, words_col: str = "words_stem",

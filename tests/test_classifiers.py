@@ -3,10 +3,14 @@ seed, and receive the grid values they are searched over."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from bugsift.operators import mllib_models as M
+from bugsift.plans import classifier_jobs, stages
+from tests.compare import rows_multiset
 
 
 @pytest.fixture()
@@ -45,12 +49,14 @@ def test_svm_learns_with_margin_sign(toy):
 
 def test_grid_values_reach_the_models(toy):
     tune = toy.where(F.col("split") == "train")
-    model, settings = M.cross_validate(M.linear_svm("l1"), {"regParam": [10.0, 0.0],
-                                                            "maxIter": [1, 50]}, tune)
-    assert settings == [{"regParam": 10.0, "maxIter": 1}, {"regParam": 10.0, "maxIter": 50},
+    search = M.cross_validate(M.linear_svm("l1"), {"regParam": [10.0, 0.0],
+                                                   "maxIter": [1, 50]}, tune)
+    assert search.settings == [{"regParam": 10.0, "maxIter": 1}, {"regParam": 10.0, "maxIter": 50},
                         {"regParam": 0.0, "maxIter": 1}, {"regParam": 0.0, "maxIter": 50}]
-    for sub, wanted in zip(model.subModels or [], settings):
-        assert sub.getRegParam() == wanted["regParam"]
+    fitted = search.model
+    assert {"regParam": fitted.getRegParam(), "maxIter": fitted.getMaxIter()} == \
+        search.settings[search.best]
+    assert search.areas[search.best] == max(search.areas)
     forest = M.random_forest("l1")
     maps = M.param_grid(forest, {"numTrees": [3, 4], "maxDepth": [2]})
     assert [{p.name: v for p, v in m.items()} for m in maps] == [
@@ -64,3 +70,41 @@ def test_train_and_score_any_classifier(toy):
         scored, auc = M.train_and_score(estimator, train, test)
         assert scored.count() == test.count()
         assert auc.first()["auc"] == pytest.approx(1.0)
+
+
+def test_an_undefined_area_never_wins():
+    nan = float("nan")
+    assert M.best_candidate([nan, 0.5, 0.7, nan, 0.7]) == 2
+    assert M.best_candidate([nan, nan]) is None
+
+
+def test_forest_does_not_depend_on_how_rows_were_joined(spark, data_root):
+    tables_dir = os.path.join(data_root, "sf0.01")
+    found, setting = [], "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    try:
+        for threshold in ("-1", "100m"):
+            spark.conf.set(setting, threshold)
+            found.append(rows_multiset(
+                classifier_jobs.random_forest_predictions(spark, tables_dir).collect()))
+    finally:
+        spark.conf.set(setting, before)
+    assert found[0] == found[1]
+    docs = stages.prepared_documents(spark, tables_dir)
+    test = stages.split_documents(docs, "complete").where(F.col("split") == "test")
+    keys = sorted((str(r["issue_key"]), r["label"]) for r in test.collect())
+    rows = classifier_jobs.random_forest_predictions(spark, tables_dir).collect()
+    assert keys == sorted((str(r["issue_key"]), r["label"]) for r in rows)
+
+
+def test_tuning_jobs_report_every_candidate_and_one_winner(spark, data_root, monkeypatch):
+    monkeypatch.setattr(M, "FOREST_GRID", {"numTrees": [2, 3], "maxDepth": [2]})
+    monkeypatch.setattr(M, "SVM_GRID", {"regParam": [0.1], "maxIter": [2, 3]})
+    tables_dir = os.path.join(data_root, "sf0.001")
+    for job, names in ((classifier_jobs.tune_random_forest, ("numTrees", "maxDepth")),
+                       (classifier_jobs.tune_linear_svm, ("regParam", "maxIter"))):
+        rows = job(spark, tables_dir).collect()
+        assert len({tuple(r[n] for n in names) for r in rows}) == len(rows) == 2
+        best, = [r for r in rows if r["is_best"]]
+        assert best["mean_auc"] == max(r["mean_auc"] for r in rows)
+        assert [r["holdout_auc"] for r in rows if not r["is_best"]] == [None]
