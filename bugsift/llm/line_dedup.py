@@ -1,12 +1,11 @@
 """Remove lines that repeat an earlier line, exactly or nearly.
 
-A line counts as the set of its runs of five words (a shorter line is one run).
-Two lines are alike if these sets have a Jaccard similarity of 0.8 or more. The
-search is an exact set-similarity join: with runs ordered by rarity, two such
-lines share one of their first few runs. Only lines that do so, at places and
-with sizes that allow the similarity, are compared in full.
+Two lines are alike if their sets of words have a Jaccard similarity of 0.8 or
+more. The search is an exact set-similarity join: with words ordered by rarity,
+two such lines share one of their first few words. Only lines that do so, at
+places and with sizes that allow the similarity, are compared in full.
 
-The steps over all lines carry a few runs per line, never its text. Runs and
+The steps over all lines carry a few words per line, never its text. Words and
 sets are known by 64-bit hashes.
 """
 
@@ -25,56 +24,47 @@ from bugsift.llm.word_arrays import lines_with_words, split_words, text_chunks
 from bugsift.session import materialize
 
 SIMILARITY = 0.8
-RUN_WORDS = 5
-COUNT_BITS = 18         # runs are counted for 2**18 hash values
+COUNT_BITS = 18         # words are counted for 2**18 hash values
 FILTER_BITS = 24        # size of the bit filter for lines to compare in full
 
-FIRST_RUNS = "array<struct<line int, set_id bigint, size int, runs array<bigint>>>"
+FIRST_WORDS = "array<struct<line int, set_id bigint, size int, words array<bigint>>>"
 LINES_TYPE = pa.list_(pa.struct([("line", pa.int32()), ("set_id", pa.int64()), ("size", pa.int32()),
-                                 ("runs", pa.list_(pa.int64()))]))
+                                 ("words", pa.list_(pa.int64()))]))
 
 
 @dataclass
 class LineSets:
-    """The lines with words of a few texts, and their runs, rarest first.
+    """The lines with words of a few texts, and their words, rarest first.
 
-    runs[starts[i]:starts[i + 1]] belong to line i.
+    words[starts[i]:starts[i + 1]] belong to line i.
     """
 
     doc: np.ndarray
     line: np.ndarray
     set_id: np.ndarray
     starts: np.ndarray
-    runs: np.ndarray
+    words: np.ndarray
 
 
-def line_runs(data: np.ndarray, bounds: np.ndarray
-              ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text and line number of every line with words; hash and line index of every run.
+def line_words(data: np.ndarray, bounds: np.ndarray
+               ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text and line number of every line with words; hash and line index of every word.
 
     ``data`` and ``bounds`` are a chunk of texts.
     """
     starts, hashes = split_words(data, bounds)
     docs, numbers, size = lines_with_words(data, bounds, starts)
-    line_of = np.repeat(np.arange(len(size)), size)
-    grams = gram_hashes(hashes, RUN_WORDS)
-    inside = line_of[:len(grams)] == line_of[len(line_of) - len(grams):]
-    runs, lines = [grams[inside]], [line_of[:len(grams)][inside]]
-    first_word = np.cumsum(size) - size
-    for length in range(1, RUN_WORDS):
-        short = np.flatnonzero(size == length)
-        if len(short):
-            runs.append(gram_hashes(hashes, length)[first_word[short]])
-            lines.append(short)
-    return docs, numbers.astype(np.int32), np.concatenate(runs), np.concatenate(lines)
+    # Hashes of short words differ in few bits until they are mixed.
+    return (docs, numbers.astype(np.int32), gram_hashes(hashes, 1),
+            np.repeat(np.arange(len(size)), size))
 
 
-def _count_place(runs: np.ndarray) -> np.ndarray:
-    return (runs & np.uint64((1 << COUNT_BITS) - 1)).astype(np.int64)
+def _count_place(words: np.ndarray) -> np.ndarray:
+    return (words & np.uint64((1 << COUNT_BITS) - 1)).astype(np.int64)
 
 
-def run_rarity(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """How common the runs of each hash value are in all documents, as a power of two.
+def word_rarity(docs: DataFrame, text_col: str = "text") -> np.ndarray:
+    """How common the words of each hash value are in all documents, as a power of two.
 
     A table of fixed size; the driver gets no more than that.
     """
@@ -82,7 +72,7 @@ def run_rarity(docs: DataFrame, text_col: str = "text") -> np.ndarray:
         total = np.zeros(1 << COUNT_BITS, np.int64)
         for batch in batches:
             for chunk in text_chunks(batch[0]):
-                total += np.bincount(_count_place(line_runs(*chunk)[2]), minlength=1 << COUNT_BITS)
+                total += np.bincount(_count_place(line_words(*chunk)[2]), minlength=1 << COUNT_BITS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["place", "n"])
 
@@ -94,9 +84,9 @@ def run_rarity(docs: DataFrame, text_col: str = "text") -> np.ndarray:
 
 
 def line_sets(data: np.ndarray, bounds: np.ndarray, rarity: np.ndarray) -> LineSets:
-    """Describe the lines of a chunk of texts; runs sort by rarity, then by hash."""
-    doc, number, runs, line = line_runs(data, bounds)
-    ranked = rarity[_count_place(runs)] << np.uint64(58) | runs >> np.uint64(6)
+    """Describe the lines of a chunk of texts; words sort by rarity, then by hash."""
+    doc, number, words, line = line_words(data, bounds)
+    ranked = rarity[_count_place(words)] << np.uint64(58) | words >> np.uint64(6)
     # One number sorts by line, then rank; it keeps over 30 bits of a hash.
     bits = len(doc).bit_length()
     order = np.argsort(line.astype(np.uint64) << np.uint64(64 - bits) | ranked >> np.uint64(bits)
@@ -124,9 +114,9 @@ def _first_of_each(values: np.ndarray) -> np.ndarray:
 
 
 def _per_line(rarity, similarity: float | None, held=None) -> Column:
-    """UDF: number, set, size and runs of each line with words.
+    """UDF: number, set, size and words of each line with words.
 
-    With ``similarity`` only the first runs, one of which any alike line has too,
+    With ``similarity`` only the first words, one of which any alike line has too,
     and none for a line whose set was just described. With ``held`` only the
     lines whose place in that bit filter is set, once a task.
     """
@@ -151,21 +141,21 @@ def _per_line(rarity, similarity: float | None, held=None) -> Column:
                     for i in np.flatnonzero(wanted).tolist():
                         wanted[i] = ids[i] not in sent
                         sent.add(ids[i])
-                place_in_line = np.arange(len(found.runs)) - np.repeat(found.starts[:-1], size)
-                runs = found.runs[place_in_line < np.repeat(keep * wanted, size)]
+                place_in_line = np.arange(len(found.words)) - np.repeat(found.starts[:-1], size)
+                words = found.words[place_in_line < np.repeat(keep * wanted, size)]
                 rows = pa.StructArray.from_arrays(
                     [pa.array(found.line[wanted]), pa.array(found.set_id[wanted]),
-                     pa.array(size[wanted].astype(np.int32)), _lists(pa.array(runs), keep[wanted])],
+                     pa.array(size[wanted].astype(np.int32)), _lists(pa.array(words), keep[wanted])],
                     fields=list(LINES_TYPE.value_type))
                 for_batch.append(_lists(rows, np.bincount(found.doc[wanted],
                                                           minlength=len(bounds) - 1)))
             yield pa.concat_arrays(for_batch)
 
-    return F.arrow_udf(describe, FIRST_RUNS)
+    return F.arrow_udf(describe, FIRST_WORDS)
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, rarity, text_col: str) -> DataFrame:
-    """(set_id, runs) of the wanted sets, read from the texts again.
+    """(set_id, words) of the wanted sets, read from the texts again.
 
     A bit filter of fixed size keeps most other lines out of the shuffle.
     """
@@ -178,7 +168,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, rarity, text_col: str) -> Dat
         bits[start:start + 4096] = np.frombuffer(row["bits"], np.uint8)
     held = docs.sparkSession.sparkContext.broadcast(bits)
     lines = docs.select(F.explode(_per_line(rarity, None, held)(text_col)).alias("l"))
-    return (lines.select("l.set_id", "l.runs").join(wanted, "set_id", "left_semi")
+    return (lines.select("l.set_id", "l.words").join(wanted, "set_id", "left_semi")
             .dropDuplicates(["set_id"]))
 
 
@@ -186,8 +176,8 @@ def _alike(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """set_id of the later lines in ``pairs(set_id, earlier_id)`` that are alike."""
     # Both sides read ``sets`` alike, so Spark shuffles them once.
     later, earlier = sets.alias("later"), sets.alias("earlier")
-    both = F.size(F.array_intersect("later.runs", "earlier.runs"))
-    either = F.size("later.runs") + F.size("earlier.runs") - both
+    both = F.size(F.array_intersect("later.words", "earlier.words"))
+    either = F.size("later.words") + F.size("earlier.words") - both
     pairs = pairs.distinct().select(F.col("set_id").alias("later_id"), "earlier_id")
     return (pairs.join(later, F.col("later_id") == F.col("later.set_id"))
             .join(earlier, F.col("earlier_id") == F.col("earlier.set_id"))
@@ -196,7 +186,7 @@ def _alike(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
 
 
 def _possible(similarity: float) -> Column:
-    """Length and position filter for a later and an earlier line that share a rare run."""
+    """Length and position filter for a later and an earlier line that share a rare word."""
     least = (F.col("size") + F.col("earlier.size")) * (similarity / (1 + similarity)) - 1e-9
     rest = F.least(F.col("size") - F.col("place"), F.col("earlier.size") - F.col("earlier.place"))
     return ((F.col("earlier.first") < F.col("first")) & (rest >= least)
@@ -212,33 +202,33 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     word stay. Rows with the same id and text count as one document.
     """
     key = F.xxhash64(id_col, text_col)
-    rarity = docs.sparkSession.sparkContext.broadcast(run_rarity(docs, text_col))
+    rarity = docs.sparkSession.sparkContext.broadcast(word_rarity(docs, text_col))
     lines = materialize(
         docs.select(F.col(id_col).alias("id"), key.alias("doc_key"),
                     F.explode(_per_line(rarity, similarity)(text_col)).alias("l"))
-        .select(F.struct("id", "doc_key", "l.line").alias("at"), "l.set_id", "l.size", "l.runs"),
+        .select(F.struct("id", "doc_key", "l.line").alias("at"), "l.set_id", "l.size", "l.words"),
         "lines")
     firsts = lines.groupBy("set_id").agg(F.min("at").alias("first"))
 
-    # Each set under each of its first runs that another set has too.
+    # Each set under each of its first words that another set has too.
     firsts = materialize(firsts, "first-lines")
-    together = Window.partitionBy("run")
-    shared = (lines.select("set_id", "size", F.posexplode("runs").alias("place", "run"))
+    together = Window.partitionBy("word")
+    shared = (lines.select("set_id", "size", F.posexplode("words").alias("place", "word"))
               .withColumn("low", F.min("set_id").over(together))
               .withColumn("high", F.max("set_id").over(together))
               .where("low <> high").drop("low", "high").distinct())
-    shared = materialize(shared.join(firsts, "set_id"), "shared-runs")
+    shared = materialize(shared.join(firsts, "set_id"), "shared-words")
     sets = materialize(_full_sets(docs, shared.select("set_id").distinct(), rarity, text_col),
                        "line-sets")
 
-    # Most repeats resemble the earliest line with the same rare run. Comparing with
+    # Most repeats resemble the earliest line with the same rare word. Comparing with
     # that one first leaves few lines to compare with all earlier ones.
     line = F.struct("first", "set_id", "size", "place").alias("earlier")
     pair = ("set_id", F.col("earlier.set_id").alias("earlier_id"))
-    earliest = shared.groupBy("run").agg(F.min(line).alias("earlier"))
-    matched = materialize(_alike(shared.join(earliest, "run").where(_possible(similarity))
+    earliest = shared.groupBy("word").agg(F.min(line).alias("earlier"))
+    matched = materialize(_alike(shared.join(earliest, "word").where(_possible(similarity))
                                  .select(*pair), sets, similarity), "alike-lines")
-    rest = shared.join(matched, "set_id", "left_anti").join(shared.select("run", line), "run")
+    rest = shared.join(matched, "set_id", "left_anti").join(shared.select("word", line), "word")
     matched = matched.union(_alike(rest.where(_possible(similarity)).select(*pair), sets,
                                    similarity))
 

@@ -155,8 +155,7 @@ def test_repeated_lines_match_brute_force(spark, none):
     for i, text in docs:
         kept = []
         for line in (text or "").split("\n"):
-            split = word_bytes(line)
-            own = {tuple(split[i:i + 5]) for i in range(max(1, len(split) - 4))} if split else None
+            own = set(word_bytes(line))
             if not own or not any(len(own & s) >= 0.8 * len(own | s) - 1e-9 for s in seen):
                 kept.append(line)
             seen += [own] if own else []
@@ -165,6 +164,15 @@ def test_repeated_lines_match_brute_force(spark, none):
     assert line_dedup.remove_repeated_lines(none).count() == 0
 
 
+def test_a_changed_word_in_the_middle_keeps_lines_alike(spark):
+    words = BASE.split()
+    changed = " ".join(words[:10] + ["eight"] + words[11:])
+    docs = spark.createDataFrame([(1, BASE), (2, changed), (3, "a b c d e"), (4, "a b c d f")],
+                                 "doc_id int, text string")
+    kept = line_dedup.remove_repeated_lines(docs).where("n_removed_lines = 0")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3, 4]
+
+
 def test_benchmark_passages_match_brute_force(spark, odd, none):
     words = BASE.split()
     items = [("a", " ".join(words[3:18])), ("b", "lazy dog"), ("b", "!!"), (None, "WHILE seven"),
