@@ -1,7 +1,7 @@
 """Remove personal data and the words that give it away.
 
-Addresses and numbers are found by their form. Words near them can still reveal
-them: if a word occurs almost only next to one address, it points to it. How
+Addresses and numbers are found by their form. Other words can still reveal
+them: if a word occurs almost only in texts with one address, it points to it. How
 much a word tells about an entity is their pointwise mutual information over
 the corpus, divided by the entity's own information content, so 1 means that
 the word names the entity as surely as its own text does. Words above one
@@ -23,7 +23,6 @@ KINDS = ("email", "ip", "card", "phone")        # found by their form
 GENERALISE, REMOVE = "generalise", "remove"     # words that give an entity away
 GENERALISE_FROM, REMOVE_FROM = 0.7, 0.95
 LEAST_TEXTS = 3             # different texts in which word and entity must meet
-NEAR_CHARS = 80             # how far on each side of an entity words are considered
 LEAST_LETTERS = 3
 BROADCAST_TERMS = 1_000_000     # about 30 MB of words
 
@@ -38,8 +37,9 @@ _not_digits = re.compile(r"[^0-9]+")
 FOUND_TYPE = pa.struct([
     ("spans", pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()),
                                   ("end", pa.int32())]))),
-    ("near", pa.list_(pa.struct([("entity", pa.string()), ("term", pa.string()),
-                                 ("start", pa.int32()), ("end", pa.int32())])))])
+    ("entities", pa.list_(pa.string())),
+    ("words", pa.list_(pa.struct([("term", pa.string()), ("places", pa.list_(pa.struct([
+        ("start", pa.int32()), ("end", pa.int32())])))])))])
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -83,25 +83,26 @@ def form_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _near_words(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
-    """Whole words close to each span that lie in no span themselves."""
+def _entity(text: str, kind: str, start: int, end: int) -> str:
+    value = text[start:end]
+    return f"{kind}:{value.lower() if kind in ('email', 'ip') else _not_digits.sub('', value)}"
+
+
+def _other_words(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
+    """The words of a text that lie in no span, each with all its places."""
     inside = {i for _, start, end in spans for i in range(start, end)}
-    near = []
-    for kind, start, end in spans:
-        value = text[start:end]
-        entity = f"{kind}:{value.lower() if kind in ('email', 'ip') else _not_digits.sub('', value)}"
-        low, high = max(0, start - NEAR_CHARS), min(len(text), end + NEAR_CHARS)
-        for word in _words(text, low, high):
-            a, b = word.span()
-            cut = (a == low > 0 and text[a - 1].isalpha()) or (
-                b == high < len(text) and text[b].isalpha())
-            if b - a >= LEAST_LETTERS and not cut and a not in inside and b - 1 not in inside:
-                near.append({"entity": entity, "term": word[0].lower(), "start": a, "end": b})
-    return near
+    places: dict[str, list[dict]] = {}
+    for word in _words(text):
+        a, b = word.span()
+        if b - a >= LEAST_LETTERS and a not in inside and b - 1 not in inside:
+            places.setdefault(word[0].lower(), []).append({"start": a, "end": b})
+    return [{"term": term, "places": at} for term, at in places.items()]
 
 
 def _found(text: Column | str) -> Column:
-    @F.arrow_udf(f"spans {SPANS}, near array<struct<entity:string,term:string,start:int,end:int>>")
+    """Spans of a text, the entities they name and, if there are any, its other words."""
+    @F.arrow_udf(f"spans {SPANS}, entities array<string>, "
+                 "words array<struct<term:string,places:array<struct<start:int,end:int>>>>")
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             rows = []
@@ -109,7 +110,8 @@ def _found(text: Column | str) -> Column:
                 text = value.as_py() or ""
                 spans = form_spans(text)
                 rows.append({"spans": [dict(zip(("kind", "start", "end"), s)) for s in spans],
-                             "near": _near_words(text, spans)})
+                             "entities": sorted({_entity(text, *s) for s in spans}),
+                             "words": _other_words(text, spans) if spans else []})
             yield pa.array(rows, FOUND_TYPE)
 
     return find(text)
@@ -125,28 +127,40 @@ def _term_documents(docs: DataFrame, terms: DataFrame, text_col: str) -> DataFra
     return words.groupBy("term").agg(F.count("*").alias("n_term")).join(terms, "term")
 
 
-def revealing_terms(found: DataFrame, docs: DataFrame, text_col: str = "text",
+def _words_with_entities(texts: DataFrame) -> DataFrame:
+    """(text_key, copies, entity, n_entity, term, places): each word of a text with its entities.
+
+    Entities that the same texts hold are revealed by the same words, so one of
+    them stands for all. A long list of addresses costs no more than one address.
+    """
+    held = texts.select("text_key", "copies", F.explode("entities").alias("entity"))
+    entities = held.groupBy("entity").agg(
+        F.sum("copies").alias("n_entity"), F.count("*").alias("n_texts"),
+        F.bit_xor(F.xxhash64("text_key")).alias("held_by")).groupBy(
+            "held_by", "n_texts", "n_entity").agg(F.min("entity").alias("entity"))
+    return (held.join(entities.select("entity", "n_entity"), "entity")
+            .join(texts.select("text_key", "words"), "text_key")
+            .select("text_key", "copies", "entity", "n_entity", F.inline("words")))
+
+
+def revealing_terms(met: DataFrame, docs: DataFrame, n_docs: int, text_col: str = "text",
                     least_texts: int = LEAST_TEXTS,
                     generalise_from: float = GENERALISE_FROM) -> DataFrame:
     """(entity, term, disclosure) of words that tell ``generalise_from`` or more of an entity.
 
-    ``found`` has text_key and near for every document. All counts are over
-    documents; the different texts only decide whether a pair is considered, so
+    ``met`` has the words of every different text with its entities. All counts are
+    over documents; the different texts only decide whether a pair is considered, so
     copies are no evidence of their own.
     """
-    met = found.select("text_key", F.explode(F.array_distinct(F.transform(
-        "near", lambda n: F.struct(n["entity"].alias("entity"), n["term"].alias("term")))))
-        .alias("pair")).groupBy("text_key", "pair").agg(F.count("*").alias("n"))
-    pairs = materialize(
-        met.groupBy("pair").agg(F.sum("n").alias("n_both"), F.count("*").alias("n_texts"))
-        .where(F.col("n_texts") >= least_texts).select("pair.*", "n_both"), "pairs")
-    entities = found.select(F.explode(F.array_distinct("near.entity")).alias("entity")).groupBy(
-        "entity").agg(F.count("*").alias("n_entity"))
-    n_docs = found.count()
+    pairs = materialize(met.groupBy("entity", "n_entity", "term").agg(
+        F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"))
+        .where((F.col("n_texts") >= least_texts) & (F.col("n_entity") < n_docs)), "pairs")
+    terms = _term_documents(docs, pairs.select("term").distinct(), text_col)
+    # Letters outside Unicode's letter classes may split a word differently there.
+    n_term = F.greatest("n_both", F.coalesce("n_term", F.lit(0)))
     information = F.log(F.lit(n_docs) / F.col("n_entity"))
-    mutual = F.log(F.col("n_both") * n_docs / (F.col("n_term") * F.col("n_entity")))
-    return (pairs.join(_term_documents(docs, pairs.select("term").distinct(), text_col), "term")
-            .join(entities, "entity").where(F.col("n_entity") < n_docs)
+    mutual = F.log(F.col("n_both") * n_docs / (n_term * F.col("n_entity")))
+    return (pairs.join(terms, "term", "left")
             .select("entity", "term", (mutual / information).alias("disclosure"))
             .where(F.col("disclosure") >= generalise_from))
 
@@ -166,15 +180,19 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     found = materialize(docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"),
                                     _found(text_col).alias("found"))
                         .select("id", "text_key", "found.*"), "personal-data")
-    revealing = revealing_terms(found, docs, text_col, least_texts, generalise_from)
-    near = found.select("text_key", F.explode("near").alias("word")).select(
-        "text_key", "word.*").distinct()
-    strongest = (near.join(revealing, ["entity", "term"]).groupBy("text_key", "start", "end")
-                 .agg(F.max("disclosure").alias("disclosure")))
+    texts = materialize(found.where(F.size("entities") > 0).groupBy("text_key").agg(
+        F.count("*").alias("copies"), F.first("entities").alias("entities"),
+        F.first("words").alias("words")), "texts")
+    met = _words_with_entities(texts)
+    revealing = revealing_terms(met, docs, found.count(), text_col, least_texts, generalise_from)
+    strongest = (met.select("text_key", "entity", "term", "places")
+                 .join(revealing, ["entity", "term"])
+                 .select("text_key", "disclosure", F.inline("places"))
+                 .groupBy("text_key", "start", "end").agg(F.max("disclosure").alias("disclosure")))
     kind = F.when(F.col("disclosure") >= remove_from, REMOVE).otherwise(GENERALISE)
     words = strongest.groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct(
         kind.alias("kind"), "start", "end"))).alias("words"))
-    return found.join(words, "text_key", "left").select(
+    return found.select("id", "text_key", "spans").join(words, "text_key", "left").select(
         F.col("id").alias(id_col), "text_key",
         F.concat("spans", F.coalesce("words", F.array().cast(SPANS))).alias("personal"))
 

@@ -143,6 +143,16 @@ def test_personal_data_and_the_words_that_reveal_it(spark, none):
     assert personal_data.find_personal_data(none).count() == 0
 
 
+def test_revealing_words_far_from_the_entity_are_marked(spark):
+    far = " the others met at noon" * 10
+    texts = [f"zorblax{far} {'abcdefg'[i] * 2} jo.doe@mail.example{far} Zorblax" for i in range(5)]
+    rows = personal_data.find_personal_data(spark.createDataFrame(
+        list(enumerate(texts + [f"{i}{far}" for i in range(40)])), "doc_id int, text string"))
+    for r in rows.where("doc_id < 5").collect():
+        words = [texts[r["doc_id"]][s["start"]:s["end"]] for s in r["personal"]]
+        assert words == ["jo.doe@mail.example", "zorblax", "Zorblax"]
+
+
 def test_repeated_lines_match_brute_force(spark, none):
     rng = random.Random(2)
     words = [f"w{i}" for i in range(60)]
