@@ -4,8 +4,9 @@ Addresses and numbers are found by their form. Other words can still reveal
 them: if a word occurs almost only in texts with one address, it points to it. How
 much a word tells about an entity is their pointwise mutual information over
 the corpus, divided by the entity's own information content, so 1 means that
-the word names the entity as surely as its own text does. Words above one
-threshold are generalised, words above a higher one removed.
+the word names the entity as surely as its own text does. Most entities are
+rare, so pairs that met only once count too, with a smoothed estimate. Words above
+one threshold are generalised, words above a higher one removed.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ from bugsift.session import materialize
 KINDS = ("email", "ip", "card", "phone")        # found by their form
 GENERALISE, REMOVE = "generalise", "remove"     # words that give an entity away
 GENERALISE_FROM, REMOVE_FROM = 0.7, 0.95
-LEAST_TEXTS = 3             # different texts in which word and entity must meet
 LEAST_LETTERS = 3
 BROADCAST_TERMS = 1_000_000     # about 30 MB of words
 
@@ -144,29 +144,31 @@ def _words_with_entities(texts: DataFrame) -> DataFrame:
 
 
 def revealing_terms(met: DataFrame, docs: DataFrame, n_docs: int, text_col: str = "text",
-                    least_texts: int = LEAST_TEXTS,
                     generalise_from: float = GENERALISE_FROM) -> DataFrame:
     """(entity, term, disclosure) of words that tell ``generalise_from`` or more of an entity.
 
-    ``met`` has the words of every different text with its entities. All counts are
-    over documents; the different texts only decide whether a pair is considered, so
-    copies are no evidence of their own.
+    ``met`` has the words of every different text with its entities. How often a
+    document with the word holds the entity is counted over documents, then drawn
+    towards the entity's share of all documents: by half if word and entity met in
+    one text, and by half of that for every further text. Copies of a text are no
+    evidence of their own.
     """
     pairs = materialize(met.groupBy("entity", "n_entity", "term").agg(
         F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"))
-        .where((F.col("n_texts") >= least_texts) & (F.col("n_entity") < n_docs)), "pairs")
+        .where(F.col("n_entity") < n_docs), "pairs")
     terms = _term_documents(docs, pairs.select("term").distinct(), text_col)
     # Letters outside Unicode's letter classes may split a word differently there.
     n_term = F.greatest("n_both", F.coalesce("n_term", F.lit(0)))
-    information = F.log(F.lit(n_docs) / F.col("n_entity"))
-    mutual = F.log(F.col("n_both") * n_docs / (n_term * F.col("n_entity")))
+    share = F.col("n_entity") / F.lit(n_docs)
+    doubt = F.pow(F.lit(0.5), F.col("n_texts"))
+    given_term = (1 - doubt) * F.col("n_both") / n_term + doubt * share
+    disclosure = F.log(given_term / share) / -F.log(share)
     return (pairs.join(terms, "term", "left")
-            .select("entity", "term", (mutual / information).alias("disclosure"))
+            .select("entity", "term", disclosure.alias("disclosure"))
             .where(F.col("disclosure") >= generalise_from))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       least_texts: int = LEAST_TEXTS,
                        generalise_from: float = GENERALISE_FROM,
                        remove_from: float = REMOVE_FROM) -> DataFrame:
     """Return (id, text_key, personal), one row per document.
@@ -184,7 +186,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.count("*").alias("copies"), F.first("entities").alias("entities"),
         F.first("words").alias("words")), "texts")
     met = _words_with_entities(texts)
-    revealing = revealing_terms(met, docs, found.count(), text_col, least_texts, generalise_from)
+    revealing = revealing_terms(met, docs, found.count(), text_col, generalise_from)
     strongest = (met.select("text_key", "entity", "term", "places")
                  .join(revealing, ["entity", "term"])
                  .select("text_key", "disclosure", F.inline("places"))

@@ -153,6 +153,16 @@ def test_revealing_words_far_from_the_entity_are_marked(spark):
         assert words == ["jo.doe@mail.example", "zorblax", "Zorblax"]
 
 
+def test_words_reveal_entities_that_occur_once(spark, data_root):
+    docs = read_corpus_table(spark, os.path.join(data_root, "sf0.01"), "documents")
+    rows = personal_data.find_personal_data(docs).join(docs, "doc_id").where("size(personal) > 0").collect()
+    seen = Counter(w for r in docs.select("text").collect()
+                   for w in set(re.findall(r"[^\W\d_]+", (r["text"] or "").lower())))
+    marked = Counter(seen[r["text"][s["start"]:s["end"]].lower()] for r in rows for s in r["personal"]
+                     if s["kind"] in ("generalise", "remove"))
+    assert marked[1] > 0 and max(marked) < 0.02 * docs.count()
+
+
 def test_repeated_lines_match_brute_force(spark, none):
     rng = random.Random(2)
     words = [f"w{i}" for i in range(60)]
