@@ -6,7 +6,8 @@ with each other, since neighbours of a neighbour are likely neighbours. A list
 that is full of links is too short to tell, so it may grow, round by round.
 Links join vectors to components; inside each component all links are counted
 in blocks, so a dense group needs no list of its pairs. An audit of a few
-vectors against all others decides whether more rounds are needed.
+vectors against all others decides whether more rounds are needed. Those start
+with new random sorts, since no neighbour leads to a pair far from all others.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from bugsift.llm.components import connected_components
 from bugsift.session import materialize
 
 NEIGHBOURS = 8          # length of a neighbour list that is not full of links
-SORTS = 8               # random sorts for the first graph
+SORTS = 8               # random sorts for the first graph, and after each failed audit
 RUN = 64                # vectors compared with each other after a sort
 PROPOSALS = 3           # neighbours proposed to each member of a local join
 ROUNDS = 3              # rounds before the first audit
@@ -54,7 +55,7 @@ def _run_edges(nodes: np.ndarray, unit: np.ndarray, most: int) -> Iterator[pa.Re
             ["u", "v", "cosine"])
 
 
-def _first_graph(vectors: DataFrame, n_values: int) -> DataFrame:
+def _sorted_graph(vectors: DataFrame, n_values: int, seeds: range) -> DataFrame:
     """Neighbours found side by side after sorting by the signs of random projections."""
     def signs(seed: int) -> Column:
         planes = np.random.default_rng(seed).standard_normal((n_values, 62))
@@ -71,7 +72,7 @@ def _first_graph(vectors: DataFrame, n_values: int) -> DataFrame:
                                   NEIGHBOURS // 2)
 
     graph = None
-    for seed in range(SORTS):
+    for seed in seeds:
         ordered = vectors.withColumn("code", signs(seed)).orderBy("code", "node")
         edges = ordered.select("node", "vector").mapInArrow(compare, "u long, v long, cosine float")
         graph = edges if graph is None else graph.unionByName(edges)
@@ -156,7 +157,11 @@ def _count_links(vectors: DataFrame, components: DataFrame, threshold: float) ->
 
 
 def _recall(vectors: DataFrame, counts: DataFrame, threshold: float) -> float:
-    """Share of the links of ``AUDITED`` vectors, compared with all others, that were counted."""
+    """Share of a vector's links that were counted, on average over ``AUDITED`` vectors.
+
+    They are compared with all others. Every vector with links weighs the same, so a
+    dense group does not hide missed pairs.
+    """
     asked = vectors.orderBy(F.xxhash64(F.lit(2), "node")).limit(AUDITED).select(
         "node", "vector").toArrow()
     nodes = asked["node"].to_numpy()
@@ -172,8 +177,9 @@ def _recall(vectors: DataFrame, counts: DataFrame, threshold: float) -> float:
 
     truth = vectors.select("node", "vector", "copies").mapInArrow(count, "node long, n long")
     row = (truth.groupBy("node").agg(F.sum("n").alias("n")).where("n > 0")
-           .join(counts, "node", "left").agg(F.sum("n"), F.sum("n_links")).first())
-    return (row[1] or 0) / row[0] if row[0] else 1.0
+           .join(counts, "node", "left")
+           .agg(F.avg(F.coalesce("n_links", F.lit(0)) / F.col("n"))).first())
+    return 1.0 if row[0] is None else row[0]
 
 
 def near_duplicate_vectors(table: DataFrame, threshold: float = 0.95, id_col: str = "vec_id",
@@ -218,18 +224,26 @@ def near_duplicate_vectors(table: DataFrame, threshold: float = 0.95, id_col: st
 
 
 def _linked(vectors: DataFrame, threshold: float, n_values: int) -> tuple[DataFrame, DataFrame]:
-    """Components and link counts of the nodes that have links, refined until an audit passes."""
-    graph = materialize(_nearest(_first_graph(vectors, n_values), threshold, 0), "neighbours")
+    """Components and link counts of the nodes that have links, refined until an audit passes.
+
+    Raises RuntimeError if none does within ``MOST_ROUNDS``.
+    """
+    first = _sorted_graph(vectors, n_values, range(SORTS))
+    graph = materialize(_nearest(first, threshold, 0), "neighbours")
     for round_no in range(1, MOST_ROUNDS + 1):
+        if round_no > ROUNDS:
+            seeds = range(round_no * SORTS, (round_no + 1) * SORTS)
+            graph = graph.unionByName(_sorted_graph(vectors, n_values, seeds))
         graph = _refine(graph, vectors, threshold, round_no)
         if round_no < ROUNDS:
             continue
         links = _exact_links(graph, vectors, threshold)
         components = materialize(connected_components(links), "components")
         counts = materialize(_count_links(vectors, components, threshold), "links")
-        if _recall(vectors, counts, threshold) >= ENOUGH_RECALL:
-            break
-    return components, counts
+        recall = _recall(vectors, counts, threshold)
+        if recall >= ENOUGH_RECALL:
+            return components, counts
+    raise RuntimeError(f"only {recall:.1%} of the links were found in {MOST_ROUNDS} rounds")
 
 
 def _exact_links(graph: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:

@@ -242,6 +242,30 @@ def test_embedding_links_match_brute_force(spark, none):
     assert embeddings.near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_embedding_audit_sees_missed_pairs_beside_a_dense_group(spark):
+    rng = np.random.default_rng(3)
+    pairs = np.repeat(rng.standard_normal((10, 32)), 2, axis=0)
+    dense = np.repeat(rng.standard_normal((1, 32)), 100, axis=0)
+    rows = np.concatenate([dense, pairs]) + 0.01 * rng.standard_normal((120, 32))
+    vectors = spark.createDataFrame([(i, r.tolist(), 1) for i, r in enumerate(rows)],
+                                    "node long, vector array<double>, copies long")
+    counts = spark.createDataFrame([(i, 99) for i in range(100)], "node long, n_links long")
+    assert embeddings._recall(vectors, counts, 0.95) == pytest.approx(100 / 120)
+
+
+def test_embedding_search_starts_anew_and_fails_aloud(spark, monkeypatch):
+    used, sorted_graph = [], embeddings._sorted_graph
+    monkeypatch.setattr(embeddings, "_sorted_graph",
+                        lambda v, n, seeds: used.extend(seeds) or sorted_graph(v, n, seeds))
+    monkeypatch.setattr(embeddings, "_recall", lambda *_: 0.5)
+    for name, value in {"SORTS": 1, "ROUNDS": 1, "MOST_ROUNDS": 2}.items():
+        monkeypatch.setattr(embeddings, name, value)
+    table = spark.createDataFrame([(i, [1.0, i / 9]) for i in range(9)], "vec_id int, embedding array<double>")
+    with pytest.raises(RuntimeError, match="50.0%"):
+        embeddings.near_duplicate_vectors(table)
+    assert len(used) == len(set(used)) == 2
+
+
 def test_preference_pairs_share_their_prompt(spark):
     a, b, c = ("user", "hi"), ("assistant", "yo <|user|>"), ("assistant", None)
     rows = [(1, [a, b], [a, c]), (2, [a], [a]), (3, None, [a]), (4, [a, b, a], [a, b])]
