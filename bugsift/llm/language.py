@@ -4,13 +4,14 @@ Two texts are as similar as the share of character n-grams, of one to three
 letters, that both contain (a blended-spectrum presence kernel). A Nyström map
 built on a few landmark texts turns the kernel into features, and one ridge
 regression per language against the rest scores them. Texts are scored in
-batches by matrix products.
+batches by matrix products. A text of which the landmarks of its language hold far
+fewer n-grams than of the labelled texts is in no labelled language.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 
 import numpy as np
@@ -24,6 +25,9 @@ LANDMARKS_PER_LANGUAGE = 32     # of these, texts that span the feature space
 RIDGE = 1e-2
 BATCH = 64                      # texts in one matrix product
 SLICE = 1 << 12                 # flags of each text in one matrix product
+KNOWN_SHARE = 0.75              # of what all but 1 % of the labelled texts share with landmarks
+KNOWN_WITHOUT_SAMPLE = 0.5      # the least share if every labelled text is a landmark
+SPARED = 4                      # unknown n-grams that any text may have
 UNDETERMINED = "und"
 
 
@@ -68,24 +72,41 @@ def presence_kernel(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Landmark flags and, per language, the weight of each landmark and a constant."""
+    """Landmark flags and, per language, the weight of each landmark and a constant.
+
+    ``known`` has the flags of each language's landmarks together. A text shares
+    at least ``least_known`` of its own flags with those of its language.
+    """
 
     languages: list[str]
     landmarks: np.ndarray
     weights: np.ndarray
     constants: np.ndarray
+    known: np.ndarray
+    least_known: float
+
+    def margins(self, flags: np.ndarray) -> np.ndarray:
+        return presence_kernel(flags, self.landmarks) @ self.weights + self.constants
+
+    def known_share(self, flags: np.ndarray, language: np.ndarray) -> np.ndarray:
+        """Share of each row's flags that the landmarks of its language have.
+
+        ``SPARED`` flags that they lack do not count, so one rare pair of letters
+        does not decide over a short text. Nothing is shared if hardly a flag is.
+        """
+        shared = (flags & self.known[language]).sum(axis=1)
+        return np.where(shared > 3, (shared + SPARED) / np.maximum(flags.sum(axis=1), 1), 0.0)
 
     def decide(self, flags: np.ndarray) -> tuple[list[str], np.ndarray]:
         """Best language and its score, 0 to 1, for rows of n-gram flags.
 
-        The score is 0 where a text shares no n-gram but the space with any landmark.
+        The score is 0 where a text is in none of the languages.
         """
-        kernel = presence_kernel(flags, self.landmarks)
-        margins = kernel @ self.weights + self.constants
+        margins = self.margins(flags)
         best = margins.argmax(axis=1)
         score = np.clip((margins.max(axis=1) + 1) / 2, 0.01, 1)
-        shared = (flags & self.landmarks.any(axis=0)).sum(axis=1)
-        return [self.languages[i] for i in best], np.where(shared > 3, score, 0.0)
+        known = self.known_share(flags, best) >= self.least_known
+        return [self.languages[i] for i in best], np.where(known, score, 0.0)
 
 
 def fit(flags: np.ndarray, labels: list[str]) -> LanguageModel:
@@ -104,8 +125,15 @@ def fit(flags: np.ndarray, labels: list[str]) -> LanguageModel:
     targets = np.where(label[:, None] == np.array(languages), 1.0, -1.0)
     gram = features.T @ features + RIDGE * len(labels) * np.eye(features.shape[1]) / 100
     solved = np.linalg.solve(gram, features.T @ (targets - targets.mean(axis=0)))
-    return LanguageModel(languages, landmarks, (to_features @ solved).astype(np.float32),
-                         (targets.mean(axis=0) - centre @ solved).astype(np.float32))
+    known = np.array([landmarks[label[chosen] == x].any(axis=0) for x in languages])
+    model = LanguageModel(languages, landmarks, (to_features @ solved).astype(np.float32),
+                          (targets.mean(axis=0) - centre @ solved).astype(np.float32), known,
+                          KNOWN_WITHOUT_SAMPLE)
+    others = np.delete(flags, chosen, axis=0)
+    if not len(others):
+        return model
+    shares = model.known_share(others, model.margins(others).argmax(axis=1))
+    return replace(model, least_known=KNOWN_SHARE * float(np.quantile(shares, 0.01)))
 
 
 def train_language_model(labelled: DataFrame, text_col: str = "text",
@@ -138,7 +166,7 @@ def train_language_model(labelled: DataFrame, text_col: str = "text",
               .orderBy("lang", "hash").collect())
     if not sample:
         nothing = np.zeros((0, 1 << HASH_BITS), bool)
-        return LanguageModel([], nothing, np.zeros((0, 0)), np.zeros(0))
+        return LanguageModel([], nothing, np.zeros((0, 0)), np.zeros(0), nothing, 0.0)
     flags = np.unpackbits(np.frombuffer(b"".join(r["flags"] for r in sample), np.uint8)
                           ).reshape(len(sample), -1).astype(bool)
     return fit(flags, [r["lang"] for r in sample])
@@ -147,9 +175,8 @@ def train_language_model(labelled: DataFrame, text_col: str = "text",
 def predicted_language(model: LanguageModel, text: Column | str) -> Column:
     """Struct of lang (a learned value) and score (0 to 1) for a whole text.
 
-    A null text, or one without a letter, is ``und`` with score 0. A text that
-    has nothing in common with the landmarks, such as one in another script,
-    gets a language with score 0.
+    A null text, or one without a letter, is ``und`` with score 0. A text in none
+    of the learned languages gets the most similar one with score 0.
     """
     @F.arrow_udf("lang string, score double")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -15,6 +15,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from bugsift.llm import (byte_bpe, contamination, corpus_jobs, embeddings, language, licenses,
                          line_dedup, personal_data, preferences, secrets, simhash)
 from bugsift.llm.components import connected_components
@@ -106,6 +107,19 @@ def test_language_of_texts_without_letters(spark):
     assert [g[0] for g in got] == ["und", "und", "und", "en"] and 0 < got[3][1] <= 1
 
 
+def test_texts_in_unknown_languages_are_dropped(spark, data_root):
+    docs = read_corpus_table(spark, os.path.join(data_root, "sf0.01"), "documents").select(
+        "doc_id", "text", "lang")
+    foreign = ["Сегодня утром мы пошли на рынок и купили свежий хлеб",
+               "วันนี้อากาศดีมากเราไปเดินเล่นที่สวนสาธารณะ", "今天早上我们去市场买了新鲜的面包和水果",
+               "Tänään aamulla menimme torille ja ostimme tuoretta leipää ja hedelmiä"]
+    added = spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(foreign)],
+                                  "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs.union(added), "")
+    assert kept.where("doc_id < 0").count() == 0
+    assert kept.count() == docs.where(F.col("text").rlike(r"\p{L}")).count()
+
+
 def test_trigram_queries():
     assert secrets.trigram_query("AKIA[A-Z0-9]+") == [["aki", "kia"]]
     assert secrets.trigram_query("(abc|xyzq)+d?") == [["abc"], ["xyz", "yzq"]]
