@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bugsift.llm import (byte_bpe, contamination, embeddings, language, licenses, line_dedup,
-                         personal_data, secrets, simhash)
+from bugsift.llm import (alignment, byte_bpe, contamination, embeddings, language, licenses,
+                         line_dedup, manifest, personal_data, secrets, simhash, toxicity)
 from bugsift.llm.documents import read_corpus_table, send_few_texts
+from bugsift.session import materialize
 
 
 def _span_text(spans: Column) -> Column:
@@ -106,3 +107,36 @@ def repeated_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = F.coalesce(F.array_sort("removed"), F.array().cast("array<int>"))
     return keys.join(removed, "doc_key", "left").select(
         "doc_id", F.size(lines).cast("bigint").alias("n_removed"), lines.alias("removed_lines"))
+
+
+def token_alignment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how commonly they do."""
+    docs = read_corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return alignment.linked_tokens(docs).select("doc_id", "alignment.*")
+
+
+def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inclusion proof of every document, checked on rows of which a few were altered.
+
+    A seventh of the documents, chosen by their id, has its character count
+    raised by one before the check; their folded roots must differ.
+    """
+    docs = read_corpus_table(spark, tables_dir, "documents")
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    n_chars = F.when(altered, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    leaves = docs.select(
+        "doc_id", "lang", manifest.leaf_digest(*manifest.FIELDS).alias("leaf"),
+        manifest.leaf_digest("doc_id", "source", "lang", n_chars, "text").alias("claimed"))
+    return manifest.build_manifest(leaves, "leaf").audit("claimed").select(
+        "doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
+
+
+def toxicity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth, chosen by id, is held out from learning."""
+    docs = read_corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
+    unseen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    sample = materialize(toxicity.labelled_sample(
+        docs, read_corpus_table(spark, tables_dir, "labels").where(~unseen)), "toxicity-sample")
+    score = toxicity.toxicity(spark, toxicity.train_toxicity_model(sample), "text")["score"]
+    return docs.select("doc_id", unseen.alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))
