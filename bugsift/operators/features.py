@@ -72,14 +72,18 @@ def term_occurrences(docs: DataFrame, words_col: str = "words_stem",
                      keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """One row per (document, distinct term) with the term's count ``tf``.
 
-    Counting happens inside the row, so no shuffle is needed.
+    Counting happens inside the row, so no shuffle is needed: the sorted words
+    are cut where the term changes, in time that hardly grows faster than the text.
     """
-    words = F.col(words_col)
-    pairs = F.transform(
-        F.array_distinct(words),
-        lambda t: F.struct(t.alias("term"),
-                           F.size(F.filter(words, lambda w: w == t)).cast("long").alias("tf")))
-    return docs.select(*keep, F.inline(pairs))
+    ordered = docs.select(*keep, F.sort_array(words_col).alias("_words"))
+    words = F.col("_words")
+    starts = F.filter(F.sequence(F.lit(0), F.size(words) - 1),
+                      lambda i: (i == 0) | (F.get(words, i) != F.get(words, i - 1)))
+    cut = ordered.where(F.size(words) > 0).select(*keep, "_words", starts.alias("_starts"))
+    pairs = F.transform("_starts", lambda start, i: F.struct(
+        F.get(words, start).alias("term"),
+        (F.coalesce(F.get("_starts", i + 1), F.size(words)) - start).cast("long").alias("tf")))
+    return cut.select(*keep, F.inline(pairs))
 
 
 def term_statistics(docs: DataFrame, words_col: str = "words_stem") -> DataFrame:

@@ -54,12 +54,15 @@ class BatchStore:
             .parquet(self._ledger_path())
         return True
 
-    def read(self) -> DataFrame:
-        """All rows of recorded batches.
+    def read(self, batch_id: str | None = None) -> DataFrame:
+        """All rows of recorded batches, or of one.
 
         The ledger has one row per batch, so its list of folders is small.
         """
-        paths = [r["path"] for r in self.applied().collect()]
+        batches = self.applied()
+        if batch_id is not None:
+            batches = batches.where(F.col("batch_id") == batch_id)
+        paths = [r["path"] for r in batches.collect()]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)

@@ -6,7 +6,9 @@ run both the Spark job and its SQL and compare the rows.
 
 A line ``--@name`` inside a query stands for the common table expressions in
 ``name.cte``: ``summary_stems`` (kept tokens and Porter stems of every summary)
-and ``prepared_corpus`` (the corpus with its prepared terms).
+and ``prepared_corpus`` (the corpus with its prepared terms). ``--@prepared_corpus
+unlabelled_rows`` adds the rows of ``unlabelled_rows.cte`` to that corpus.
+``model_scores`` trains and applies several models, and ``model_metrics`` measures them.
 """
 
 from __future__ import annotations
@@ -20,7 +22,10 @@ def _expand(sql: str) -> str:
     lines = []
     for line in sql.splitlines():
         if line.startswith("--@"):
-            lines.append((_HERE / f"{line[3:].strip()}.cte").read_text().rstrip())
+            name, *more = line[3:].split()
+            found = (_HERE / f"{name}.cte").read_text().rstrip()
+            lines.append(found.replace("--+more_rows", (_HERE / f"{more[0]}.cte").read_text().rstrip())
+                         if more else found)
         else:
             lines.append(line)
     return "\n".join(lines) + "\n"
