@@ -7,6 +7,7 @@ by materialising the table, so every later join sees the same ids.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -111,27 +112,31 @@ def fit_vocabulary(train_docs: DataFrame, words_col: str = "words_stem",
             .select("term", "term_index", "term_count", "doc_freq"))
 
 
-def term_counts(docs: DataFrame, vocabulary: DataFrame, words_col: str = "words_stem",
-                keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """One row per (document, vocabulary term it holds) with ``tf``.
-
-    The vocabulary is capped at ``MAX_TERMS`` rows, so it is broadcast and the
-    document side never shuffles for this join.
-    """
-    vocab = F.broadcast(vocabulary.select("term", "term_index"))
-    return term_occurrences(docs, words_col, keep).join(vocab, on="term", how="inner")
-
-
-def l1_normalize(counts: DataFrame, doc_col: str = "doc_id", tf_col: str = "tf") -> DataFrame:
-    """Add ``tf_norm``: tf over the document's total tf of vocabulary terms."""
-    total = F.sum(tf_col).over(Window.partitionBy(doc_col))
-    return counts.withColumn("tf_norm", F.col(tf_col).cast("double") / total)
+def vocabulary_terms(vocabulary: DataFrame) -> list[str]:
+    """Terms in index order; the fit bounds how many a vocabulary has."""
+    return [r["term"] for r in vocabulary.orderBy("term_index").select("term").collect()]
 
 
 def vectorize(docs: DataFrame, vocabulary: DataFrame, words_col: str = "words_stem",
               keep: tuple[str, ...] = ("doc_id", "split", "issue_key", "label")) -> DataFrame:
-    """Raw and L1-normalised term counts for every document, long form."""
-    return l1_normalize(term_counts(docs, vocabulary, words_col, keep))
+    """One row per (document, vocabulary term it holds) with ``tf`` and ``tf_norm``.
+
+    ``tf_norm`` is tf over the document's total tf of vocabulary terms. Terms are
+    counted and summed inside the row, as a sparse vector, so nothing is shuffled;
+    the capped vocabulary is broadcast.
+    """
+    # A counter needs a term; '' then stands for an empty vocabulary and joins nothing.
+    counter = CountVectorizerModel.from_vocabulary(
+        vocabulary_terms(vocabulary) or [""], inputCol=words_col, outputCol="_vector")
+    counted = counter.transform(docs.select(*keep, words_col)).select(
+        *keep, F.unwrap_udt("_vector").alias("_counts"))
+    total = F.aggregate("_counts.values", F.lit(0.0), lambda a, b: a + b)
+    pairs = F.transform("_counts.indices", lambda term, i: F.struct(
+        term.alias("term_index"), F.get("_counts.values", i).alias("_tf")))
+    rows = counted.select(*keep, total.alias("_total"), F.inline(pairs))
+    return rows.join(F.broadcast(vocabulary.select("term", "term_index")), "term_index").select(
+        *keep, "term", "term_index", F.col("_tf").cast("long").alias("tf"),
+        (F.col("_tf") / F.col("_total")).alias("tf_norm"))
 
 
 def unseen_terms(test_vocabulary: DataFrame, train_vocabulary: DataFrame) -> DataFrame:

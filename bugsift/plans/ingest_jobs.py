@@ -102,12 +102,12 @@ def vectorize_issue_corpus(spark: SparkSession, tables_dir: str, corpus: str = "
                            min_df: int = FE.MIN_DF, out_dir: str | None = None) -> DataFrame:
     """Write the training vocabulary and both sides' features; return the features."""
     out = out_dir or work_path(spark, f"features-{corpus}")
-    cf = stages.build_features(spark, tables_dir, corpus, min_df)
-    cf.vocabulary.write.parquet(f"{out}/vocabulary")
-    for side in ("train", "test"):
-        cf.features.where(F.col("split") == side).write.parquet(f"{out}/features_{side}")
-    feats = spark.read.parquet(f"{out}/features_train").unionByName(
-        spark.read.parquet(f"{out}/features_test"))
+    docs = stages.split_documents(stages.prepared_documents(spark, tables_dir), corpus)
+    FE.fit_vocabulary(docs.where(F.col("split") == "train"), min_df=min_df).write.parquet(
+        f"{out}/vocabulary")
+    rows = FE.vectorize(docs, spark.read.parquet(f"{out}/vocabulary"))
+    rows.write.partitionBy("split").parquet(f"{out}/features")
+    feats = spark.read.schema(rows.schema).parquet(f"{out}/features")
     return feats.select(F.lit(corpus).alias("corpus"), "split", "issue_key", "label", "term",
                         "term_index", F.col("tf").cast("double").alias("tf"), "tf_norm")
 

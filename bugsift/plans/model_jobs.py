@@ -187,8 +187,13 @@ def naive_bayes_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     every = parts[0]
     for part in parts[1:]:
         every = every.unionByName(part)
-    return (E.evaluate(every, "score", ("model", "features", "corpus"))
-            .select("model", "features", "corpus", *METRIC_COLUMNS))
+    tags = ["model", "features", "corpus"]
+    settings = spark.createDataFrame([("naive_bayes", features, corpus) for features in ("raw", "l1")
+                                      for corpus in ("complete", "old")], "model string, features "
+                                     "string, corpus string")
+    # A setting without test rows keeps its row, with zeros and no area.
+    return settings.join(E.evaluate(every, "score", tuple(tags)), tags, "left").fillna(
+        0, [c for c in METRIC_COLUMNS if c != "auc"]).select(*tags, *METRIC_COLUMNS)
 
 
 def discriminative_terms(spark: SparkSession, tables_dir: str, k: int = TOP_TERMS) -> DataFrame:
@@ -212,7 +217,17 @@ def discriminative_terms(spark: SparkSession, tables_dir: str, k: int = TOP_TERM
 def tune_naive_bayes(spark: SparkSession, tables_dir: str,
                      smoothings: Sequence[float] = NB.SMOOTHING_GRID) -> DataFrame:
     """Smoothing chosen by 3-fold ROC area on tuning rows, scored on the holdout."""
-    cf = stages.build_features(spark, tables_dir, "complete")
+    return search_smoothing(stages.build_features(spark, tables_dir, "complete"), smoothings)
+
+
+def search_smoothing(cf: stages.CorpusFeatures, smoothings: Sequence[float] = NB.SMOOTHING_GRID
+                     ) -> DataFrame:
+    """smoothing, mean_auc, is_best and the best one's holdout_auc.
+
+    Areas are compared to nine places, so that equal ones tie; the smaller
+    smoothing then wins.
+    """
+    spark = cf.docs.sparkSession
     folds = FE.assign_folds(cf.docs.where(F.col("split") == "train"))
     tune = folds.where(F.col("role") == "tune")
     holdout = folds.where(F.col("role") == "holdout")
@@ -225,7 +240,7 @@ def tune_naive_bayes(spark: SparkSession, tables_dir: str,
     lams = spark.createDataFrame([(float(x),) for x in smoothings], "smoothing double")
     summary = lams.join(summary, on="smoothing", how="left")
     best = (summary.where(F.col("mean_auc").isNotNull())
-            .orderBy(F.col("mean_auc").desc(), F.col("smoothing").asc()).first())
+            .orderBy(F.round("mean_auc", E.SCORE_DECIMALS).desc(), F.col("smoothing").asc()).first())
     if best is None:
         return summary.select("smoothing", "mean_auc", F.lit(False).alias("is_best"),
                               F.lit(None).cast("double").alias("holdout_auc"))

@@ -9,6 +9,7 @@ them agree row for row and do not re-derive the text work.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,11 +45,15 @@ def split_documents(docs: DataFrame, corpus: str) -> DataFrame:
 
 @dataclass
 class CorpusFeatures:
-    """A corpus split, its training vocabulary and long-form features."""
+    """A corpus split, its training vocabulary and, once they are asked for, long-form features."""
     corpus: str
     docs: DataFrame        # doc_id, issue_key, summary, classified, batch, words_stem, label, u, split
     vocabulary: DataFrame  # term, term_index, term_count, doc_freq
-    features: DataFrame    # doc_id, split, issue_key, label, term, term_index, tf, tf_norm
+
+    @cached_property
+    def features(self) -> DataFrame:
+        """doc_id, split, issue_key, label, term, term_index, tf, tf_norm"""
+        return materialize(FE.vectorize(self.docs, self.vocabulary))
 
     def side(self, split: str) -> tuple[DataFrame, DataFrame]:
         return (self.docs.where(F.col("split") == split),
@@ -57,12 +62,11 @@ class CorpusFeatures:
 
 def corpus_features(docs: DataFrame, corpus: str, min_df: int = FE.MIN_DF,
                     max_terms: int = FE.MAX_TERMS) -> CorpusFeatures:
-    """Split, fit the vocabulary on train rows only, and vectorise both sides."""
+    """Split, and fit the vocabulary on train rows only."""
     split = split_documents(docs, corpus)
     vocab = materialize(FE.fit_vocabulary(split.where(F.col("split") == "train"),
                                           min_df=min_df, max_terms=max_terms))
-    feats = materialize(FE.vectorize(split, vocab))
-    return CorpusFeatures(corpus, split, vocab, feats)
+    return CorpusFeatures(corpus, split, vocab)
 
 
 def build_features(spark: SparkSession, tables_dir: str, corpus: str = "complete",

@@ -4,6 +4,7 @@ seed, and receive the grid values they are searched over."""
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -108,3 +109,46 @@ def test_tuning_jobs_report_every_candidate_and_one_winner(spark, data_root, mon
         best, = [r for r in rows if r["is_best"]]
         assert best["mean_auc"] == max(r["mean_auc"] for r in rows)
         assert [r["holdout_auc"] for r in rows if not r["is_best"]] == [None]
+
+
+def test_svm_job_predicts_every_test_row_by_its_margin(spark, data_root):
+    tables_dir = os.path.join(data_root, "sf0.01")
+    rows = classifier_jobs.linear_svm_predictions(spark, tables_dir).collect()
+    docs = stages.split_documents(stages.prepared_documents(spark, tables_dir), "complete")
+    test = docs.where(F.col("split") == "test").collect()
+    assert sorted((r["issue_key"], r["label"]) for r in rows) == sorted((r["issue_key"], r["label"]) for r in test)
+    assert all(r["prediction"] == int(r["margin"] > 0) for r in rows)
+    assert sum(r["prediction"] == r["label"] for r in rows) > 0.6 * len(rows)
+
+
+def test_comparison_has_a_row_for_every_setting(spark, data_root, monkeypatch):
+    monkeypatch.setattr(M, "FOREST_GRID", {"numTrees": [2, 3], "maxDepth": [2]})
+    monkeypatch.setattr(M, "SVM_GRID", {"regParam": [0.1], "maxIter": [2, 3]})
+    monkeypatch.setattr(M, "SVM_DEFAULTS", {"regParam": 0.0, "maxIter": 5})
+    tables_dir = os.path.join(data_root, "sf0.001")
+    rows = classifier_jobs.compare_classifiers(spark, tables_dir).collect()
+    counted = Counter((r["model"], r["features"], r["corpus"]) for r in rows)
+    assert counted == {
+        ("naive_bayes", "raw", "complete"): 2, ("naive_bayes", "l1", "complete"): 1,
+        ("naive_bayes", "raw", "old"): 1, ("naive_bayes", "l1", "old"): 1,
+        ("random_forest", "raw", "complete"): 2, ("random_forest", "l1", "complete"): 3,
+        ("random_forest", "raw", "old"): 1, ("random_forest", "l1", "old"): 1,
+        ("linear_svm", "raw", "complete"): 1, ("linear_svm", "l1", "complete"): 2,
+        ("linear_svm", "raw", "old"): 1, ("linear_svm", "l1", "old"): 1}
+    docs = stages.prepared_documents(spark, tables_dir)
+    for corpus in ("complete", "old"):
+        size = stages.split_documents(docs, corpus).where(F.col("split") == "test").count()
+        for r in rows:
+            if r["corpus"] == corpus:
+                assert r["tp"] + r["tn"] + r["fp"] + r["fn"] == size
+                assert r["accuracy"] == pytest.approx((r["tp"] + r["tn"]) / size)
+
+
+def test_forest_rows_fit_in_memory_and_keep_issues_whole(spark):
+    rows = spark.range(900).select(F.concat(F.lit("K-"), F.col("id") % 300).alias("issue_key"),
+                                   F.lit(1).alias("label"), F.array(F.lit("x")).alias("words_stem"))
+    assert M.forest_rows(rows, 10).count() == 900
+    wide = M.forest_rows(rows, M.FOREST_TASK_BYTES // 400)
+    assert wide.count() == 900 and wide.rdd.getNumPartitions() == 9
+    fewer = M.forest_rows(rows, 10, most_rows=450).groupBy("issue_key").count().collect()
+    assert 100 < len(fewer) < 200 and {r["count"] for r in fewer} == {3}

@@ -14,7 +14,7 @@ from bugsift.operators import harvest as HV
 from bugsift.plans import ingest_jobs
 from bugsift.sources import csv_io, tables
 from bugsift.streaming import jobs as SJ
-from bugsift.streaming.snapshots import SnapshotTable
+from bugsift.streaming.snapshots import KeyedTable
 from tests.compare import rows_multiset
 
 
@@ -111,7 +111,6 @@ def test_stream_windows_and_verdicts_survive_a_restart(spark, data_root, scratch
     want = (pages.groupBy(F.window("fetched_at", "1 hour").start.alias("window_start"), "status_code")
             .agg(F.count(F.lit(1)).alias("fetches"), F.count_distinct("url").alias("distinct_urls")))
     assert got == rows_multiset(want.collect())
-    assert got == rows_multiset(SJ.window_count_table(spark, root).read().collect())
 
     reports = tables.relabelled_issues(spark, tables_dir)
     rsource = os.path.join(scratch_dir, "reports")
@@ -137,25 +136,19 @@ def test_window_stream_counts_all_rows(spark, data_root, scratch_dir):
     assert got == rows_multiset(want.collect())
 
 
-def test_keyed_table_writes_changes_only_and_ignores_replays(spark, scratch_dir):
+def test_keyed_table_keeps_the_latest_row_and_ignores_replays(spark, scratch_dir):
     def batch(*rows):
         return spark.createDataFrame(rows, "k string, n long")
 
-    schema = batch(("a", 1)).schema
-    table = SnapshotTable(spark, scratch_dir, ["k"], schema, merge_every=2)
-    assert table.read().count() == 0
+    table = KeyedTable(spark, os.path.join(scratch_dir, "keyed"), ["k"], batch(("a", 1)).schema)
     batches = [batch(("a", 1), (None, 1), ("b", 1)), batch(("a", 2)), batch((None, 3), ("c", 3)),
                batch(("b", 4))]
     wanted = {}
     for i, rows in enumerate(batches):
+        # As after a stop in the middle of writing, and one before the stream's checkpoint.
+        table.upsert(rows.limit(1), i)
         table.upsert(rows, i)
-        # As after a stop between the table's record and the stream's checkpoint.
         table.upsert(rows, i)
         wanted |= {r["k"]: r["n"] for r in rows.collect()}
-        assert rows_multiset(table.changes(i).collect()) == rows_multiset(rows.collect())
         assert sorted(map(str, table.read().collect())) == sorted(
             str(Row(k=k, n=n)) for k, n in wanted.items())
-    # An attempt that never reached the ledger stays invisible.
-    table._write(batch(("x", 9)), 4)
-    assert table.read().count() == len(wanted)
-    assert len(table._current()) <= 2

@@ -81,9 +81,10 @@ def test_l1_keeps_zero_vectors_empty(spark):
     docs = spark.createDataFrame([(1, ["a", "b", "b", "b"]), (2, ["zz"]), (3, [])],
                                  "doc_id long, words_stem array<string>")
     vocab = spark.createDataFrame([("a", 0), ("b", 1)], "term string, term_index int")
-    rows = FE.l1_normalize(FE.term_counts(docs, vocab)).collect()
+    rows = FE.vectorize(docs, vocab, keep=("doc_id",)).collect()
     got = sorted((r["doc_id"], r["term"], r["tf"], r["tf_norm"]) for r in rows)
     assert got == [(1, "a", 1, 0.25), (1, "b", 3, 0.75)]
+    assert FE.vectorize(docs, vocab.limit(0), keep=("doc_id",)).count() == 0
 
 
 def test_naive_bayes_golden_case(spark):
