@@ -6,7 +6,8 @@ two such lines share one of their first few words. Only lines that do so, at
 places and with sizes that allow the similarity, are compared in full.
 
 The steps over all lines carry a few words per line, never its text. Words and
-sets are known by 64-bit hashes.
+sets are known by 64-bit hashes. A 64-bit sketch of each set tells most unlike
+lines apart before their sets are fetched; it never rules out alike ones.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bugsift.llm.contamination import gram_hashes
@@ -24,24 +25,30 @@ from bugsift.llm.word_arrays import lines_with_words, split_words, text_chunks
 from bugsift.session import materialize
 
 SIMILARITY = 0.8
-COUNT_BITS = 18         # words are counted for 2**18 hash values
+COUNT_BITS = 22         # words are counted for 2**22 hash values
+HEAD = 64               # earliest lines with a word that all others with it are compared with first
 FILTER_BITS = 24        # size of the bit filter for lines to compare in full
 
-FIRST_WORDS = "array<struct<line int, set_id bigint, size int, words array<bigint>>>"
+LINES_DDL = ("array<struct<line int, set_id bigint, size int, sketch bigint, words array<bigint>>>")
 LINES_TYPE = pa.list_(pa.struct([("line", pa.int32()), ("set_id", pa.int64()), ("size", pa.int32()),
-                                 ("words", pa.list_(pa.int64()))]))
+                                 ("sketch", pa.int64()), ("words", pa.list_(pa.int64()))]))
+# Two lines to compare, or the place of a line behind the first ones with a word.
+FOUND_DDL = ("set_id long, earlier_id long, word int, turn long, size int, place int, sketch long")
+FOUND = ("set_id", "earlier_id", "word", "turn", "size", "place", "sketch")
 
 
 @dataclass
 class LineSets:
     """The lines with words of a few texts, and their words, rarest first.
 
-    words[starts[i]:starts[i + 1]] belong to line i.
+    words[starts[i]:starts[i + 1]] belong to line i. Bit b of its sketch tells
+    whether an odd number of its words have the hash value b.
     """
 
     doc: np.ndarray
     line: np.ndarray
     set_id: np.ndarray
+    sketch: np.ndarray
     starts: np.ndarray
     words: np.ndarray
 
@@ -66,6 +73,8 @@ def _count_place(words: np.ndarray) -> np.ndarray:
 def word_rarity(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """How common the words of each hash value are in all documents, as a power of two.
 
+    Only words seen once have rarity 1.
+
     A table of fixed size; the driver gets no more than that.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,13 +89,13 @@ def word_rarity(docs: DataFrame, text_col: str = "text") -> np.ndarray:
         F.sum("n").alias("n")).toArrow()
     counts = np.zeros(1 << COUNT_BITS, np.int64)
     counts[counted["place"].to_numpy()] = counted["n"].to_numpy()
-    return np.log2(counts + 1).astype(np.uint64)
+    return np.ceil(np.log2(counts + 1)).astype(np.uint8)
 
 
 def line_sets(data: np.ndarray, bounds: np.ndarray, rarity: np.ndarray) -> LineSets:
     """Describe the lines of a chunk of texts; words sort by rarity, then by hash."""
     doc, number, words, line = line_words(data, bounds)
-    ranked = rarity[_count_place(words)] << np.uint64(58) | words >> np.uint64(6)
+    ranked = rarity[_count_place(words)].astype(np.uint64) << np.uint64(58) | words >> np.uint64(6)
     # One number sorts by line, then rank; it keeps over 30 bits of a hash.
     bits = len(doc).bit_length()
     order = np.argsort(line.astype(np.uint64) << np.uint64(64 - bits) | ranked >> np.uint64(bits)
@@ -98,8 +107,10 @@ def line_sets(data: np.ndarray, bounds: np.ndarray, rarity: np.ndarray) -> LineS
     starts = np.searchsorted(line, np.arange(len(doc) + 1))
     mixed = ranked.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-    set_id = np.add.reduceat(mixed ^ mixed >> np.uint64(32), starts[:-1]) if len(doc) else mixed
-    return LineSets(doc, number, set_id.view(np.int64), starts, ranked)
+    mixed ^= mixed >> np.uint64(32)
+    set_id, sketch = (how.reduceat(values, starts[:-1]) if len(doc) else mixed for how, values in (
+        (np.add, mixed), (np.bitwise_xor, np.uint64(1) << (mixed & np.uint64(63)))))
+    return LineSets(doc, number, set_id.view(np.int64), sketch.view(np.int64), starts, ranked)
 
 
 def _lists(values: pa.Array, sizes: np.ndarray) -> pa.ListArray:
@@ -114,11 +125,13 @@ def _first_of_each(values: np.ndarray) -> np.ndarray:
 
 
 def _per_line(rarity, similarity: float | None, held=None) -> Column:
-    """UDF: number, set, size and words of each line with words.
+    """UDF: number, set, size, sketch and words of each line with words.
 
     With ``similarity`` only the first words, one of which any alike line has too,
-    and none for a line whose set was just described. With ``held`` only the
-    lines whose place in that bit filter is set, once a task.
+    without those that occur once in the corpus, and none for a line whose set was
+    just described; each is 32 bits of the word's hash, then its place in the line.
+    With ``held`` whole sets, of the lines whose place in that bit filter is set,
+    once a task.
     """
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         sent: set[int] = set()
@@ -141,17 +154,24 @@ def _per_line(rarity, similarity: float | None, held=None) -> Column:
                     for i in np.flatnonzero(wanted).tolist():
                         wanted[i] = ids[i] not in sent
                         sent.add(ids[i])
-                place_in_line = np.arange(len(found.words)) - np.repeat(found.starts[:-1], size)
-                words = found.words[place_in_line < np.repeat(keep * wanted, size)]
+                place = np.arange(len(found.words)) - np.repeat(found.starts[:-1], size)
+                sent_words = place < np.repeat(keep * wanted, size)
+                words = found.words[sent_words]
+                if similarity is not None:
+                    shared = words.view(np.uint64) >> np.uint64(58) > 1     # seen more than once
+                    of_line = np.repeat(np.arange(len(size)), size)[sent_words][shared]
+                    keep = np.bincount(of_line, minlength=len(size))
+                    mixed = (words[shared].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
+                    words = (mixed << np.uint64(32)).view(np.int64) | place[sent_words][shared]
                 rows = pa.StructArray.from_arrays(
                     [pa.array(found.line[wanted]), pa.array(found.set_id[wanted]),
-                     pa.array(size[wanted].astype(np.int32)), _lists(pa.array(words), keep[wanted])],
-                    fields=list(LINES_TYPE.value_type))
+                     pa.array(size[wanted].astype(np.int32)), pa.array(found.sketch[wanted]),
+                     _lists(pa.array(words), keep[wanted])], fields=list(LINES_TYPE.value_type))
                 for_batch.append(_lists(rows, np.bincount(found.doc[wanted],
                                                           minlength=len(bounds) - 1)))
             yield pa.concat_arrays(for_batch)
 
-    return F.arrow_udf(describe, FIRST_WORDS)
+    return F.arrow_udf(describe, LINES_DDL)
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, rarity, text_col: str) -> DataFrame:
@@ -185,20 +205,78 @@ def _alike(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
             .select(F.col("later_id").alias("set_id")).distinct())
 
 
+def _pairs_with_first(similarity: float, head_size: int):
+    """Compare each line with the ``head_size`` earliest ones that share one of its first words.
+
+    For rows (word, set_id, size, place, sketch), sorted by word, then by order of
+    the lines. Gives the pairs that pass the length, position and sketch filters,
+    and every later row itself with its ``turn``. Holds a batch and a few rows.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head, last, seen = np.zeros((0, 5), np.int64), None, 0
+        for batch in batches:
+            new = np.column_stack([batch[c].to_numpy().astype(np.int64) for c in (
+                "word", "set_id", "size", "place", "sketch")])
+            if not len(new):
+                continue
+            before = len(head) if last == new[0, 0] else 0
+            rows = np.concatenate([head[:before], new])
+            word, set_id, size, place, sketch = rows.T
+            begins = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
+            start = np.repeat(begins, np.diff(begins, append=len(rows)))
+            turn = np.arange(len(rows)) - start
+            turn[before:][start[before:] == 0] += (seen - before) if before else 0
+            later, earlier = [], []
+            own = np.arange(before, len(rows))
+            for i in range(head_size):
+                own = own[own - start[own] > i]
+                if not len(own):
+                    break
+                other = start[own] + i
+                sizes = size[own] + size[other]
+                rest = np.minimum(size[own] - place[own], size[other] - place[other])
+                differ = np.bitwise_count((sketch[own] ^ sketch[other]).view(np.uint64))
+                alike = ((rest >= sizes * (similarity / (1 + similarity)) - 1e-9)
+                         & (differ <= sizes * ((1 - similarity) / (1 + similarity)) + 1e-9)
+                         & (np.minimum(size[own], size[other])
+                            >= similarity * np.maximum(size[own], size[other]) - 1e-9)
+                         & (set_id[own] != set_id[other]))
+                later.append(set_id[own[alike]])
+                earlier.append(set_id[other[alike]])
+            pairs = np.unique(np.column_stack([np.concatenate(x or [set_id[:0]])
+                                               for x in (later, earlier)]), axis=0)
+            rest = np.arange(before, len(rows))
+            rest = rest[turn[rest] >= head_size]
+            nothing = pa.nulls(len(pairs), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [pa.concat_arrays([pa.array(pairs[:, 0]), pa.array(set_id[rest])]),
+                 pa.concat_arrays([pa.array(pairs[:, 1]), pa.nulls(len(rest), pa.int64())]),
+                 *[pa.concat_arrays([nothing.cast(kind), pa.array(values[rest]).cast(kind)])
+                   for values, kind in ((word, pa.int32()), (turn, pa.int64()), (size, pa.int32()),
+                                        (place, pa.int32()), (sketch, pa.int64()))]], list(FOUND))
+            last, seen = int(word[-1]), int(turn[-1]) + 1
+            head = rows[start[-1]:][:head_size]
+
+    return compare
+
+
 def _possible(similarity: float) -> Column:
-    """Length and position filter for a later and an earlier line that share a rare word."""
-    least = (F.col("size") + F.col("earlier.size")) * (similarity / (1 + similarity)) - 1e-9
+    """The same filters for a later and an earlier line that share a first word."""
+    sizes = F.col("size") + F.col("earlier.size")
     rest = F.least(F.col("size") - F.col("place"), F.col("earlier.size") - F.col("earlier.place"))
-    return ((F.col("earlier.first") < F.col("first")) & (rest >= least)
-            & (F.least("size", "earlier.size") >= similarity * F.greatest("size", "earlier.size")))
+    return ((F.col("earlier.turn") < F.col("turn"))
+            & (rest >= sizes * (similarity / (1 + similarity)) - 1e-9)
+            & (F.least("size", "earlier.size") >= similarity * F.greatest("size", "earlier.size") - 1e-9)
+            & (F.bit_count(F.col("sketch").bitwiseXOR(F.col("earlier.sketch")))
+               <= sizes * ((1 - similarity) / (1 + similarity)) + 1e-9))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id",
-                   text_col: str = "text") -> DataFrame:
+                   text_col: str = "text", head: int = HEAD) -> DataFrame:
     """(doc_key, removed): line numbers of each document that repeat an earlier line.
 
-    Lines are ordered by document id, then by a hash of id and text (doc_key),
-    then by number. A line goes if any earlier line is alike. Lines without a
+    Lines are ordered by document id, then by number, then by a hash of id and
+    text (doc_key). A line goes if any earlier line is alike. Lines without a
     word stay. Rows with the same id and text count as one document.
     """
     key = F.xxhash64(id_col, text_col)
@@ -206,42 +284,43 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     lines = materialize(
         docs.select(F.col(id_col).alias("id"), key.alias("doc_key"),
                     F.explode(_per_line(rarity, similarity)(text_col)).alias("l"))
-        .select(F.struct("id", "doc_key", "l.line").alias("at"), "l.set_id", "l.size", "l.words"),
-        "lines")
-    firsts = lines.groupBy("set_id").agg(F.min("at").alias("first"))
-
-    # Each set under each of its first words that another set has too.
-    firsts = materialize(firsts, "first-lines")
-    together = Window.partitionBy("word")
-    shared = (lines.select("set_id", "size", F.posexplode("words").alias("place", "word"))
-              .withColumn("low", F.min("set_id").over(together))
-              .withColumn("high", F.max("set_id").over(together))
-              .where("low <> high").drop("low", "high").distinct())
-    shared = materialize(shared.join(firsts, "set_id"), "shared-words")
-    sets = materialize(_full_sets(docs, shared.select("set_id").distinct(), rarity, text_col),
-                       "line-sets")
-
-    # Most repeats resemble the earliest line with the same rare word. Comparing with
-    # that one first leaves few lines to compare with all earlier ones.
-    line = F.struct("first", "set_id", "size", "place").alias("earlier")
-    pair = ("set_id", F.col("earlier.set_id").alias("earlier_id"))
-    earliest = shared.groupBy("word").agg(F.min(line).alias("earlier"))
-    matched = materialize(_alike(shared.join(earliest, "word").where(_possible(similarity))
-                                 .select(*pair), sets, similarity), "alike-lines")
-    rest = shared.join(matched, "set_id", "left_anti").join(shared.select("word", line), "word")
-    matched = matched.union(_alike(rest.where(_possible(similarity)).select(*pair), sets,
-                                   similarity))
-
-    later = lines.select("at", "set_id").join(firsts, "set_id").join(
+        .select(F.struct("id", "l.line", "doc_key").alias("at"), "l.set_id", "l.size", "l.sketch",
+                "l.words"), "lines")
+    sets = materialize(lines.groupBy("set_id").agg(
+        F.min("at").alias("first"), F.max("size").alias("size"), F.max("sketch").alias("sketch"),
+        F.max("words").alias("words")), "first-lines")
+
+    # Every set under each of its first words; earlier lines come first.
+    postings = sets.select("first", "set_id", "size", "sketch", F.explode("words").alias("w")).select(
+        F.shiftright("w", 32).cast("int").alias("word"), "first.id", "first.line", "set_id", "size",
+        F.col("w").bitwiseAND(0xFFFFFFFF).cast("int").alias("place"), "sketch")
+    found = materialize(
+        postings.repartition("word").sortWithinPartitions("word", "id", "line", "set_id")
+        .select("word", "set_id", "size", "place", "sketch")
+        .mapInArrow(_pairs_with_first(similarity, head), FOUND_DDL), "compared-lines")
+    pairs = found.where("earlier_id is not null").select("set_id", "earlier_id").distinct()
+    wanted = found.select(F.explode(F.array("set_id", "earlier_id")).alias("set_id")).dropna().distinct()
+    whole = materialize(_full_sets(docs, wanted, rarity, text_col), "line-sets")
+
+    # Most repeats resemble one of the first lines with a word. Only lines that do
+    # not are compared with all others that share it.
+    matched = materialize(_alike(pairs, whole, similarity), "alike-lines")
+    rest = found.where("earlier_id is null")
+    earlier = rest.select("word", F.struct("set_id", "turn", "size", "place", "sketch").alias("earlier"))
+    more = rest.join(matched, "set_id", "left_anti").join(earlier, "word").where(
+        _possible(similarity)).select("set_id", F.col("earlier.set_id").alias("earlier_id"))
+    matched = matched.union(_alike(more, whole, similarity))
+
+    later = lines.select("at", "set_id").join(sets.select("set_id", "first"), "set_id").join(
         matched.withColumn("alike", F.lit(True)), "set_id", "left")
-    return (later.where(F.col("alike") | (F.col("at.doc_key") != F.col("first.doc_key"))
-                        | (F.col("at.line") != F.col("first.line")))
+    return (later.where(F.col("alike") | ~F.col("at").eqNullSafe(F.col("first")))
             .groupBy(F.col("at.doc_key").alias("doc_key"))
             .agg(F.collect_set("at.line").alias("removed")))
 
 
 def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY,
-                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                          id_col: str = "doc_id", text_col: str = "text",
+                          head: int = HEAD) -> DataFrame:
     """Return ``docs`` without repeated lines, with a count ``n_removed_lines``.
 
     A document whose text has only removed lines keeps an empty text. Null texts
@@ -257,7 +336,7 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY,
             out.append(text)
         return pa.array(out, pa.string())
 
-    removed = materialize(repeated_lines(docs, similarity, id_col, text_col), "removed-lines")
+    removed = materialize(repeated_lines(docs, similarity, id_col, text_col, head), "removed-lines")
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     joined = docs.select(row, F.xxhash64(id_col, text_col).alias("doc_key")).join(
         removed, "doc_key", "left")

@@ -291,3 +291,17 @@ def test_preference_pairs_share_their_prompt(spark):
     assert got[2]["chosen"] == got[2]["rejected"] == "" and got[2]["prompt_turns"] == 1
     assert got[3]["prompt"] == "" and got[4]["chosen"] == "<|user|>\nhi\n" and got[4]["rejected"] == ""
     assert Counter(r["prompt_turns"] for r in got.values()) == {1: 2, 0: 1, 2: 1}
+
+
+def test_lines_behind_the_first_with_a_word_are_compared_too(spark):
+    """With few first lines per word, most pairs take the second way."""
+    rng = random.Random(8)
+    common = [f"c{i}" for i in range(12)]
+    lines = [" ".join(rng.sample(common, rng.randrange(5, 12))) for _ in range(300)]
+    docs = [(i, line) for i, line in enumerate(lines)]
+    table = spark.createDataFrame(docs, "doc_id int, text string")
+    want = {i for i, line in docs for own in [set(line.split())]
+            if any(len(own & s) >= 0.8 * len(own | s) - 1e-9 for s in map(set, map(str.split, lines[:i])))}
+    for head in (1, 3, 64):
+        got = line_dedup.remove_repeated_lines(table, head=head).where("n_removed_lines > 0")
+        assert {r["doc_id"] for r in got.collect()} == want
