@@ -26,15 +26,14 @@ from bugsift.session import materialize
 
 SIMILARITY = 0.8
 COUNT_BITS = 22         # words are counted for 2**22 hash values
-HEAD = 64               # earliest lines with a word that all others with it are compared with first
+HEAD = 4096             # earliest lines with a word that all others with it are compared with first
+MOST_FOUND = 32         # of these, how many likely matches are looked at first
+BUFFER = 100_000        # rows compared together
 FILTER_BITS = 24        # size of the bit filter for lines to compare in full
 
 LINES_DDL = ("array<struct<line int, set_id bigint, size int, sketch bigint, words array<bigint>>>")
 LINES_TYPE = pa.list_(pa.struct([("line", pa.int32()), ("set_id", pa.int64()), ("size", pa.int32()),
                                  ("sketch", pa.int64()), ("words", pa.list_(pa.int64()))]))
-# Two lines to compare, or the place of a line behind the first ones with a word.
-FOUND_DDL = ("set_id long, earlier_id long, word int, turn long, size int, place int, sketch long")
-FOUND = ("set_id", "earlier_id", "word", "turn", "size", "place", "sketch")
 
 
 @dataclass
@@ -205,74 +204,87 @@ def _alike(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
             .select(F.col("later_id").alias("set_id")).distinct())
 
 
-def _pairs_with_first(similarity: float, head_size: int):
-    """Compare each line with the ``head_size`` earliest ones that share one of its first words.
+def _buffered(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The columns of several batches at a time, as the columns of one array."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(np.column_stack([c.to_numpy().astype(np.int64) for c in batch.columns]))
+        size += len(batch)
+        if size >= BUFFER:
+            yield np.concatenate(held)
+            held, size = [], 0
+    if size:
+        yield np.concatenate(held)
+
+
+def _likely_pairs(similarity: float, head: int, most: int):
+    """Compare each line with the ``head`` earliest ones that share one of its first words.
 
     For rows (word, set_id, size, place, sketch), sorted by word, then by order of
-    the lines. Gives the pairs that pass the length, position and sketch filters,
-    and every later row itself with its ``turn``. Holds a batch and a few rows.
+    the lines. Gives pairs (set_id, earlier_id) that pass the length, position and
+    sketch filters. A line stops after ``most`` of them; its row (set_id, word),
+    and that of a line behind the head, tells that other lines may be alike too.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head, last, seen = np.zeros((0, 5), np.int64), None, 0
-        for batch in batches:
-            new = np.column_stack([batch[c].to_numpy().astype(np.int64) for c in (
-                "word", "set_id", "size", "place", "sketch")])
-            if not len(new):
-                continue
-            before = len(head) if last == new[0, 0] else 0
-            rows = np.concatenate([head[:before], new])
-            word, set_id, size, place, sketch = rows.T
+        first = np.zeros((0, 5), np.int64)
+        for new in _buffered(batches):
+            before = len(first) if len(first) and first[0, 0] == new[0, 0] else 0
+            rows = np.concatenate([first[:before], new])
+            word, set_id, size, place, sketch = np.ascontiguousarray(rows.T)
             begins = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
             start = np.repeat(begins, np.diff(begins, append=len(rows)))
-            turn = np.arange(len(rows)) - start
-            turn[before:][start[before:] == 0] += (seen - before) if before else 0
-            later, earlier = [], []
+            found, later, earlier = np.zeros(len(rows), np.int64), [set_id[:0]], [set_id[:0]]
             own = np.arange(before, len(rows))
-            for i in range(head_size):
-                own = own[own - start[own] > i]
+            for i in range(head):
+                own = own[(own - start[own] > i) & (found[own] < most)]
                 if not len(own):
                     break
                 other = start[own] + i
-                sizes = size[own] + size[other]
-                rest = np.minimum(size[own] - place[own], size[other] - place[other])
                 differ = np.bitwise_count((sketch[own] ^ sketch[other]).view(np.uint64))
-                alike = ((rest >= sizes * (similarity / (1 + similarity)) - 1e-9)
-                         & (differ <= sizes * ((1 - similarity) / (1 + similarity)) + 1e-9)
-                         & (np.minimum(size[own], size[other])
-                            >= similarity * np.maximum(size[own], size[other]) - 1e-9)
-                         & (set_id[own] != set_id[other]))
-                later.append(set_id[own[alike]])
-                earlier.append(set_id[other[alike]])
-            pairs = np.unique(np.column_stack([np.concatenate(x or [set_id[:0]])
-                                               for x in (later, earlier)]), axis=0)
-            rest = np.arange(before, len(rows))
-            rest = rest[turn[rest] >= head_size]
-            nothing = pa.nulls(len(pairs), pa.int64())
+                near = differ <= (size[own] + size[other]) * ((1 - similarity) / (1 + similarity)) + 1e-9
+                a, b = own[near], other[near]
+                rest = np.minimum(size[a] - place[a], size[b] - place[b])
+                alike = ((rest >= (size[a] + size[b]) * (similarity / (1 + similarity)) - 1e-9)
+                         & (np.minimum(size[a], size[b])
+                            >= similarity * np.maximum(size[a], size[b]) - 1e-9))
+                a, b = a[alike], b[alike]
+                found[a] += 1
+                later.append(set_id[a])
+                earlier.append(set_id[b])
+            pairs = np.unique(np.column_stack([np.concatenate(later), np.concatenate(earlier)]), axis=0)
+            more = np.arange(before, len(rows))
+            more = more[(more - start[more] >= head) | (found[more] >= most)]
             yield pa.RecordBatch.from_arrays(
-                [pa.concat_arrays([pa.array(pairs[:, 0]), pa.array(set_id[rest])]),
-                 pa.concat_arrays([pa.array(pairs[:, 1]), pa.nulls(len(rest), pa.int64())]),
-                 *[pa.concat_arrays([nothing.cast(kind), pa.array(values[rest]).cast(kind)])
-                   for values, kind in ((word, pa.int32()), (turn, pa.int64()), (size, pa.int32()),
-                                        (place, pa.int32()), (sketch, pa.int64()))]], list(FOUND))
-            last, seen = int(word[-1]), int(turn[-1]) + 1
-            head = rows[start[-1]:][:head_size]
+                [pa.array(np.concatenate([pairs[:, 0], set_id[more]])),
+                 pa.concat_arrays([pa.array(pairs[:, 1]), pa.nulls(len(more), pa.int64())]),
+                 pa.concat_arrays([pa.nulls(len(pairs), pa.int32()), pa.array(word[more].astype(np.int32))])],
+                ["set_id", "earlier_id", "word"])
+            first = rows[start[-1]:][:head]
 
     return compare
 
 
-def _possible(similarity: float) -> Column:
-    """The same filters for a later and an earlier line that share a first word."""
-    sizes = F.col("size") + F.col("earlier.size")
-    rest = F.least(F.col("size") - F.col("place"), F.col("earlier.size") - F.col("earlier.place"))
-    return ((F.col("earlier.turn") < F.col("turn"))
-            & (rest >= sizes * (similarity / (1 + similarity)) - 1e-9)
-            & (F.least("size", "earlier.size") >= similarity * F.greatest("size", "earlier.size") - 1e-9)
-            & (F.bit_count(F.col("sketch").bitwiseXOR(F.col("earlier.sketch")))
-               <= sizes * ((1 - similarity) / (1 + similarity)) + 1e-9))
+def _remaining_pairs(postings: DataFrame, crowded: DataFrame, similarity: float) -> DataFrame:
+    """All likely pairs of the ``crowded`` lines and words with earlier lines."""
+    order = F.struct("id", "line", "set_id").alias("order")
+    row = postings.select("word", F.struct(order, "set_id", "size", "place", "sketch").alias("x"), "set_id")
+    later = row.join(crowded, ["word", "set_id"], "left_semi").select("word", F.col("x").alias("a"))
+    earlier = row.join(crowded.select("word").distinct(), "word", "left_semi").select(
+        "word", F.col("x").alias("b"))
+    sizes = F.col("a.size") + F.col("b.size")
+    rest = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    return later.join(earlier, "word").where(
+        (F.col("b.order") < F.col("a.order"))
+        & (rest >= sizes * (similarity / (1 + similarity)) - 1e-9)
+        & (F.least("a.size", "b.size") >= similarity * F.greatest("a.size", "b.size") - 1e-9)
+        & (F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch")))
+           <= sizes * ((1 - similarity) / (1 + similarity)) + 1e-9)
+    ).select("a.set_id", F.col("b.set_id").alias("earlier_id")).distinct()
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id",
-                   text_col: str = "text", head: int = HEAD) -> DataFrame:
+                   text_col: str = "text", head: int = HEAD, most: int = MOST_FOUND
+                   ) -> DataFrame:
     """(doc_key, removed): line numbers of each document that repeat an earlier line.
 
     Lines are ordered by document id, then by number, then by a hash of id and
@@ -297,19 +309,21 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     found = materialize(
         postings.repartition("word").sortWithinPartitions("word", "id", "line", "set_id")
         .select("word", "set_id", "size", "place", "sketch")
-        .mapInArrow(_pairs_with_first(similarity, head), FOUND_DDL), "compared-lines")
-    pairs = found.where("earlier_id is not null").select("set_id", "earlier_id").distinct()
-    wanted = found.select(F.explode(F.array("set_id", "earlier_id")).alias("set_id")).dropna().distinct()
-    whole = materialize(_full_sets(docs, wanted, rarity, text_col), "line-sets")
-
-    # Most repeats resemble one of the first lines with a word. Only lines that do
-    # not are compared with all others that share it.
-    matched = materialize(_alike(pairs, whole, similarity), "alike-lines")
-    rest = found.where("earlier_id is null")
-    earlier = rest.select("word", F.struct("set_id", "turn", "size", "place", "sketch").alias("earlier"))
-    more = rest.join(matched, "set_id", "left_anti").join(earlier, "word").where(
-        _possible(similarity)).select("set_id", F.col("earlier.set_id").alias("earlier_id"))
-    matched = matched.union(_alike(more, whole, similarity))
+        .mapInArrow(_likely_pairs(similarity, head, most), "set_id long, earlier_id long, word int"),
+        "likely-pairs")
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        wanted = pairs.select(F.explode(F.array("set_id", "earlier_id")).alias("set_id")).distinct()
+        whole = materialize(_full_sets(docs, wanted, rarity, text_col), "line-sets")
+        return materialize(_alike(pairs, whole, similarity), "alike-lines")
+
+    matched = alike(found.where("earlier_id is not null").select("set_id", "earlier_id").distinct())
+    # Most lines with many likely matches have a real one by now; the others look at the rest.
+    crowded = materialize(found.where("earlier_id is null").select("set_id", "word").distinct().join(
+        matched, "set_id", "left_anti"), "crowded-lines")
+    if not crowded.isEmpty():
+        matched = matched.union(alike(materialize(_remaining_pairs(postings, crowded, similarity),
+                                                  "remaining-pairs"))).distinct()
 
     later = lines.select("at", "set_id").join(sets.select("set_id", "first"), "set_id").join(
         matched.withColumn("alike", F.lit(True)), "set_id", "left")
@@ -320,7 +334,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
 
 def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY,
                           id_col: str = "doc_id", text_col: str = "text",
-                          head: int = HEAD) -> DataFrame:
+                          head: int = HEAD, most: int = MOST_FOUND) -> DataFrame:
     """Return ``docs`` without repeated lines, with a count ``n_removed_lines``.
 
     A document whose text has only removed lines keeps an empty text. Null texts
@@ -336,7 +350,8 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY,
             out.append(text)
         return pa.array(out, pa.string())
 
-    removed = materialize(repeated_lines(docs, similarity, id_col, text_col, head), "removed-lines")
+    removed = materialize(repeated_lines(docs, similarity, id_col, text_col, head, most),
+                          "removed-lines")
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     joined = docs.select(row, F.xxhash64(id_col, text_col).alias("doc_key")).join(
         removed, "doc_key", "left")

@@ -302,6 +302,6 @@ def test_lines_behind_the_first_with_a_word_are_compared_too(spark):
     table = spark.createDataFrame(docs, "doc_id int, text string")
     want = {i for i, line in docs for own in [set(line.split())]
             if any(len(own & s) >= 0.8 * len(own | s) - 1e-9 for s in map(set, map(str.split, lines[:i])))}
-    for head in (1, 3, 64):
-        got = line_dedup.remove_repeated_lines(table, head=head).where("n_removed_lines > 0")
+    for head, most in ((1, 9), (3, 1), (64, 64)):
+        got = line_dedup.remove_repeated_lines(table, head=head, most=most).where("n_removed_lines > 0")
         assert {r["doc_id"] for r in got.collect()} == want
