@@ -6,7 +6,7 @@ two such lines share one of their first few words. Only lines that do so, at
 places and with sizes that allow the similarity, are compared in full.
 
 The steps over all lines carry a few words per line, never its text. Words and
-sets are known by 64-bit hashes. A 64-bit sketch of each set tells most unlike
+sets are known by 64-bit hashes. A 128-bit sketch of each set tells most unlike
 lines apart before their sets are fetched; it never rules out alike ones.
 """
 
@@ -27,13 +27,15 @@ from bugsift.session import materialize
 SIMILARITY = 0.8
 COUNT_BITS = 22         # words are counted for 2**22 hash values
 HEAD = 4096             # earliest lines with a word that all others with it are compared with first
-MOST_FOUND = 32         # of these, how many likely matches are looked at first
+MOST_FOUND = 64         # of these, how many likely matches are looked at first
 BUFFER = 100_000        # rows compared together
 FILTER_BITS = 24        # size of the bit filter for lines to compare in full
 
-LINES_DDL = ("array<struct<line int, set_id bigint, size int, sketch bigint, words array<bigint>>>")
+LINES_DDL = ("array<struct<line int, set_id bigint, size int, sketch0 bigint, sketch1 bigint, "
+             "words array<bigint>>>")
 LINES_TYPE = pa.list_(pa.struct([("line", pa.int32()), ("set_id", pa.int64()), ("size", pa.int32()),
-                                 ("sketch", pa.int64()), ("words", pa.list_(pa.int64()))]))
+                                 ("sketch0", pa.int64()), ("sketch1", pa.int64()),
+                                 ("words", pa.list_(pa.int64()))]))
 
 
 @dataclass
@@ -47,7 +49,7 @@ class LineSets:
     doc: np.ndarray
     line: np.ndarray
     set_id: np.ndarray
-    sketch: np.ndarray
+    sketch: tuple[np.ndarray, np.ndarray]       # bits 0 to 63 and 64 to 127
     starts: np.ndarray
     words: np.ndarray
 
@@ -107,9 +109,12 @@ def line_sets(data: np.ndarray, bounds: np.ndarray, rarity: np.ndarray) -> LineS
     mixed = ranked.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
     mixed ^= mixed >> np.uint64(32)
-    set_id, sketch = (how.reduceat(values, starts[:-1]) if len(doc) else mixed for how, values in (
-        (np.add, mixed), (np.bitwise_xor, np.uint64(1) << (mixed & np.uint64(63)))))
-    return LineSets(doc, number, set_id.view(np.int64), sketch.view(np.int64), starts, ranked)
+    bit = np.uint64(1) << (mixed & np.uint64(63))
+    high = bit * (mixed >> np.uint64(6) & np.uint64(1))
+    set_id, low, high = ((how.reduceat(values, starts[:-1]) if len(doc) else mixed).view(np.int64)
+                         for how, values in ((np.add, mixed), (np.bitwise_xor, bit ^ high),
+                                             (np.bitwise_xor, high)))
+    return LineSets(doc, number, set_id, (low, high), starts, ranked)
 
 
 def _lists(values: pa.Array, sizes: np.ndarray) -> pa.ListArray:
@@ -164,7 +169,8 @@ def _per_line(rarity, similarity: float | None, held=None) -> Column:
                     words = (mixed << np.uint64(32)).view(np.int64) | place[sent_words][shared]
                 rows = pa.StructArray.from_arrays(
                     [pa.array(found.line[wanted]), pa.array(found.set_id[wanted]),
-                     pa.array(size[wanted].astype(np.int32)), pa.array(found.sketch[wanted]),
+                     pa.array(size[wanted].astype(np.int32)),
+                     *[pa.array(half[wanted]) for half in found.sketch],
                      _lists(pa.array(words), keep[wanted])], fields=list(LINES_TYPE.value_type))
                 for_batch.append(_lists(rows, np.bincount(found.doc[wanted],
                                                           minlength=len(bounds) - 1)))
@@ -220,17 +226,17 @@ def _buffered(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 def _likely_pairs(similarity: float, head: int, most: int):
     """Compare each line with the ``head`` earliest ones that share one of its first words.
 
-    For rows (word, set_id, size, place, sketch), sorted by word, then by order of
+    For rows (word, set_id, size, place, sketch0, sketch1), sorted by word, then by order of
     the lines. Gives pairs (set_id, earlier_id) that pass the length, position and
     sketch filters. A line stops after ``most`` of them; its row (set_id, word),
     and that of a line behind the head, tells that other lines may be alike too.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = np.zeros((0, 5), np.int64)
+        first = np.zeros((0, 6), np.int64)
         for new in _buffered(batches):
             before = len(first) if len(first) and first[0, 0] == new[0, 0] else 0
             rows = np.concatenate([first[:before], new])
-            word, set_id, size, place, sketch = np.ascontiguousarray(rows.T)
+            word, set_id, size, place, *sketch = np.ascontiguousarray(rows.T)
             begins = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
             start = np.repeat(begins, np.diff(begins, append=len(rows)))
             found, later, earlier = np.zeros(len(rows), np.int64), [set_id[:0]], [set_id[:0]]
@@ -240,7 +246,8 @@ def _likely_pairs(similarity: float, head: int, most: int):
                 if not len(own):
                     break
                 other = start[own] + i
-                differ = np.bitwise_count((sketch[own] ^ sketch[other]).view(np.uint64))
+                low, high = (np.bitwise_count((half[own] ^ half[other]).view(np.uint64)) for half in sketch)
+                differ = low.astype(np.int64) + high
                 near = differ <= (size[own] + size[other]) * ((1 - similarity) / (1 + similarity)) + 1e-9
                 a, b = own[near], other[near]
                 rest = np.minimum(size[a] - place[a], size[b] - place[b])
@@ -267,7 +274,8 @@ def _likely_pairs(similarity: float, head: int, most: int):
 def _remaining_pairs(postings: DataFrame, crowded: DataFrame, similarity: float) -> DataFrame:
     """All likely pairs of the ``crowded`` lines and words with earlier lines."""
     order = F.struct("id", "line", "set_id").alias("order")
-    row = postings.select("word", F.struct(order, "set_id", "size", "place", "sketch").alias("x"), "set_id")
+    line = F.struct(order, "set_id", "size", "place", "sketch0", "sketch1").alias("x")
+    row = postings.select("word", line, "set_id")
     later = row.join(crowded, ["word", "set_id"], "left_semi").select("word", F.col("x").alias("a"))
     earlier = row.join(crowded.select("word").distinct(), "word", "left_semi").select(
         "word", F.col("x").alias("b"))
@@ -277,7 +285,8 @@ def _remaining_pairs(postings: DataFrame, crowded: DataFrame, similarity: float)
         (F.col("b.order") < F.col("a.order"))
         & (rest >= sizes * (similarity / (1 + similarity)) - 1e-9)
         & (F.least("a.size", "b.size") >= similarity * F.greatest("a.size", "b.size") - 1e-9)
-        & (F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch")))
+        & (F.bit_count(F.col("a.sketch0").bitwiseXOR(F.col("b.sketch0")))
+           + F.bit_count(F.col("a.sketch1").bitwiseXOR(F.col("b.sketch1")))
            <= sizes * ((1 - similarity) / (1 + similarity)) + 1e-9)
     ).select("a.set_id", F.col("b.set_id").alias("earlier_id")).distinct()
 
@@ -296,19 +305,19 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     lines = materialize(
         docs.select(F.col(id_col).alias("id"), key.alias("doc_key"),
                     F.explode(_per_line(rarity, similarity)(text_col)).alias("l"))
-        .select(F.struct("id", "l.line", "doc_key").alias("at"), "l.set_id", "l.size", "l.sketch",
-                "l.words"), "lines")
+        .select(F.struct("id", "l.line", "doc_key").alias("at"), "l.set_id", "l.size", "l.sketch0",
+                "l.sketch1", "l.words"), "lines")
     sets = materialize(lines.groupBy("set_id").agg(
-        F.min("at").alias("first"), F.max("size").alias("size"), F.max("sketch").alias("sketch"),
-        F.max("words").alias("words")), "first-lines")
+        F.min("at").alias("first"), F.max("size").alias("size"), F.max("sketch0").alias("sketch0"),
+        F.max("sketch1").alias("sketch1"), F.max("words").alias("words")), "first-lines")
 
     # Every set under each of its first words; earlier lines come first.
-    postings = sets.select("first", "set_id", "size", "sketch", F.explode("words").alias("w")).select(
+    postings = sets.withColumn("w", F.explode("words")).select(
         F.shiftright("w", 32).cast("int").alias("word"), "first.id", "first.line", "set_id", "size",
-        F.col("w").bitwiseAND(0xFFFFFFFF).cast("int").alias("place"), "sketch")
+        F.col("w").bitwiseAND(0xFFFFFFFF).cast("int").alias("place"), "sketch0", "sketch1")
     found = materialize(
         postings.repartition("word").sortWithinPartitions("word", "id", "line", "set_id")
-        .select("word", "set_id", "size", "place", "sketch")
+        .select("word", "set_id", "size", "place", "sketch0", "sketch1")
         .mapInArrow(_likely_pairs(similarity, head, most), "set_id long, earlier_id long, word int"),
         "likely-pairs")
 
