@@ -27,7 +27,7 @@ from bugsift.session import materialize
 SIMILARITY = 0.8
 COUNT_BITS = 22         # words are counted for 2**22 hash values
 HEAD = 4096             # earliest lines with a word that all others with it are compared with first
-MOST_FOUND = 64         # of these, how many likely matches are looked at first
+MOST_FOUND = 4          # of these, how many likely matches are looked at first
 BUFFER = 100_000        # rows compared together
 FILTER_BITS = 24        # size of the bit filter for lines to compare in full
 
