@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bugsift.functions.hashing import seeded_uniform
 from bugsift.functions.labels import project_of
 from bugsift.operators import features as FE
 from bugsift.operators import text_models as TM
