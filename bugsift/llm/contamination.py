@@ -3,7 +3,7 @@
 Every text is cut into overlapping grams of a few words. Of the grams in each
 window only the one with the smallest hash is kept, so two texts that share a
 whole window keep the same gram of it. Documents and benchmark are joined on
-the kept grams, and each hit is extended word by word to the whole shared
+the kept grams, and each hit is extended window by window to the whole shared
 passage. No passage as long as the window is missed.
 """
 
@@ -23,7 +23,6 @@ from bugsift.session import materialize
 WINDOW_WORDS = 10       # a shared passage has at least so many words
 GRAM_WORDS = 5
 
-GRAM_TYPE = pa.list_(pa.struct([("gram", pa.int64()), ("position", pa.int32())]))
 FOUND_TYPE = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()),
                         ("item_ids", pa.list_(pa.string()))])
 
@@ -43,63 +42,67 @@ def gram_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return grams
 
 
-def winnow(words: np.ndarray, gram_words: int, window_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Kept gram hashes and their word positions.
+def winnow(words: np.ndarray, gram_words: int, window_words: int) -> np.ndarray:
+    """The smallest gram hash of every run of ``window_words`` words, each once.
 
-    Keeps the smallest hash, the first one in a tie, of every run of
-    ``window_words`` words. A shorter text keeps nothing.
+    A shorter text keeps nothing.
     """
     grams, width = gram_hashes(words, gram_words), window_words - gram_words + 1
     if len(grams) < width:
-        return grams[:0], np.zeros(0, np.int64)
-    smallest = np.lib.stride_tricks.sliding_window_view(grams, width).argmin(axis=1)
-    places = np.unique(smallest + np.arange(len(smallest)))
-    return grams[places], places
+        return grams[:0]
+    return np.unique(np.lib.stride_tricks.sliding_window_view(grams, width).min(axis=1))
 
 
 def _kept_grams(text: Column | str, short: list[int] | None, window_words: int,
                 gram_words: int) -> Column:
-    """Array of kept grams with their positions.
+    """Array of kept grams.
 
     ``short`` lists the lengths below the window for which all grams are kept.
     With None, a text shorter than the window is one gram itself.
     """
-    @F.arrow_udf("array<struct<gram bigint, position int>>")
+    @F.arrow_udf("array<bigint>")
     def kept(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            sizes, grams, places = [0], [], []
+            sizes, grams = [0], [np.zeros(0, np.uint64)]
             for text in batch:
                 words = word_hashes(text.as_py())
                 whole = [len(words)] if 0 < len(words) < window_words else []
                 found = [winnow(words, gram_words, window_words)]
-                for length in whole if short is None else short:
-                    all_grams = gram_hashes(words, length)
-                    found.append((all_grams, np.arange(len(all_grams))))
-                grams += [g for g, _ in found]
-                places += [p for _, p in found]
-                sizes.append(sizes[-1] + sum(len(g) for g, _ in found))
-            rows = pa.StructArray.from_arrays(
-                [pa.array(np.concatenate([np.zeros(0, np.uint64), *grams]).view(np.int64)),
-                 pa.array(np.concatenate([np.zeros(0, np.int64), *places]).astype(np.int32))],
-                fields=list(GRAM_TYPE.value_type))
-            yield pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), rows)
+                found += [np.unique(gram_hashes(words, length))
+                          for length in (whole if short is None else short)]
+                grams += found
+                sizes.append(sizes[-1] + sum(map(len, found)))
+            yield pa.ListArray.from_arrays(pa.array(sizes, pa.int32()),
+                                           pa.array(np.concatenate(grams).view(np.int64)))
 
     return kept(text)
 
 
-def shared_runs(words: np.ndarray, item: np.ndarray, shift: int, least: int) -> np.ndarray:
-    """Which words lie in a run of ``least`` or more that equal the item's words.
+def shared_words(words: np.ndarray, items: list[np.ndarray], window_words: int
+                 ) -> tuple[np.ndarray, list[int]]:
+    """Which words lie in a window that an item holds too, and the places of those items.
 
-    The item's first word is laid over the document's word ``shift``.
+    A window has ``window_words`` words, or all words of a shorter item. Windows that
+    follow each other extend a hit to the whole shared passage. Time grows with the
+    number of words, however often they repeat.
     """
-    inside = np.zeros(len(words), bool)
-    start, end = max(0, shift), min(len(words), shift + len(item))
-    same = words[start:end] == item[start - shift:end - shift]
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], same, [False]]).astype(np.int8)))
-    for a, b in zip(edges[::2], edges[1::2]):
-        if b - a >= least:
-            inside[start + a:start + b] = True
-    return inside
+    inside, found = np.zeros(len(words), bool), []
+    by_size: dict[int, list[int]] = {}
+    for place, item in enumerate(items):
+        if len(item):
+            by_size.setdefault(min(window_words, len(item)), []).append(place)
+    for size, places in by_size.items():
+        own = gram_hashes(words, size)
+        theirs = [gram_hashes(items[place], size) for place in places]
+        owner = np.repeat(places, list(map(len, theirs)))
+        theirs = np.concatenate(theirs)
+        found += np.unique(owner[np.isin(theirs, own)]).tolist()
+        edges = np.zeros(len(words) + 1, np.int64)
+        starts = np.flatnonzero(np.isin(own, theirs))
+        edges[starts] += 1
+        edges[starts + size] -= 1
+        inside |= np.cumsum(edges)[:-1] > 0
+    return inside, found
 
 
 def _extended(text: Column | str, items: Column | str, window_words: int) -> Column:
@@ -112,16 +115,12 @@ def _extended(text: Column | str, items: Column | str, window_words: int) -> Col
                 if not items.is_valid:
                     out.append((len(word_bytes(text.as_py())), 0, []))
                     continue
-                words, ids = word_hashes(text.as_py()), set()
-                hit = np.zeros(len(words), bool)
-                for item in items.as_py():
-                    own = word_hashes(item["text"])
-                    for shift in item["shifts"]:
-                        found = shared_runs(words, own, shift, min(window_words, len(own)))
-                        if found.any():
-                            hit |= found
-                            ids.update(item["ids"])
-                out.append((len(words), int(hit.sum()), sorted(ids)))
+                items = items.as_py()
+                hit, places = shared_words(word_hashes(text.as_py()),
+                                           [word_hashes(item["text"]) for item in items],
+                                           window_words)
+                out.append((len(hit), int(hit.sum()),
+                            sorted({name for place in places for name in items[place]["ids"]})))
             yield pa.array([dict(zip(("n_words", "n_hit", "item_ids"), x)) for x in out],
                            FOUND_TYPE)
 
@@ -148,9 +147,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame,
         .withColumn("item", F.xxhash64("text")), "benchmark")
     item_grams = materialize(
         items.select("item", F.explode(_kept_grams("text", None, window_words, gram_words))
-                     .alias("kept"))
-        .select("item", F.col("kept.gram").alias("gram"),
-                F.col("kept.position").alias("item_position")), "benchmark-grams")
+                     .alias("gram")), "benchmark-grams")
     plain = F.trim(F.regexp_replace("text", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", " "))
     short = sorted(r[0] for r in items.where(plain != "")
                    .select(F.size(F.split(plain, " ")).alias("n"))
@@ -159,15 +156,11 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame,
     # Copies of a text share one key, so their hits are found and kept once.
     grams = (docs.select(F.xxhash64(text_col).alias("text_key"),
                          F.explode(_kept_grams(text_col, short, window_words, gram_words))
-                         .alias("kept"))
-             .select("text_key", F.col("kept.gram").alias("gram"),
-                     F.col("kept.position").alias("position")))
-    hits = (grams.join(item_grams, "gram")
-            .select("text_key", "item", (F.col("position") - F.col("item_position")).alias("shift"))
-            .distinct().groupBy("text_key", "item").agg(F.collect_list("shift").alias("shifts")))
+                         .alias("gram")))
+    hits = grams.join(item_grams, "gram").select("text_key", "item").distinct()
     found = materialize(
         hits.join(items, "item").groupBy("text_key")
-        .agg(F.collect_list(F.struct("text", "ids", "shifts")).alias("items")), "passages")
+        .agg(F.collect_list(F.struct("text", "ids")).alias("items")), "passages")
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
                         F.xxhash64(text_col).alias("text_key"))
     return (keyed.join(found, "text_key", "left")

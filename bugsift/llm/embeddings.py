@@ -5,9 +5,10 @@ comparing short runs. Each round then compares the neighbours of every vector
 with each other, since neighbours of a neighbour are likely neighbours. A list
 that is full of links is too short to tell, so it may grow, round by round.
 Links join vectors to components; inside each component all links are counted
-in blocks, so a dense group needs no list of its pairs. An audit of a few
+in blocks, so a dense group needs no list of its pairs. An audit of some
 vectors against all others decides whether more rounds are needed. Those start
 with new random sorts, since no neighbour leads to a pair far from all others.
+If the audit keeps failing, all vectors are compared in blocks.
 """
 
 from __future__ import annotations
@@ -28,9 +29,11 @@ RUN = 64                # vectors compared with each other after a sort
 PROPOSALS = 3           # neighbours proposed to each member of a local join
 ROUNDS = 3              # rounds before the first audit
 MOST_ROUNDS = 9
-AUDITED = 512           # vectors compared with all others to measure recall
+AUDITED = 4096          # vectors compared with all others at a time to measure recall
+MOST_AUDITS = 16
+ENOUGH_LINKED = 100     # audited vectors with links that settle the recall
 ENOUGH_RECALL = 0.98
-BLOCK = 1024            # vectors of a component on either side of one comparison
+BLOCK = 1024            # vectors on either side of one comparison
 
 
 def _matrix(vectors: pa.Array, kind: type = np.float64) -> np.ndarray:
@@ -40,6 +43,17 @@ def _matrix(vectors: pa.Array, kind: type = np.float64) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _same_length(vectors: pa.Array, kind: type = np.float64
+                 ) -> Iterator[tuple[slice, np.ndarray]]:
+    """Places and unit vectors of each stretch of at most ``BLOCK`` vectors of one length."""
+    lengths = np.diff(vectors.offsets.to_numpy())
+    new = np.diff(lengths, prepend=-1) != 0
+    new[::BLOCK] = True
+    cuts = [*np.flatnonzero(new), len(vectors)]
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        yield slice(a, b), _matrix(vectors.slice(a, b - a), kind)
+
+
 def _run_edges(nodes: np.ndarray, unit: np.ndarray, most: int) -> Iterator[pa.RecordBatch]:
     """Each vector's nearest others within runs of ``RUN`` rows."""
     for at in range(0, len(nodes), RUN):
@@ -55,25 +69,28 @@ def _run_edges(nodes: np.ndarray, unit: np.ndarray, most: int) -> Iterator[pa.Re
             ["u", "v", "cosine"])
 
 
-def _sorted_graph(vectors: DataFrame, n_values: int, seeds: range) -> DataFrame:
+def _sorted_graph(vectors: DataFrame, seeds: range) -> DataFrame:
     """Neighbours found side by side after sorting by the signs of random projections."""
     def signs(seed: int) -> Column:
-        planes = np.random.default_rng(seed).standard_normal((n_values, 62))
-
         @F.arrow_udf("bigint")
         def code(batch: pa.Array) -> pa.Array:
-            return pa.array((_matrix(batch) @ planes > 0) @ (1 << np.arange(61, -1, -1)))
+            codes = np.zeros(len(batch), np.int64)
+            for own, unit in _same_length(batch):
+                planes = np.random.default_rng(seed).standard_normal((unit.shape[1], 62))
+                codes[own] = (unit @ planes > 0) @ (1 << np.arange(61, -1, -1))
+            return pa.array(codes)
 
         return code("vector")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _run_edges(batch["node"].to_numpy(), _matrix(batch["vector"], np.float32),
-                                  NEIGHBOURS // 2)
+            nodes = batch["node"].to_numpy()
+            for own, unit in _same_length(batch["vector"], np.float32):
+                yield from _run_edges(nodes[own], unit, NEIGHBOURS // 2)
 
     graph = None
     for seed in seeds:
-        ordered = vectors.withColumn("code", signs(seed)).orderBy("code", "node")
+        ordered = vectors.withColumn("code", signs(seed)).orderBy(F.size("vector"), "code", "node")
         edges = ordered.select("node", "vector").mapInArrow(compare, "u long, v long, cosine float")
         graph = edges if graph is None else graph.unionByName(edges)
     return graph
@@ -92,8 +109,10 @@ def _local_join(groups: pa.Array) -> pa.Array:
     """Compare the members of each neighbourhood; propose to each its nearest others."""
     kind = pa.struct([("u", pa.int64()), ("v", pa.int64()), ("cosine", pa.float32())])
     members = groups.flatten()
-    nodes = members.field("v").to_numpy()
-    unit = _matrix(members.field("vector"), np.float32)
+    nodes, vectors = members.field("v").to_numpy(), members.field("vector")
+    values = np.concatenate([np.zeros(0, np.float32), *(
+        unit.ravel() for _, unit in _same_length(vectors, np.float32))])
+    places = vectors.offsets.to_numpy() - vectors.offsets[0].as_py()
     sizes, us, vs, cosines = [0], [], [], []
     ends = groups.offsets.to_numpy() - groups.offsets[0].as_py()
     for a, b in zip(ends[:-1], ends[1:]):
@@ -101,7 +120,8 @@ def _local_join(groups: pa.Array) -> pa.Array:
         if most < 1:
             sizes.append(sizes[-1])
             continue
-        cosine = unit[a:b] @ unit[a:b].T
+        unit = values[places[a]:places[b]].reshape(b - a, -1)
+        cosine = unit @ unit.T
         np.fill_diagonal(cosine, -2)
         near = np.argpartition(-cosine, most - 1, axis=1)[:, :most]
         us.append(np.repeat(nodes[a:b], most))
@@ -126,60 +146,165 @@ def _refine(graph: DataFrame, vectors: DataFrame, threshold: float, round_no: in
     return materialize(_nearest(around.unionByName(found), threshold, round_no), "neighbours")
 
 
+def _centres(members: DataFrame) -> DataFrame:
+    """(component, centre): the direction of the sum of each component's unit vectors."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            components = batch["component"].to_numpy()
+            for own, unit in _same_length(batch["vector"]):
+                found, place = np.unique(components[own], return_inverse=True)
+                total = np.zeros((len(found), unit.shape[1]))
+                np.add.at(total, place, unit)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(list(total))],
+                                                 ["component", "total"])
+
+    def centre(parts: pa.Table) -> pa.Table:
+        totals = parts["total"].combine_chunks()
+        total = totals.flatten().to_numpy().reshape(len(totals), -1).sum(axis=0)
+        return pa.table({"component": parts["component"][:1], "centre": pa.array([total])})
+
+    return (members.select("component", "vector")
+            .mapInArrow(add, "component long, total array<double>")
+            .groupBy("component").applyInArrow(centre, "component long, centre array<double>"))
+
+
+def _cosine(one: str, other: str) -> Column:
+    """Cosine of two columns of vectors; those of a row have one length."""
+    @F.arrow_udf("double")
+    def cosine(a: pa.Array, b: pa.Array) -> pa.Array:
+        parts = [np.einsum("ij,ij->i", x, y)
+                 for (_, x), (_, y) in zip(_same_length(a), _same_length(b))]
+        return pa.array(np.concatenate([np.zeros(0), *parts]))
+
+    return cosine(one, other)
+
+
+def _cells(members: DataFrame) -> DataFrame:
+    """Send every vector to the cells that compare its block with each other block.
+
+    ``members`` has n_outer, the number of outer blocks of the vector's group, and
+    n_core, that of its core blocks. Two core blocks are never compared.
+    """
+    drawn = F.xxhash64(F.lit(1), "node")
+    block = F.when(F.col("core"), F.col("n_outer") + F.pmod(drawn, F.col("n_core"))).otherwise(
+        F.pmod(drawn, F.col("n_outer"))).cast("int")
+    n_others = F.col("n_outer") + F.when(F.col("core"), 0).otherwise(F.col("n_core"))
+    return (members.withColumn("block", block).where(n_others > 0)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), (n_others - 1).cast("int"))))
+            .withColumn("low", F.least("block", "other"))
+            .withColumn("high", F.greatest("block", "other")))
+
+
+def _linked_in_cell(cell: pa.Table, threshold: float) -> np.ndarray:
+    """Which vectors of a cell are linked; two different blocks only with each other."""
+    unit = _matrix(cell["vector"].chunk(0))
+    linked = unit @ unit.T >= threshold
+    np.fill_diagonal(linked, False)
+    if cell["low"][0] != cell["high"][0]:
+        side = cell["block"].to_numpy()
+        linked &= side[:, None] != side[None, :]
+    return linked
+
+
+def _n_blocks(vectors: Column) -> Column:
+    return F.ceil(F.count(vectors) / F.lit(BLOCK)).alias("n")
+
+
 def _count_links(vectors: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
     """(node, n_links) counted exactly inside each component, in pairs of blocks.
 
-    A component of m blocks sends each vector to m cells; a cell compares two
-    blocks and returns one count per vector.
+    Vectors within half the threshold's angle of one centre are all linked. In a
+    component of several blocks they form a core, whose links are counted without
+    comparing, so a large group of near copies costs no more than its size.
     """
-    members = vectors.join(components, "node")
-    blocks = members.groupBy("component").agg(
-        F.ceil(F.count("*") / F.lit(BLOCK)).cast("int").alias("n_blocks"))
-    block = F.pmod(F.xxhash64(F.lit(1), "node"), F.col("n_blocks")).cast("int")
-    cells = (members.join(blocks, "component").withColumn("block", block)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-             .select("component", F.least("block", "other").alias("low"),
-                     F.greatest("block", "other").alias("high"), "block", "node", "copies",
-                     "vector"))
+    large = components.groupBy("component").count().where(F.col("count") > BLOCK).select("component")
+    members = vectors.select("node", "copies", "vector").join(
+        components.join(large.withColumn("large", F.lit(True)), "component", "left"), "node")
+    members = materialize(members, "members")
+    central = F.lit(float(np.cos(np.arccos(threshold) / 2)) + 1e-9)
+    spread = members.where("large").join(_centres(members.where("large")), "component")
+    placed = materialize(
+        members.where("large is null").withColumn("core", F.lit(False)).unionByName(
+            spread.withColumn("core", _cosine("vector", "centre") >= central).drop("centre")),
+        "members")
+    core, outer = F.when(F.col("core"), 1), F.when(~F.col("core"), 1)
+    blocks = placed.groupBy("component").agg(
+        _n_blocks(core).alias("n_core"), _n_blocks(outer).alias("n_outer"),
+        F.sum(core * F.col("copies")).alias("core_copies"))
+    placed = placed.join(blocks, "component")
 
     def count(cell: pa.Table) -> pa.Table:
         cell = cell.combine_chunks()
-        unit = _matrix(cell["vector"].chunk(0))
-        node, copies, side = (cell[c].to_numpy() for c in ("node", "copies", "block"))
-        linked = unit @ unit.T >= threshold
-        np.fill_diagonal(linked, False)
-        if cell["low"][0] != cell["high"][0]:
-            linked &= side[:, None] != side[None, :]
-        return pa.table({"node": node, "n_links": linked @ copies})
+        return pa.table({"node": cell["node"],
+                         "n_links": _linked_in_cell(cell, threshold) @ cell["copies"].to_numpy()})
 
-    return (cells.groupBy("component", "low", "high").applyInArrow(count, "node long, n_links long")
-            .groupBy("node").agg(F.sum("n_links").alias("n_links")))
+    compared = _cells(placed).select("component", "low", "high", "block", "node", "copies", "vector")
+    counted = compared.groupBy("component", "low", "high").applyInArrow(
+        count, "node long, n_links long")
+    in_core = placed.where("core").select("node", (F.col("core_copies") - F.col("copies")).alias("n_links"))
+    return counted.unionByName(in_core).groupBy("node").agg(F.sum("n_links").alias("n_links"))
 
 
-def _recall(vectors: DataFrame, counts: DataFrame, threshold: float) -> float:
-    """Share of a vector's links that were counted, on average over ``AUDITED`` vectors.
+def _links_between(vectors: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
+    """Edges (u, v) between components that hold linked vectors, from comparing all vectors.
 
-    They are compared with all others. Every vector with links weighs the same, so a
-    dense group does not hide missed pairs.
+    Every pair of blocks of one length is compared, so no link is missed.
     """
-    asked = vectors.orderBy(F.xxhash64(F.lit(2), "node")).limit(AUDITED).select(
-        "node", "vector").toArrow()
-    nodes = asked["node"].to_numpy()
-    unit = _matrix(asked["vector"].combine_chunks())
+    named = vectors.select("node", "vector", F.size("vector").alias("length")).join(
+        components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    blocks = named.groupBy("length").agg(_n_blocks(F.col("node")).alias("n_outer"))
+    cells = _cells(named.join(blocks, "length").withColumn("core", F.lit(False))
+                   .withColumn("n_core", F.lit(0)))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(nodes), np.int64)
-        for batch in batches:
-            linked = unit @ _matrix(batch["vector"]).T >= threshold
-            linked &= nodes[:, None] != batch["node"].to_numpy()[None, :]
-            total += linked @ batch["copies"].to_numpy()
-        yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(total)], ["node", "n"])
+    def compare(cell: pa.Table) -> pa.Table:
+        cell = cell.combine_chunks()
+        component = cell["component"].to_numpy()
+        u, v = (component[ends] for ends in np.nonzero(_linked_in_cell(cell, threshold)))
+        pairs = np.unique(np.stack([u, v])[:, u < v], axis=1)
+        return pa.table({"u": pairs[0], "v": pairs[1]})
+
+    return cells.select("length", "low", "high", "block", "component", "vector").groupBy(
+        "length", "low", "high").applyInArrow(compare, "u long, v long").distinct()
+
+
+def _recall(vectors: DataFrame, counts: DataFrame, threshold: float) -> float:
+    """Share of a vector's links that were counted, on average over audited vectors.
 
-    truth = vectors.select("node", "vector", "copies").mapInArrow(count, "node long, n long")
-    row = (truth.groupBy("node").agg(F.sum("n").alias("n")).where("n > 0")
-           .join(counts, "node", "left")
-           .agg(F.avg(F.coalesce("n_links", F.lit(0)) / F.col("n"))).first())
-    return 1.0 if row[0] is None else row[0]
+    They are compared with all others. Every vector with links weighs the same, so a
+    dense group does not hide missed pairs. ``AUDITED`` vectors are asked at a time,
+    until ``ENOUGH_LINKED`` of them had links, all were asked, or ``MOST_AUDITS`` passed;
+    by then fewer than one vector in 600 has a link.
+    """
+    n_parts = -(-vectors.count() // AUDITED)
+    shares, n_linked = 0.0, 0
+    for part in range(min(n_parts, MOST_AUDITS)):
+        drawn = F.pmod(F.xxhash64(F.lit(2), "node"), F.lit(n_parts)) == part
+        asked = vectors.where(drawn).orderBy(F.size("vector")).select("node", "vector").toArrow()
+        nodes = asked["node"].to_numpy()
+        units = [(nodes[own], unit) for own, unit in _same_length(asked["vector"].combine_chunks())
+                 ] if len(nodes) else []
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = [np.zeros(len(own), np.int64) for own, _ in units]
+            for batch in batches:
+                others, copies = batch["node"].to_numpy(), batch["copies"].to_numpy()
+                for place, rows in _same_length(batch["vector"]):
+                    for total, (own, unit) in zip(totals, units):
+                        if unit.shape[1] == rows.shape[1]:
+                            linked = unit @ rows.T >= threshold
+                            linked &= own[:, None] != others[place][None, :]
+                            total += linked @ copies[place]
+            for total, (own, _) in zip(totals, units):
+                yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(total)], ["node", "n"])
+
+        truth = vectors.select("node", "vector", "copies").mapInArrow(count, "node long, n long")
+        share, n = (truth.groupBy("node").agg(F.sum("n").alias("n")).where("n > 0")
+                    .join(counts, "node", "left")
+                    .agg(F.sum(F.coalesce("n_links", F.lit(0)) / F.col("n")), F.count("*")).first())
+        shares, n_linked = shares + (share or 0.0), n_linked + n
+        if n_linked >= ENOUGH_LINKED:
+            break
+    return shares / n_linked if n_linked else 1.0
 
 
 def near_duplicate_vectors(table: DataFrame, threshold: float = 0.95, id_col: str = "vec_id",
@@ -188,9 +313,9 @@ def near_duplicate_vectors(table: DataFrame, threshold: float = 0.95, id_col: st
 
     Returns one row per input row: the id, n_links (other rows linked directly,
     copies included), component_id (smallest id reachable by links) and kept
-    (whether that is the row's own id). Vectors that are null, zero, of another
-    than the most common length, or that hold null or non-finite values link
-    with nothing. Copies of a vector are compared once. Repeated ids keep their
+    (whether that is the row's own id). Vectors that are null, zero, or that hold
+    null or non-finite values link with nothing; others only with vectors of
+    their own length. Copies of a vector are compared once. Repeated ids keep their
     own rows; other columns are ignored.
     """
     value = F.col("vector")
@@ -198,62 +323,53 @@ def near_duplicate_vectors(table: DataFrame, threshold: float = 0.95, id_col: st
         "usable", F.coalesce(
             F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
             & F.exists(value, lambda x: x != 0), F.lit(False)))
-    length = rows.where("usable").groupBy(F.size(value).alias("n")).count().orderBy(
-        F.desc("count"), "n").first()
-    usable = F.col("usable") & (F.size(value) == (length["n"] if length else 0))
-    keyed = materialize(rows.select("id", F.when(usable, value).alias("vector"),
-                                    F.when(usable, F.xxhash64(value)).alias("node")), "vectors")
+    keyed = materialize(rows.select("id", F.when(F.col("usable"), value).alias("vector"),
+                                    F.when(F.col("usable"), F.xxhash64(value)).alias("node")), "vectors")
     vectors = materialize(keyed.where("node is not null").groupBy("node", "vector").agg(
         F.min("id").alias("low_id"), F.count("*").alias("copies")), "vectors")
-    components, counts = _linked(vectors, threshold, length["n"]) if length else (None, None)
-    if components is None:
-        alone = keyed.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    else:
-        named = vectors.select("node", "low_id", "copies").join(components, "node", "left").withColumn(
-            "component", F.coalesce("component", "node"))
-        lowest = named.groupBy("component").agg(F.min("low_id").alias("component_id"))
-        per_node = named.join(lowest, "component").join(counts, "node", "left").select(
-            "node", "component_id",
-            (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-        alone = keyed.join(per_node, "node", "left").select(
-            "id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
-            F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("component_id"))
-            .alias("component_id"))
-    return alone.select(F.col("id").alias(id_col), "n_links", "component_id",
+    components, counts = _linked(vectors, threshold)
+    named = vectors.select("node", "low_id", "copies").join(components, "node", "left").withColumn(
+        "component", F.coalesce("component", "node"))
+    lowest = named.groupBy("component").agg(F.min("low_id").alias("component_id"))
+    per_node = named.join(lowest, "component").join(counts, "node", "left").select(
+        "node", "component_id",
+        (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    grouped = keyed.join(per_node, "node", "left").select(
+        "id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("component_id"))
+        .alias("component_id"))
+    return grouped.select(F.col("id").alias(id_col), "n_links", "component_id",
                         F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
-def _linked(vectors: DataFrame, threshold: float, n_values: int) -> tuple[DataFrame, DataFrame]:
+def _linked(vectors: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
     """Components and link counts of the nodes that have links, refined until an audit passes.
 
-    Raises RuntimeError if none does within ``MOST_ROUNDS``.
+    If none does within ``MOST_ROUNDS``, comparing all vectors finds the links still missing.
     """
-    first = _sorted_graph(vectors, n_values, range(SORTS))
-    graph = materialize(_nearest(first, threshold, 0), "neighbours")
+    def grouped(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+        components = materialize(connected_components(links), "components")
+        return components, materialize(_count_links(vectors, components, threshold), "links")
+
+    graph = materialize(_nearest(_sorted_graph(vectors, range(SORTS)), threshold, 0), "neighbours")
     for round_no in range(1, MOST_ROUNDS + 1):
         if round_no > ROUNDS:
             seeds = range(round_no * SORTS, (round_no + 1) * SORTS)
-            graph = graph.unionByName(_sorted_graph(vectors, n_values, seeds))
+            graph = graph.unionByName(_sorted_graph(vectors, seeds))
         graph = _refine(graph, vectors, threshold, round_no)
         if round_no < ROUNDS:
             continue
         links = _exact_links(graph, vectors, threshold)
-        components = materialize(connected_components(links), "components")
-        counts = materialize(_count_links(vectors, components, threshold), "links")
-        recall = _recall(vectors, counts, threshold)
-        if recall >= ENOUGH_RECALL:
+        components, counts = grouped(links)
+        if _recall(vectors, counts, threshold) >= ENOUGH_RECALL:
             return components, counts
-    raise RuntimeError(f"only {recall:.1%} of the links were found in {MOST_ROUNDS} rounds")
+    return grouped(links.unionByName(_links_between(vectors, components, threshold)))
 
 
 def _exact_links(graph: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
     """Edges (u, v) of the graph whose cosine in double precision reaches the threshold."""
-    @F.arrow_udf("double")
-    def cosine(a: pa.Array, b: pa.Array) -> pa.Array:
-        return pa.array(np.einsum("ij,ij->i", _matrix(a), _matrix(b)))
-
     close = graph.where(F.col("cosine") >= threshold - 1e-4).select(
         F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
     ends = close.join(vectors.select(F.col("node").alias("u"), F.col("vector").alias("a")), "u")
     ends = ends.join(vectors.select(F.col("node").alias("v"), F.col("vector").alias("b")), "v")
-    return ends.where(cosine("a", "b") >= threshold).select("u", "v")
+    return ends.where(_cosine("a", "b") >= threshold).select("u", "v")

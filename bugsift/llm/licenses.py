@@ -39,7 +39,8 @@ MORE_PHRASES = {
 }
 
 TAG = "spdx license identifier"
-_TAG_LINE = re.compile(r"(?i)spdx-license-identifier:[ \t]*([^\r\n]*)")
+_find_tags = re.compile(r"(?i)spdx-license-identifier:").finditer
+_next_token = re.compile(r"[ \t]*([()]|[A-Za-z0-9.+:-]+)").match
 
 # How freely a text under the licence may be reused, from 0 to 1. Names are
 # matched by their longest listed beginning, so gpl-2.0-only reads as gpl-2.
@@ -109,6 +110,27 @@ def evaluate_expression(text: str) -> tuple[set[str], float] | None:
     return values[0]
 
 
+def leading_expression(text: str, at: int = 0) -> str:
+    """The longest well-formed expression that begins at ``at``; empty if none does.
+
+    Comment marks and prose behind a licence name are left out.
+    """
+    end, start, depth, operand_next = at, at, 0, True
+    while token := _next_token(text, at):
+        word, at = token[1].lower(), token.end()
+        if word == "(" and operand_next:
+            depth += 1
+        elif word == ")" and not operand_next and depth:
+            depth -= 1
+        elif (word in STRENGTH) == operand_next or word in "()":
+            break
+        else:
+            operand_next = not operand_next
+        if not operand_next and not depth:
+            end = at
+    return text[start:end]
+
+
 @lru_cache(maxsize=1)
 def _automaton() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
@@ -123,18 +145,20 @@ def scan_text(text: str | None) -> dict:
     words = word_bytes(text)
     line = f" {b' '.join(words).decode('latin-1')} "
     starts, base, labels, freedoms = [], set(), set(), []
+    read, spaces = 0, 0
     for end, phrase in _automaton().iter(line):
         if phrase == TAG:
             continue
         if phrase in BASE_PHRASES:
-            starts.append(line.count(" ", 0, end - len(phrase)) - 1)
+            spaces, read = spaces + line.count(" ", read, end + 1), end + 1
+            starts.append(spaces - phrase.count(" ") - 2)
             base.add(BASE_PHRASES[phrase])
         label = BASE_PHRASES.get(phrase) or MORE_PHRASES[phrase]
         labels.add(label)
         freedoms.append(FREEDOM[label])
     if f" {TAG} " in line:
-        for expression in _TAG_LINE.findall(text):
-            value = evaluate_expression(expression)
+        for tag in _find_tags(text):
+            value = evaluate_expression(leading_expression(text, tag.end()))
             if value:
                 labels |= value[0]
                 freedoms.append(value[1])
@@ -150,8 +174,8 @@ def license_scan(text: Column | str) -> Column:
     n_words; n_base places of ``BASE_PHRASES``, with the first and the last word
     they start at (null without any); base_labels and labels, sorted and
     comma-joined; score: how freely the text may be reused, by its strictest
-    notice, 0 without any. A null text counts as empty. A malformed expression
-    adds nothing.
+    notice, 0 without any. A null text counts as empty. Of a tag's line the longest
+    well-formed expression counts. Time grows with the length of a text.
     """
     @F.arrow_udf(SCAN_TYPE)
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -4,9 +4,11 @@ Addresses and numbers are found by their form. Other words can still reveal
 them: if a word occurs almost only in texts with one address, it points to it. How
 much a word tells about an entity is their pointwise mutual information over
 the corpus, divided by the entity's own information content, so 1 means that
-the word names the entity as surely as its own text does. Most entities are
-rare, so pairs that met only once count too, with a smoothed estimate. Words above
-one threshold are generalised, words above a higher one removed.
+the word names the entity as surely as its own text does. Every rare word of a
+text meets its address once, so a single meeting tells nothing. Most entities
+occur once, so the kinds of entity count as entities too: a word can reveal that a
+text holds a phone number, whichever it is. Words above one threshold are
+generalised, words above a higher one removed.
 """
 
 from __future__ import annotations
@@ -110,7 +112,8 @@ def _found(text: Column | str) -> Column:
                 text = value.as_py() or ""
                 spans = form_spans(text)
                 rows.append({"spans": [dict(zip(("kind", "start", "end"), s)) for s in spans],
-                             "entities": sorted({_entity(text, *s) for s in spans}),
+                             "entities": sorted({_entity(text, *s) for s in spans}
+                                                | {kind for kind, _, _ in spans}),
                              "words": _other_words(text, spans) if spans else []})
             yield pa.array(rows, FOUND_TYPE)
 
@@ -130,13 +133,14 @@ def _term_documents(docs: DataFrame, terms: DataFrame, text_col: str) -> DataFra
 def _words_with_entities(texts: DataFrame) -> DataFrame:
     """(text_key, copies, entity, n_entity, term, places): each word of a text with its entities.
 
+    Entities of a single text are left out, as nothing can be learned about them.
     Entities that the same texts hold are revealed by the same words, so one of
     them stands for all. A long list of addresses costs no more than one address.
     """
     held = texts.select("text_key", "copies", F.explode("entities").alias("entity"))
     entities = held.groupBy("entity").agg(
         F.sum("copies").alias("n_entity"), F.count("*").alias("n_texts"),
-        F.bit_xor(F.xxhash64("text_key")).alias("held_by")).groupBy(
+        F.bit_xor(F.xxhash64("text_key")).alias("held_by")).where("n_texts > 1").groupBy(
             "held_by", "n_texts", "n_entity").agg(F.min("entity").alias("entity"))
     return (held.join(entities.select("entity", "n_entity"), "entity")
             .join(texts.select("text_key", "words"), "text_key")
@@ -149,18 +153,18 @@ def revealing_terms(met: DataFrame, docs: DataFrame, n_docs: int, text_col: str
 
     ``met`` has the words of every different text with its entities. How often a
     document with the word holds the entity is counted over documents, then drawn
-    towards the entity's share of all documents: by half if word and entity met in
-    one text, and by half of that for every further text. Copies of a text are no
+    towards the entity's share of all documents: wholly if word and entity met in
+    one text, and half as much for every further text. Copies of a text are no
     evidence of their own.
     """
     pairs = materialize(met.groupBy("entity", "n_entity", "term").agg(
         F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"))
-        .where(F.col("n_entity") < n_docs), "pairs")
+        .where((F.col("n_entity") < n_docs) & (F.col("n_texts") > 1)), "pairs")
     terms = _term_documents(docs, pairs.select("term").distinct(), text_col)
     # Letters outside Unicode's letter classes may split a word differently there.
     n_term = F.greatest("n_both", F.coalesce("n_term", F.lit(0)))
     share = F.col("n_entity") / F.lit(n_docs)
-    doubt = F.pow(F.lit(0.5), F.col("n_texts"))
+    doubt = F.pow(F.lit(0.5), F.col("n_texts") - 1)
     given_term = (1 - doubt) * F.col("n_both") / n_term + doubt * share
     disclosure = F.log(given_term / share) / -F.log(share)
     return (pairs.join(terms, "term", "left")

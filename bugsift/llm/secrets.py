@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from bugsift.session import materialize
 
 GAP = "\0"      # any text between two literal parts of an expression
+CHUNK = 64      # matches of a text whose places are added up at a time
 
 
 @dataclass(frozen=True)
@@ -107,6 +108,8 @@ def rule_spans(text: Column, rule: SecretRule, rank: int) -> Column:
     """Array of (start, rank, kind, end) of a rule's matches, in code points.
 
     A match starts behind all text between matches and all matches before it.
+    Lengths are added up within chunks of matches, then over chunks, so that
+    the time grows with the number of matches.
     """
     pattern = F.lit(rule.pattern)
     matches = F.arrays_zip(
@@ -116,14 +119,32 @@ def rule_spans(text: Column, rule: SecretRule, rank: int) -> Column:
     matches = F.filter(matches, lambda m: m["match"].isNotNull())
     kind = "array<struct<start:int,rank:int,kind:string,end:int,keep:boolean>>"
 
-    def add(spans: Column, m: Column) -> Column:
-        start = F.coalesce(F.try_element_at(spans, F.lit(-1))["end"], F.lit(0)) + F.length(m["before"])
+    def last(values: Column) -> Column:
+        return F.try_element_at(values, F.lit(-1))
+
+    def add(spans: Column, m: Column, first: Column) -> Column:
+        start = F.coalesce(last(spans)["end"], first) + F.length(m["before"])
         return F.concat(spans, F.array(F.struct(
             start.alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"),
             (start + F.length(m["match"])).alias("end"),
             (F.length(m["value"]) >= rule.least).alias("keep"))))
 
-    spans = F.aggregate(matches, F.array().cast(kind), add)
+    def cut(found: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(found), F.lit(1)), F.lit(CHUNK))
+        return F.transform(starts, lambda at: F.slice(found, at, CHUNK))
+
+    def placed(chunks: Column) -> Column:
+        lengths = F.transform(chunks, lambda chunk: F.aggregate(
+            chunk, F.lit(0), lambda n, m: n + F.length(m["before"]) + F.length(m["match"])))
+        firsts = F.aggregate(lengths, F.array(F.lit(0)), lambda sums, n: F.concat(
+            sums, F.array(last(sums) + n)))
+        return F.flatten(F.zip_with(chunks, F.slice(firsts, 1, F.size(chunks)), lambda chunk, first:
+                                    F.aggregate(chunk, F.array().cast(kind),
+                                                lambda spans, m: add(spans, m, first))))
+
+    # Each array is computed once: inside the inner function it is a variable.
+    chunks = F.transform(F.array(matches), cut)
+    spans = F.transform(chunks, placed)[0]
     return F.transform(F.filter(spans, lambda s: s["keep"]),
                        lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"),
                                           s["kind"].alias("kind"), s["end"].alias("end")))

@@ -167,14 +167,24 @@ def test_revealing_words_far_from_the_entity_are_marked(spark):
         assert words == ["jo.doe@mail.example", "zorblax", "Zorblax"]
 
 
-def test_words_reveal_entities_that_occur_once(spark, data_root):
-    docs = read_corpus_table(spark, os.path.join(data_root, "sf0.01"), "documents")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_ordinary_words_are_spared(spark, data_root, scale):
+    """Invented words beside invented addresses are marked; few words of the documents are."""
+    docs = read_corpus_table(spark, os.path.join(data_root, scale), "documents").select("doc_id", "text")
+    planted = [(-1 - i, f"quibblethorn wrote as q{i}@mail.example on day {i}") for i in range(20)]
+    planted += [(-101 - i, f"ask vexilgrove{' again' * i} at vex@mail.example") for i in range(5)]
+    docs = docs.union(spark.createDataFrame(planted, "doc_id long, text string"))
     rows = personal_data.find_personal_data(docs).join(docs, "doc_id").where("size(personal) > 0").collect()
-    seen = Counter(w for r in docs.select("text").collect()
-                   for w in set(re.findall(r"[^\W\d_]+", (r["text"] or "").lower())))
-    marked = Counter(seen[r["text"][s["start"]:s["end"]].lower()] for r in rows for s in r["personal"]
-                     if s["kind"] in ("generalise", "remove"))
-    assert marked[1] > 0 and max(marked) < 0.02 * docs.count()
+    n_marked = n_words = 0
+    for r in rows:
+        marked = [r["text"][s["start"]:s["end"]] for s in r["personal"]
+                  if s["kind"] in ("generalise", "remove")]
+        if r["doc_id"] < 0:
+            assert ("quibblethorn" if r["doc_id"] > -101 else "vexilgrove") in marked
+        else:
+            n_marked += len(marked)
+            n_words += len(re.findall(r"[^\W\d_]+", r["text"]))
+    assert n_marked < 0.02 * n_words
 
 
 def test_repeated_lines_match_brute_force(spark, none):
@@ -240,6 +250,35 @@ def test_license_expressions_and_notices():
     assert licenses.scan_text(None)["n_words"] == 0
 
 
+def test_license_tags_with_something_behind_them():
+    for text, labels in {"<!-- SPDX-License-Identifier: MIT -->": "mit",
+                         "# SPDX-License-Identifier: MIT Copyright 2020 X": "mit",
+                         "/* SPDX-License-Identifier: (ISC OR MIT) AND */": "isc,mit",
+                         "SPDX-License-Identifier: ISC (see below)": "isc",
+                         "SPDX-License-Identifier: ISC SPDX-License-Identifier: MIT": "isc,mit",
+                         "SPDX-License-Identifier: (MIT": "", "SPDX-License-Identifier:\nMIT": ""}.items():
+        assert licenses.scan_text(text)["labels"] == labels
+    words = "x cc by nc y under the mit license cc by nc".split()
+    found = licenses.scan_text(" ".join(words * 3))
+    assert (found["n_base"], found["first_word"], found["last_word"]) == (9, 1, 33)
+
+
+def test_many_secrets_in_one_text_are_all_placed(spark):
+    text = "é token=abcdef12 and " * 1000
+    row = secrets.find_secrets(spark.createDataFrame([(text,)], "text string")).first()
+    assert [(s["start"], s["end"]) for s in row["secrets"]] == [
+        m.span() for m in re.finditer("token=abcdef12", text)]
+
+
+def test_repetitive_texts_share_passages(spark):
+    docs = spark.createDataFrame([(1, "la " * 200_000), (2, "la " * 9 + "di la"), (3, "di " + "la " * 10)],
+                                 "doc_id int, text string")
+    items = spark.createDataFrame([("a", "la " * 500), ("b", "la di " * 5)], "item_id string, text string")
+    got = contamination.find_benchmark_passages(docs, items).collect()
+    assert {r["doc_id"]: tuple(r["passages"]) for r in got} == {
+        1: (200_000, 200_000, ["a"]), 2: (11, 0, []), 3: (11, 10, ["a"])}
+
+
 def test_embedding_links_match_brute_force(spark, none):
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((80, 16))
@@ -267,19 +306,51 @@ def test_embedding_audit_sees_missed_pairs_beside_a_dense_group(spark):
     assert embeddings._recall(vectors, counts, 0.95) == pytest.approx(100 / 120)
 
 
-def test_embedding_search_starts_anew_and_fails_aloud(spark, monkeypatch):
+def brute_links(rows: list[list[float]]) -> list[int]:
+    unit = [np.array(r) / np.linalg.norm(r) for r in rows]
+    return [sum(len(a) == len(b) and a @ b >= 0.95 for b in unit) - 1 for a in unit]
+
+
+def test_embedding_search_starts_anew_and_ends_exactly(spark, monkeypatch):
+    """An audit that never passes leads to new sorts, then to comparing all vectors."""
     used, sorted_graph = [], embeddings._sorted_graph
-    monkeypatch.setattr(embeddings, "_sorted_graph",
-                        lambda v, n, seeds: used.extend(seeds) or sorted_graph(v, n, seeds))
+    monkeypatch.setattr(embeddings, "_sorted_graph", lambda v, seeds: used.extend(seeds) or sorted_graph(
+        v, seeds).where("u % 2 = 0 and v % 2 = 0"))
     monkeypatch.setattr(embeddings, "_recall", lambda *_: 0.5)
-    for name, value in {"SORTS": 1, "ROUNDS": 1, "MOST_ROUNDS": 2}.items():
+    for name, value in {"SORTS": 1, "ROUNDS": 1, "MOST_ROUNDS": 2, "BLOCK": 7}.items():
         monkeypatch.setattr(embeddings, name, value)
-    table = spark.createDataFrame([(i, [1.0, i / 9]) for i in range(9)], "vec_id int, embedding array<double>")
-    with pytest.raises(RuntimeError, match="50.0%"):
-        embeddings.near_duplicate_vectors(table)
+    rows = [[1.0, i / 9] for i in range(30)] + [[1.0, i / 5, 0.0] for i in range(20)]
+    table = spark.createDataFrame(list(enumerate(rows)), "vec_id int, embedding array<double>")
+    got = {r["vec_id"]: r for r in embeddings.near_duplicate_vectors(table).collect()}
+    assert [got[i]["n_links"] for i in range(len(rows))] == brute_links(rows)
+    assert {r["component_id"] for r in got.values()} == {0, 30}
     assert len(used) == len(set(used)) == 2
 
 
+def test_embeddings_of_several_lengths_and_a_dense_group(spark, monkeypatch):
+    """A group of several blocks has a core that is counted, and a rim that is compared."""
+    monkeypatch.setattr(embeddings, "BLOCK", 16)
+    rng = np.random.default_rng(4)
+    centre = rng.standard_normal(8)
+    rows = [(centre + size * rng.standard_normal(8)).tolist()
+            for size in [0.02] * 60 + [0.25] * 60]
+    rows += [[3.0, 1.0, 2.0], [3.0, 1.1, 2.0], [-1.0, 5.0, 0.0], [7.0], [2.0]]
+    table = spark.createDataFrame([(i, r, 1, 1) for i, r in enumerate(rows)],
+                                  "vec_id int, embedding array<double>, node int, copies int")
+    got = {r["vec_id"]: r["n_links"] for r in embeddings.near_duplicate_vectors(table).collect()}
+    assert [got[i] for i in range(len(rows))] == brute_links(rows)
+
+
+def test_embedding_audit_goes_on_until_it_meets_links(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "AUDITED", 8)
+    rng = np.random.default_rng(5)
+    rows = rng.standard_normal((100, 32))
+    rows[1] = rows[0] + 0.01
+    vectors = spark.createDataFrame([(i, r.tolist(), 1) for i, r in enumerate(rows)],
+                                    "node long, vector array<double>, copies long")
+    assert embeddings._recall(vectors, spark.createDataFrame([], "node long, n_links long"), 0.95) == 0
+
+
 def test_preference_pairs_share_their_prompt(spark):
     a, b, c = ("user", "hi"), ("assistant", "yo <|user|>"), ("assistant", None)
     rows = [(1, [a, b], [a, c]), (2, [a], [a]), (3, None, [a]), (4, [a, b, a], [a, b])]
