@@ -9,6 +9,7 @@ A line ``--@name`` inside a query stands for the common table expressions in
 and ``prepared_corpus`` (the corpus with its prepared terms). ``--@prepared_corpus
 unlabelled_rows`` adds the rows of ``unlabelled_rows.cte`` to that corpus.
 ``model_scores`` trains and applies several models, and ``model_metrics`` measures them.
+``page_summaries`` has the summaries of all usable pages.
 """
 
 from __future__ import annotations
