@@ -65,6 +65,30 @@ def test_grid_values_reach_the_models(toy):
     assert all(p.parent == forest.uid for m in maps for p in m)
 
 
+def test_forest_search_grows_each_tree_once(toy, monkeypatch):
+    tune = toy.where(F.col("split") == "train")
+    grown, build = [], M.random_forest
+
+    def counted(features, *args, **settings):
+        grown.append(settings.get("numTrees", 0))
+        return build(features, *args, **settings)
+
+    monkeypatch.setattr(M, "random_forest", counted)
+    search = M.search_forest("l1", {"numTrees": [3, 5], "maxDepth": [2], "maxBins": [8, 16]}, tune)
+    assert [s["numTrees"] for s in search.settings] == [3, 3, 5, 5]
+    assert search.areas == pytest.approx([1.0] * 4)
+    assert search.model.getNumTrees == search.settings[search.best]["numTrees"]
+    # Five trees in each of three folds, then the best forest.
+    assert sum(grown) == 3 * 5 + search.model.getNumTrees
+
+
+def test_more_bins_than_values_grow_the_same_trees(toy):
+    assert M.most_values(toy, "l1_vec") == 2
+    few, many = (M.random_forest("l1", numTrees=4, maxBins=n).fit(toy) for n in (2, 40))
+    assert [t.toDebugString.split("\n", 1)[1] for t in few.trees] == [
+        t.toDebugString.split("\n", 1)[1] for t in many.trees]
+
+
 def test_train_and_score_any_classifier(toy):
     train, test = toy.where(F.col("split") == "train"), toy.where(F.col("split") == "test")
     for estimator in (M.random_forest("raw", numTrees=3), M.linear_svm("l1")):
