@@ -176,3 +176,17 @@ def test_forest_rows_fit_in_memory_and_keep_issues_whole(spark):
     assert wide.count() == 900 and wide.rdd.getNumPartitions() == 9
     fewer = M.forest_rows(rows, 10, most_rows=450).groupBy("issue_key").count().collect()
     assert 100 < len(fewer) < 200 and {r["count"] for r in fewer} == {3}
+
+
+def test_text_of_small_files_is_prepared_by_many_tasks(spark, data_root):
+    wanted = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "100m",
+              "spark.sql.shuffle.partitions": "7"}
+    before = {name: spark.conf.get(name) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
+        prepared = stages.read_prepared(spark, os.path.join(data_root, "sf0.001"))
+        assert prepared.rdd.getNumPartitions() == 7
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
