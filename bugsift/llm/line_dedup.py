@@ -6,7 +6,7 @@ two such lines share one of their first few words. Only lines that do so, at
 places and with sizes that allow the similarity, are compared in full.
 
 The steps over all lines carry a few words per line, never its text. Words and
-sets are known by 64-bit hashes. A 128-bit sketch of each set tells most unlike
+sets are known by 64-bit hashes. A sketch of each set, of 64 or 128 bits, tells most unlike
 lines apart before their sets are fetched; it never rules out alike ones.
 """
 
@@ -26,30 +26,36 @@ from bugsift.session import materialize
 
 SIMILARITY = 0.8
 COUNT_BITS = 22         # words are counted for 2**22 hash values
+BLOCK = 4096            # counts sent together
 HEAD = 4096             # earliest lines with a word that all others with it are compared with first
 MOST_FOUND = 4          # of these, how many likely matches are looked at first
 BUFFER = 100_000        # rows compared together
 FILTER_BITS = 24        # size of the bit filter for lines to compare in full
+SHORT = 64              # lines of up to so many words have a sketch of 64 bits
+MOST_WORDS = 0xFFFF     # longer lines are matched by their size as if they had so many words
 
-LINES_DDL = ("array<struct<line int, set_id bigint, size int, sketch0 bigint, sketch1 bigint, "
-             "words array<bigint>>>")
-LINES_TYPE = pa.list_(pa.struct([("line", pa.int32()), ("set_id", pa.int64()), ("size", pa.int32()),
-                                 ("sketch0", pa.int64()), ("sketch1", pa.int64()),
-                                 ("words", pa.list_(pa.int64()))]))
+FIRST_WORDS_DDL = ("array<struct<line int, set_id bigint, size int, sketch0 bigint, sketch1 bigint, "
+                   "words array<int>>>")
+FIRST_WORDS_TYPE = pa.struct([("line", pa.int32()), ("set_id", pa.int64()), ("size", pa.int32()),
+                              ("sketch0", pa.int64()), ("sketch1", pa.int64()),
+                              ("words", pa.list_(pa.int32()))])
+WHOLE_SETS_DDL = "array<struct<set_id bigint, words array<bigint>>>"
+WHOLE_SETS_TYPE = pa.struct([("set_id", pa.int64()), ("words", pa.list_(pa.int64()))])
 
 
 @dataclass
 class LineSets:
     """The lines with words of a few texts, and their words, rarest first.
 
-    words[starts[i]:starts[i + 1]] belong to line i. Bit b of its sketch tells
-    whether an odd number of its words have the hash value b.
+    words[starts[i]:starts[i + 1]] belong to line i. Bit b of the first half of its
+    sketch tells whether an odd number of its words have the hash value b, of 64. The
+    second half counts only half of the words so; it is 0 for short lines.
     """
 
     doc: np.ndarray
     line: np.ndarray
     set_id: np.ndarray
-    sketch: tuple[np.ndarray, np.ndarray]       # bits 0 to 63 and 64 to 127
+    sketch: tuple[np.ndarray, np.ndarray]
     starts: np.ndarray
     words: np.ndarray
 
@@ -79,18 +85,35 @@ def word_rarity(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     A table of fixed size; the driver gets no more than that.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << COUNT_BITS, np.int64)
+        total = np.zeros(1 << COUNT_BITS, np.uint32)
         for batch in batches:
-            for chunk in text_chunks(batch[0]):
-                total += np.bincount(_count_place(line_words(*chunk)[2]), minlength=1 << COUNT_BITS)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["place", "n"])
-
-    counted = docs.select(text_col).mapInArrow(count, "place long, n long").groupBy("place").agg(
-        F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(1 << COUNT_BITS, np.int64)
-    counts[counted["place"].to_numpy()] = counted["n"].to_numpy()
-    return np.ceil(np.log2(counts + 1)).astype(np.uint8)
+            for data, bounds in text_chunks(batch[0]):
+                np.add.at(total, _count_place(gram_hashes(split_words(data, bounds)[1], 1)),
+                          np.uint32(1))     # a plain 1 takes ten times as long
+        total = total.reshape(-1, BLOCK)
+        used = np.flatnonzero(total.any(axis=1))
+        # Most counts are 0, so blocks shrink to a small part of their size.
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(used), pa.array([pa.compress(total[i].tobytes(), "zstd", asbytes=True) for i in used],
+                                      pa.binary())], ["block", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, counts in zip(*(column.to_pylist() for column in batch.columns)):
+                counts = np.frombuffer(pa.decompress(counts, 4 * BLOCK, "zstd"), np.uint32)
+                total[block] = total.get(block, 0) + counts.astype(np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(total), pa.int64()),
+             pa.array([np.ceil(np.log2(n + 1)).astype(np.uint8).tobytes() for n in total.values()],
+                      pa.binary())], ["block", "rarity"])
+
+    blocks = docs.select(text_col).mapInArrow(count, "block long, counts binary").repartition(
+        "block").mapInArrow(add, "block long, rarity binary").toArrow()
+    rarity = np.zeros(((1 << COUNT_BITS) // BLOCK, BLOCK), np.uint8)
+    for block, values in zip(*(column.to_pylist() for column in blocks.columns)):
+        rarity[block] = np.frombuffer(values, np.uint8)
+    return rarity.reshape(-1)
 
 
 def line_sets(data: np.ndarray, bounds: np.ndarray, rarity: np.ndarray) -> LineSets:
@@ -111,10 +134,11 @@ def line_sets(data: np.ndarray, bounds: np.ndarray, rarity: np.ndarray) -> LineS
     mixed ^= mixed >> np.uint64(32)
     bit = np.uint64(1) << (mixed & np.uint64(63))
     high = bit * (mixed >> np.uint64(6) & np.uint64(1))
-    set_id, low, high = ((how.reduceat(values, starts[:-1]) if len(doc) else mixed).view(np.int64)
-                         for how, values in ((np.add, mixed), (np.bitwise_xor, bit ^ high),
+    set_id, sketch, half = ((how.reduceat(values, starts[:-1]) if len(doc) else mixed).view(np.int64)
+                         for how, values in ((np.add, mixed), (np.bitwise_xor, bit),
                                              (np.bitwise_xor, high)))
-    return LineSets(doc, number, set_id, (low, high), starts, ranked)
+    half = np.where(np.diff(starts) > SHORT, half, 0)
+    return LineSets(doc, number, set_id, (sketch, half), starts, ranked)
 
 
 def _lists(values: pa.Array, sizes: np.ndarray) -> pa.ListArray:
@@ -128,75 +152,105 @@ def _first_of_each(values: np.ndarray) -> np.ndarray:
     return first
 
 
-def _per_line(rarity, similarity: float | None, held=None) -> Column:
-    """UDF: number, set, size, sketch and words of each line with words.
+def _per_text(columns: list[pa.Array], kind: pa.StructType, docs: np.ndarray, n_texts: int
+              ) -> pa.ListArray:
+    """Lines as one list per text; ``docs`` is the text of each line."""
+    return _lists(pa.StructArray.from_arrays(columns, fields=list(kind)),
+                  np.bincount(docs, minlength=n_texts))
+
+
+def _first_words(rarity, similarity: float) -> Column:
+    """UDF: number, set, size, sketch and first words of each line with words.
 
-    With ``similarity`` only the first words, one of which any alike line has too,
-    without those that occur once in the corpus, and none for a line whose set was
-    just described; each is 32 bits of the word's hash, then its place in the line.
-    With ``held`` whole sets, of the lines whose place in that bit filter is set,
-    once a task.
+    Any alike line has one of these words among its own first ones. Each is 32 bits
+    of the word's hash; 0 stands for a word that occurs once in the corpus. A line
+    whose set was just described has none.
     """
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        sent: set[int] = set()
         for batch in batches:
-            for_batch = [pa.array([], LINES_TYPE)]
+            for_batch = [pa.array([], pa.list_(FIRST_WORDS_TYPE))]
             for data, bounds in text_chunks(batch):
                 found = line_sets(data, bounds, rarity.value)
                 size = np.diff(found.starts)
-                wanted = np.ones(len(size), bool)
-                if similarity is not None:
-                    keep = size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
-                    keep *= _first_of_each(found.set_id)
-                else:
-                    keep = size
-                if held is not None:
-                    place = found.set_id.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
-                    wanted = (held.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)
-                              & 1).astype(bool)
-                    ids = found.set_id.tolist()     # one copy of a set from each task is enough
-                    for i in np.flatnonzero(wanted).tolist():
-                        wanted[i] = ids[i] not in sent
-                        sent.add(ids[i])
-                place = np.arange(len(found.words)) - np.repeat(found.starts[:-1], size)
-                sent_words = place < np.repeat(keep * wanted, size)
-                words = found.words[sent_words]
-                if similarity is not None:
-                    shared = words.view(np.uint64) >> np.uint64(58) > 1     # seen more than once
-                    of_line = np.repeat(np.arange(len(size)), size)[sent_words][shared]
-                    keep = np.bincount(of_line, minlength=len(size))
-                    mixed = (words[shared].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
-                    words = (mixed << np.uint64(32)).view(np.int64) | place[sent_words][shared]
-                rows = pa.StructArray.from_arrays(
-                    [pa.array(found.line[wanted]), pa.array(found.set_id[wanted]),
-                     pa.array(size[wanted].astype(np.int32)),
-                     *[pa.array(half[wanted]) for half in found.sketch],
-                     _lists(pa.array(words), keep[wanted])], fields=list(LINES_TYPE.value_type))
-                for_batch.append(_lists(rows, np.bincount(found.doc[wanted],
-                                                          minlength=len(bounds) - 1)))
+                keep = size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
+                keep *= _first_of_each(found.set_id)
+                ends = np.cumsum(keep)
+                words = found.words[np.arange(keep.sum()) + np.repeat(found.starts[:-1] - ends + keep, keep)]
+                words = words.view(np.uint64)
+                short = np.maximum((words * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32), np.uint64(1))
+                short[words >> np.uint64(58) <= 1] = 0
+                for_batch.append(_per_text(
+                    [pa.array(found.line), pa.array(found.set_id), pa.array(size.astype(np.int32)),
+                     *map(pa.array, found.sketch),
+                     _lists(pa.array(short.astype(np.uint32).view(np.int32)), keep)],
+                    FIRST_WORDS_TYPE, found.doc, len(bounds) - 1))
             yield pa.concat_arrays(for_batch)
 
-    return F.arrow_udf(describe, LINES_DDL)
+    return F.arrow_udf(describe, FIRST_WORDS_DDL)
 
 
-def _full_sets(docs: DataFrame, wanted: DataFrame, rarity, text_col: str) -> DataFrame:
-    """(set_id, words) of the wanted sets, read from the texts again.
+def _whole_sets(rarity, held) -> Column:
+    """UDF: the sets whose place in the bit filter ``held`` is set, with all words, once a task."""
+    def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        sent: set[int] = set()
+        for batch in batches:
+            for_batch = [pa.array([], pa.list_(WHOLE_SETS_TYPE))]
+            for data, bounds in text_chunks(batch):
+                found = line_sets(data, bounds, rarity.value)
+                size = np.diff(found.starts)
+                wanted = _is_held(held.value, found.set_id)
+                ids = found.set_id.tolist()     # one copy of a set from each task is enough
+                for i in np.flatnonzero(wanted).tolist():
+                    wanted[i] = ids[i] not in sent
+                    sent.add(ids[i])
+                words = found.words[np.repeat(wanted, size)]
+                for_batch.append(_per_text(
+                    [pa.array(found.set_id[wanted]), _lists(pa.array(words), size[wanted])],
+                    WHOLE_SETS_TYPE, found.doc[wanted], len(bounds) - 1))
+            yield pa.concat_arrays(for_batch)
 
-    A bit filter of fixed size keeps most other lines out of the shuffle.
-    """
-    place = F.shiftrightunsigned("set_id", 64 - FILTER_BITS) + 1
-    parts = wanted.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+    return F.arrow_udf(describe, WHOLE_SETS_DDL)
+
+
+def _bit_filter(hashes: DataFrame):
+    """Broadcast bit filter of fixed size over the 64-bit hashes in the only column."""
+    place = F.shiftrightunsigned(hashes.columns[0], 64 - FILTER_BITS) + 1
+    parts = hashes.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
     bits = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
     for row in parts:
         start = (row["part"] - 1) * 4096
         bits[start:start + 4096] = np.frombuffer(row["bits"], np.uint8)
-    held = docs.sparkSession.sparkContext.broadcast(bits)
-    lines = docs.select(F.explode(_per_line(rarity, None, held)(text_col)).alias("l"))
+    return hashes.sparkSession.sparkContext.broadcast(bits)
+
+
+def _is_held(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    place = hashes.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _full_sets(docs: DataFrame, wanted: DataFrame, rarity, text_col: str) -> DataFrame:
+    """(set_id, words) of the wanted sets, read from the texts again.
+
+    A bit filter keeps most other lines out of the shuffle.
+    """
+    lines = docs.select(F.explode(_whole_sets(rarity, _bit_filter(wanted))(text_col)).alias("l"))
     return (lines.select("l.set_id", "l.words").join(wanted, "set_id", "left_semi")
             .dropDuplicates(["set_id"]))
 
 
+def _docs_with(docs: DataFrame, doc_key: Column, wanted: DataFrame, sets: DataFrame) -> DataFrame:
+    """The documents where the wanted sets stand first, and maybe a few others."""
+    held = _bit_filter(sets.select("set_id", "first.doc_key").join(wanted, "set_id", "left_semi")
+                       .select("doc_key"))
+
+    @F.arrow_udf("boolean")
+    def is_held(keys: pa.Array) -> pa.Array:
+        return pa.array(_is_held(held.value, keys.to_numpy()))
+
+    return docs.where(is_held(doc_key))
+
+
 def _alike(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """set_id of the later lines in ``pairs(set_id, earlier_id)`` that are alike."""
     # Both sides read ``sets`` alike, so Spark shuffles them once.
@@ -226,32 +280,47 @@ def _buffered(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 def _likely_pairs(similarity: float, head: int, most: int):
     """Compare each line with the ``head`` earliest ones that share one of its first words.
 
-    For rows (word, set_id, size, place, sketch0, sketch1), sorted by word, then by order of
+    For rows (posting, set_id, sketch0, sketch1), sorted by word, then by order of
     the lines. Gives pairs (set_id, earlier_id) that pass the length, position and
     sketch filters. A line stops after ``most`` of them; its row (set_id, word),
     and that of a line behind the head, tells that other lines may be alike too.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = np.zeros((0, 6), np.int64)
+        first = np.zeros((0, 4), np.int64)
         for new in _buffered(batches):
-            before = len(first) if len(first) and first[0, 0] == new[0, 0] else 0
+            before = len(first) if len(first) and first[0, 0] >> 32 == new[0, 0] >> 32 else 0
             rows = np.concatenate([first[:before], new])
-            word, set_id, size, place, *sketch = np.ascontiguousarray(rows.T)
+            posting, set_id, sketch, half = np.ascontiguousarray(rows.T)
+            word, size = posting >> 32, posting >> 16 & 0xFFFF
+            rest = size - (posting & 0xFFFF)
+            may_differ = size * ((1 - similarity) / (1 + similarity)) + 1e-9
             begins = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
             start = np.repeat(begins, np.diff(begins, append=len(rows)))
             found, later, earlier = np.zeros(len(rows), np.int64), [set_id[:0]], [set_id[:0]]
-            own = np.arange(before, len(rows))
+            # Lines with most others before them come first, so those still to compare are one slice.
+            own = before + np.argsort((start - np.arange(len(rows)))[before:], kind="stable")
             for i in range(head):
-                own = own[(own - start[own] > i) & (found[own] < most)]
-                if not len(own):
+                if i & (i - 1) == 0:        # ever more rarely, leave out lines that have enough
+                    own = own[found[own] < most]
+                    begin, own_sketch, ahead = start[own], sketch[own], start[own] - own
+                    # An alike line has at most size / similarity words.
+                    limit = size[own] * ((1 - similarity) / similarity) + 1e-6
+                    limit = np.minimum(limit, 64).astype(np.uint8)
+                n = np.searchsorted(ahead, -i)
+                if not n:
                     break
-                other = start[own] + i
-                low, high = (np.bitwise_count((half[own] ^ half[other]).view(np.uint64)) for half in sketch)
-                differ = low.astype(np.int64) + high
-                near = differ <= (size[own] + size[other]) * ((1 - similarity) / (1 + similarity)) + 1e-9
+                other = begin[:n] + i
+                # The first half of the sketch rules out most lines.
+                near = np.flatnonzero(np.bitwise_count((own_sketch[:n] ^ sketch[other]).view(np.uint64))
+                                      <= limit[:n])
+                near = near[found[own[near]] < most]
                 a, b = own[near], other[near]
-                rest = np.minimum(size[a] - place[a], size[b] - place[b])
-                alike = ((rest >= (size[a] + size[b]) * (similarity / (1 + similarity)) - 1e-9)
+                second = np.where(np.minimum(size[a], size[b]) > SHORT, half[a] ^ half[b], 0).view(np.uint64)
+                differ = (np.bitwise_count((sketch[a] ^ sketch[b]).view(np.uint64) ^ second)
+                          + np.bitwise_count(second))
+                alike = ((differ <= may_differ[a] + may_differ[b])
+                         & (np.minimum(rest[a], rest[b])
+                            >= (size[a] + size[b]) * (similarity / (1 + similarity)) - 1e-9)
                          & (np.minimum(size[a], size[b])
                             >= similarity * np.maximum(size[a], size[b]) - 1e-9))
                 a, b = a[alike], b[alike]
@@ -275,18 +344,24 @@ def _remaining_pairs(postings: DataFrame, crowded: DataFrame, similarity: float)
     """All likely pairs of the ``crowded`` lines and words with earlier lines."""
     order = F.struct("id", "line", "set_id").alias("order")
     line = F.struct(order, "set_id", "size", "place", "sketch0", "sketch1").alias("x")
-    row = postings.select("word", line, "set_id")
+    row = postings.select(
+        F.shiftright("posting", 32).cast("int").alias("word"), "id", "line", "set_id",
+        F.shiftright("posting", 16).bitwiseAND(0xFFFF).alias("size"),
+        F.col("posting").bitwiseAND(0xFFFF).alias("place"), "sketch0", "sketch1"
+    ).select("word", line, "set_id")
     later = row.join(crowded, ["word", "set_id"], "left_semi").select("word", F.col("x").alias("a"))
     earlier = row.join(crowded.select("word").distinct(), "word", "left_semi").select(
         "word", F.col("x").alias("b"))
     sizes = F.col("a.size") + F.col("b.size")
     rest = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    second = F.when(F.least("a.size", "b.size") > SHORT,
+                    F.col("a.sketch1").bitwiseXOR(F.col("b.sketch1"))).otherwise(F.lit(0).cast("long"))
     return later.join(earlier, "word").where(
         (F.col("b.order") < F.col("a.order"))
         & (rest >= sizes * (similarity / (1 + similarity)) - 1e-9)
         & (F.least("a.size", "b.size") >= similarity * F.greatest("a.size", "b.size") - 1e-9)
-        & (F.bit_count(F.col("a.sketch0").bitwiseXOR(F.col("b.sketch0")))
-           + F.bit_count(F.col("a.sketch1").bitwiseXOR(F.col("b.sketch1")))
+        & (F.bit_count(F.col("a.sketch0").bitwiseXOR(F.col("b.sketch0")).bitwiseXOR(second))
+           + F.bit_count(second)
            <= sizes * ((1 - similarity) / (1 + similarity)) + 1e-9)
     ).select("a.set_id", F.col("b.set_id").alias("earlier_id")).distinct()
 
@@ -304,26 +379,32 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     rarity = docs.sparkSession.sparkContext.broadcast(word_rarity(docs, text_col))
     lines = materialize(
         docs.select(F.col(id_col).alias("id"), key.alias("doc_key"),
-                    F.explode(_per_line(rarity, similarity)(text_col)).alias("l"))
+                    F.explode(_first_words(rarity, similarity)(text_col)).alias("l"))
         .select(F.struct("id", "l.line", "doc_key").alias("at"), "l.set_id", "l.size", "l.sketch0",
                 "l.sketch1", "l.words"), "lines")
     sets = materialize(lines.groupBy("set_id").agg(
         F.min("at").alias("first"), F.max("size").alias("size"), F.max("sketch0").alias("sketch0"),
         F.max("sketch1").alias("sketch1"), F.max("words").alias("words")), "first-lines")
 
-    # Every set under each of its first words; earlier lines come first.
-    postings = sets.withColumn("w", F.explode("words")).select(
-        F.shiftright("w", 32).cast("int").alias("word"), "first.id", "first.line", "set_id", "size",
-        F.col("w").bitwiseAND(0xFFFFFFFF).cast("int").alias("place"), "sketch0", "sketch1")
+    # Every set under each of its first words; earlier lines come first. One number holds
+    # the word, the size of the set and the word's place in it.
+    long_line = F.col("size") > MOST_WORDS
+    postings = sets.select("*", F.posexplode("words").alias("place", "word")).where("word <> 0").select(
+        F.shiftleft(F.col("word").cast("long"), 32)
+        .bitwiseOR(F.shiftleft(F.when(long_line, MOST_WORDS).otherwise(F.col("size")).cast("long"), 16))
+        .bitwiseOR(F.when(long_line, 0).otherwise(F.col("place")).cast("long")).alias("posting"),
+        "first.id", "first.line", "set_id", "sketch0", "sketch1")
+    word = F.shiftright("posting", 32)
     found = materialize(
-        postings.repartition("word").sortWithinPartitions("word", "id", "line", "set_id")
-        .select("word", "set_id", "size", "place", "sketch0", "sketch1")
+        postings.repartition(word).sortWithinPartitions(word, "id", "line", "set_id")
+        .select("posting", "set_id", "sketch0", "sketch1")
         .mapInArrow(_likely_pairs(similarity, head, most), "set_id long, earlier_id long, word int"),
         "likely-pairs")
 
-    def alike(pairs: DataFrame) -> DataFrame:
+    def alike(pairs: DataFrame, few: bool = False) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("set_id", "earlier_id")).alias("set_id")).distinct()
-        whole = materialize(_full_sets(docs, wanted, rarity, text_col), "line-sets")
+        source = _docs_with(docs, key, wanted, sets) if few else docs
+        whole = materialize(_full_sets(source, wanted, rarity, text_col), "line-sets")
         return materialize(_alike(pairs, whole, similarity), "alike-lines")
 
     matched = alike(found.where("earlier_id is not null").select("set_id", "earlier_id").distinct())
@@ -332,13 +413,14 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
         matched, "set_id", "left_anti"), "crowded-lines")
     if not crowded.isEmpty():
         matched = matched.union(alike(materialize(_remaining_pairs(postings, crowded, similarity),
-                                                  "remaining-pairs"))).distinct()
+                                                  "remaining-pairs"), few=True)).distinct()
 
-    later = lines.select("at", "set_id").join(sets.select("set_id", "first"), "set_id").join(
+    first = sets.select("set_id", F.col("first.doc_key").alias("first_key"),
+                        F.col("first.line").alias("first_line"))
+    later = lines.select("at.doc_key", "at.line", "set_id").join(first, "set_id").join(
         matched.withColumn("alike", F.lit(True)), "set_id", "left")
-    return (later.where(F.col("alike") | ~F.col("at").eqNullSafe(F.col("first")))
-            .groupBy(F.col("at.doc_key").alias("doc_key"))
-            .agg(F.collect_set("at.line").alias("removed")))
+    return (later.where("alike or doc_key <> first_key or line <> first_line")
+            .groupBy("doc_key").agg(F.collect_set("line").alias("removed")))
 
 
 def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY,

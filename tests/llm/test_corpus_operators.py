@@ -364,6 +364,33 @@ def test_preference_pairs_share_their_prompt(spark):
     assert Counter(r["prompt_turns"] for r in got.values()) == {1: 2, 0: 1, 2: 1}
 
 
+def test_long_and_short_lines_with_small_sketches_match_brute_force(spark):
+    """Short lines carry half a sketch; the number of words in very long ones is capped."""
+    rng = random.Random(5)
+    vocabulary = [f"w{i}" for i in range(600)]
+    lines = []
+    for _ in range(60):
+        own = rng.sample(vocabulary, rng.randrange(56, 76))
+        changed = own[rng.randrange(0, 12):] + rng.sample(vocabulary, rng.randrange(0, 6))
+        lines += [" ".join(own), " ".join(changed)]
+    rng.shuffle(lines)
+    long = [f"v{i}" for i in range(line_dedup.MOST_WORDS + 5000)]
+    lines += [" ".join(long), " ".join(long[4000:]), " ".join(long[:40000])]
+    sets = [set(line.split()) for line in lines]
+    want = {i for i, own in enumerate(sets)
+            if any(len(own & s) >= 0.8 * len(own | s) - 1e-9 for s in sets[:i])}
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id int, text string")
+    for head, most in ((line_dedup.HEAD, line_dedup.MOST_FOUND), (1, 1)):
+        got = line_dedup.remove_repeated_lines(table, head=head, most=most).where("n_removed_lines > 0")
+        assert {r["doc_id"] for r in got.collect()} == want
+
+    data = "\n".join(lines).encode()
+    found = line_dedup.line_sets(np.frombuffer(data, np.uint8), np.array([0, len(data)]),
+                                 np.ones(1 << line_dedup.COUNT_BITS, np.uint8))
+    short = np.diff(found.starts) <= line_dedup.SHORT
+    assert short.any() and not found.sketch[1][short].any() and found.sketch[1][~short].all()
+
+
 def test_lines_behind_the_first_with_a_word_are_compared_too(spark):
     """With few first lines per word, most pairs take the second way."""
     rng = random.Random(8)
