@@ -22,22 +22,26 @@ _LEDGER_SCHEMA = T.StructType([T.StructField("batch_id", T.StringType()),
 
 
 class BatchStore:
-    """Batches of rows under ``root``: ``data/<batch>/<attempt>`` plus a ledger."""
+    """Batches of rows under ``root``: ``data/<batch>/<attempt>`` plus a ledger.
+
+    Spark skips folders whose names begin with an underscore, so the ledger does
+    not get in the way of reading ``root`` as plain Parquet.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.spark = spark
         self.root = root
         self.schema = schema
 
-    def _ledger_path(self) -> str:
-        return os.path.join(self.root, "ledger")
-
-    def applied(self) -> DataFrame:
-        """(batch_id, path) of every recorded batch, one folder per batch."""
+    def _ledger(self, name: str = "_ledger") -> DataFrame:
         try:
-            ledger = self.spark.read.schema(_LEDGER_SCHEMA).parquet(self._ledger_path())
+            return self.spark.read.schema(_LEDGER_SCHEMA).parquet(os.path.join(self.root, name))
         except AnalysisException:
             return self.spark.createDataFrame([], _LEDGER_SCHEMA)
+
+    def applied(self) -> DataFrame:
+        """(batch_id, path) of every recorded batch, one folder per batch."""
+        ledger = self._ledger().union(self._ledger("ledger"))    # the name in older stores
         return ledger.groupBy("batch_id").agg(F.min("path").alias("path"))
 
     def is_applied(self, batch_id: str) -> bool:
@@ -51,7 +55,7 @@ class BatchStore:
                             f"attempt={uuid.uuid4().hex}")
         rows.select(*[f.name for f in self.schema.fields]).write.parquet(path)
         self.spark.createDataFrame([(batch_id, path)], _LEDGER_SCHEMA).write.mode("append") \
-            .parquet(self._ledger_path())
+            .parquet(os.path.join(self.root, "_ledger"))
         return True
 
     def read(self, batch_id: str | None = None) -> DataFrame:
