@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -189,13 +190,19 @@ def _first_words(rarity, similarity: float) -> Column:
     return F.arrow_udf(describe, FIRST_WORDS_DDL)
 
 
-def _whole_sets(rarity, held) -> Column:
-    """UDF: the sets whose place in the bit filter ``held`` is set, with all words, once a task."""
-    def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _whole_sets(rarity, held, held_docs=None) -> Column:
+    """UDF: the sets whose place in the bit filter ``held`` is set, with all words, once a task.
+
+    Takes texts and document keys. Only texts whose key is in ``held_docs``, if given, are read.
+    """
+    def describe(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         sent: set[int] = set()
-        for batch in batches:
+        for texts, keys in batches:
+            if held_docs is not None:
+                wanted = pa.array(_is_held(held_docs.value, keys.to_numpy()))
+                texts = pc.if_else(wanted, texts, pa.scalar(None, texts.type))
             for_batch = [pa.array([], pa.list_(WHOLE_SETS_TYPE))]
-            for data, bounds in text_chunks(batch):
+            for data, bounds in text_chunks(texts):
                 found = line_sets(data, bounds, rarity.value)
                 size = np.diff(found.starts)
                 wanted = _is_held(held.value, found.set_id)
@@ -229,27 +236,25 @@ def _is_held(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _full_sets(docs: DataFrame, wanted: DataFrame, rarity, text_col: str) -> DataFrame:
+def _full_sets(docs: DataFrame, doc_key: Column, wanted: DataFrame, rarity, text_col: str,
+               held_docs=None) -> DataFrame:
     """(set_id, words) of the wanted sets, read from the texts again.
 
-    A bit filter keeps most other lines out of the shuffle.
+    A bit filter keeps most other lines out of the shuffle. Texts are chosen by
+    ``held_docs`` where they are read, as each further Python step in a task takes
+    a worker with its own memory.
     """
-    lines = docs.select(F.explode(_whole_sets(rarity, _bit_filter(wanted))(text_col)).alias("l"))
+    whole_sets = _whole_sets(rarity, _bit_filter(wanted), held_docs)
+    lines = docs.select(F.explode(whole_sets(text_col, doc_key)).alias("l"))
     return (lines.select("l.set_id", "l.words").join(wanted, "set_id", "left_semi")
             .dropDuplicates(["set_id"]))
 
 
-def _docs_with(docs: DataFrame, doc_key: Column, wanted: DataFrame, sets: DataFrame) -> DataFrame:
-    """The documents where the wanted sets stand first, and maybe a few others."""
-    held = _bit_filter(sets.select("set_id", "first.doc_key").join(wanted, "set_id", "left_semi")
+def _docs_with(wanted: DataFrame, sets: DataFrame):
+    """Bit filter of the keys of the documents where the wanted sets stand first."""
+    return _bit_filter(sets.select("set_id", "first.doc_key").join(wanted, "set_id", "left_semi")
                        .select("doc_key"))
 
-    @F.arrow_udf("boolean")
-    def is_held(keys: pa.Array) -> pa.Array:
-        return pa.array(_is_held(held.value, keys.to_numpy()))
-
-    return docs.where(is_held(doc_key))
-
 
 def _alike(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """set_id of the later lines in ``pairs(set_id, earlier_id)`` that are alike."""
@@ -403,8 +408,8 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
 
     def alike(pairs: DataFrame, few: bool = False) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("set_id", "earlier_id")).alias("set_id")).distinct()
-        source = _docs_with(docs, key, wanted, sets) if few else docs
-        whole = materialize(_full_sets(source, wanted, rarity, text_col), "line-sets")
+        whole = materialize(_full_sets(docs, key, wanted, rarity, text_col,
+                                       _docs_with(wanted, sets) if few else None), "line-sets")
         return materialize(_alike(pairs, whole, similarity), "alike-lines")
 
     matched = alike(found.where("earlier_id is not null").select("set_id", "earlier_id").distinct())
@@ -441,6 +446,8 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY,
             out.append(text)
         return pa.array(out, pa.string())
 
+    # Otherwise a filter on the text would make Spark cut every text twice, in two workers.
+    kept_lines = kept_lines.asNondeterministic()
     removed = materialize(repeated_lines(docs, similarity, id_col, text_col, head, most),
                           "removed-lines")
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")

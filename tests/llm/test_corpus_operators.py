@@ -9,6 +9,7 @@ import os
 import random
 import re
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
@@ -403,3 +404,28 @@ def test_lines_behind_the_first_with_a_word_are_compared_too(spark):
     for head, most in ((1, 9), (3, 1), (64, 64)):
         got = line_dedup.remove_repeated_lines(table, head=head, most=most).where("n_removed_lines > 0")
         assert {r["doc_id"] for r in got.collect()} == want
+
+
+def test_each_step_over_lines_needs_one_python_worker_per_task(spark, monkeypatch, capsys):
+    def python_steps(df):
+        capsys.readouterr()
+        df.explain()
+        return capsys.readouterr().out.count("ArrowEvalPython")
+
+    steps, write = {}, line_dedup.materialize
+
+    def written(df, name):
+        steps.setdefault(name, []).append(python_steps(df))
+        return write(df, name)
+
+    monkeypatch.setattr(line_dedup, "materialize", written)
+    # With one line per word to compare with, many lines take the second way too.
+    monkeypatch.setattr(line_dedup, "remove_repeated_lines",
+                        partial(line_dedup.remove_repeated_lines, head=1, most=1))
+    rng = random.Random(8)
+    lines = [" ".join(rng.sample(BASE.split(), rng.randrange(20, 25))) for _ in range(80)]
+    docs = spark.createDataFrame([(i, x, len(x)) for i, x in enumerate(lines)],
+                                 "doc_id int, text string, n_chars long")
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    assert 0 < kept.count() < len(lines)
+    assert steps["line-sets"] == [1, 1] and python_steps(kept) == 1
