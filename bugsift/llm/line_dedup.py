@@ -17,12 +17,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from bugsift.llm.contamination import gram_hashes
-from bugsift.llm.word_arrays import lines_with_words, split_words, text_chunks
+from bugsift.llm.word_arrays import lines_with_words, split_words, text_chunks, text_lines
 from bugsift.session import materialize
 
 SIMILARITY = 0.8
@@ -31,7 +31,7 @@ BLOCK = 4096            # counts sent together
 HEAD = 4096             # earliest lines with a word that all others with it are compared with first
 MOST_FOUND = 4          # of these, how many likely matches are looked at first
 BUFFER = 100_000        # rows compared together
-FILTER_BITS = 24        # size of the bit filter for lines to compare in full
+FILTER_BITS = 26        # size of the bit filter for lines to compare in full: 8 MB
 SHORT = 64              # lines of up to so many words have a sketch of 64 bits
 MOST_WORDS = 0xFFFF     # longer lines are matched by their size as if they had so many words
 
@@ -190,30 +190,31 @@ def _first_words(rarity, similarity: float) -> Column:
     return F.arrow_udf(describe, FIRST_WORDS_DDL)
 
 
-def _whole_sets(rarity, held, held_docs=None) -> Column:
-    """UDF: the sets whose place in the bit filter ``held`` is set, with all words, once a task.
+def _line_key(doc_key, line):
+    """Number of a line for the bit filter, from Spark columns or arrays of 64-bit numbers."""
+    if isinstance(doc_key, Column):
+        return doc_key.bitwiseXOR(F.shiftleft(line.cast("long"), 40))
+    return doc_key ^ line << 40
 
-    Takes texts and document keys. Only texts whose key is in ``held_docs``, if given, are read.
+
+def _whole_sets(rarity, held) -> Column:
+    """UDF: the sets, with all words, of the lines whose place in the bit filter ``held`` is set.
+
+    Takes texts and document keys. Only these lines are split into words.
     """
     def describe(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        sent: set[int] = set()
         for texts, keys in batches:
-            if held_docs is not None:
-                wanted = pa.array(_is_held(held_docs.value, keys.to_numpy()))
-                texts = pc.if_else(wanted, texts, pa.scalar(None, texts.type))
-            for_batch = [pa.array([], pa.list_(WHOLE_SETS_TYPE))]
+            for_batch, keys = [pa.array([], pa.list_(WHOLE_SETS_TYPE))], keys.to_numpy()
             for data, bounds in text_chunks(texts):
-                found = line_sets(data, bounds, rarity.value)
-                size = np.diff(found.starts)
-                wanted = _is_held(held.value, found.set_id)
-                ids = found.set_id.tolist()     # one copy of a set from each task is enough
-                for i in np.flatnonzero(wanted).tolist():
-                    wanted[i] = ids[i] not in sent
-                    sent.add(ids[i])
-                words = found.words[np.repeat(wanted, size)]
+                text, number, begins = text_lines(data, bounds)
+                wanted = _is_held(held.value, _line_key(keys[text], number))
+                keys = keys[len(bounds) - 1:]
+                size = np.diff(begins, append=len(data))
+                found = line_sets(data[np.repeat(wanted, size)],
+                                  np.concatenate([[0], np.cumsum(size[wanted])]), rarity.value)
                 for_batch.append(_per_text(
-                    [pa.array(found.set_id[wanted]), _lists(pa.array(words), size[wanted])],
-                    WHOLE_SETS_TYPE, found.doc[wanted], len(bounds) - 1))
+                    [pa.array(found.set_id), _lists(pa.array(found.words), np.diff(found.starts))],
+                    WHOLE_SETS_TYPE, text[wanted][found.doc], len(bounds) - 1))
             yield pa.concat_arrays(for_batch)
 
     return F.arrow_udf(describe, WHOLE_SETS_DDL)
@@ -236,26 +237,20 @@ def _is_held(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _full_sets(docs: DataFrame, doc_key: Column, wanted: DataFrame, rarity, text_col: str,
-               held_docs=None) -> DataFrame:
-    """(set_id, words) of the wanted sets, read from the texts again.
+def _full_sets(docs: DataFrame, doc_key: Column, wanted: DataFrame, sets: DataFrame, rarity,
+               text_col: str) -> DataFrame:
+    """(set_id, words) of the wanted sets, read again from the lines where they stand first.
 
-    A bit filter keeps most other lines out of the shuffle. Texts are chosen by
-    ``held_docs`` where they are read, as each further Python step in a task takes
-    a worker with its own memory.
+    A bit filter of these lines keeps nearly all others from being split and shuffled.
     """
-    whole_sets = _whole_sets(rarity, _bit_filter(wanted), held_docs)
+    places = sets.select("set_id", "first").join(wanted, "set_id", "left_semi").select(
+        _line_key(F.col("first.doc_key"), F.col("first.line")).alias("place"))
+    whole_sets = _whole_sets(rarity, _bit_filter(places))
     lines = docs.select(F.explode(whole_sets(text_col, doc_key)).alias("l"))
     return (lines.select("l.set_id", "l.words").join(wanted, "set_id", "left_semi")
             .dropDuplicates(["set_id"]))
 
 
-def _docs_with(wanted: DataFrame, sets: DataFrame):
-    """Bit filter of the keys of the documents where the wanted sets stand first."""
-    return _bit_filter(sets.select("set_id", "first.doc_key").join(wanted, "set_id", "left_semi")
-                       .select("doc_key"))
-
-
 def _alike(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """set_id of the later lines in ``pairs(set_id, earlier_id)`` that are alike."""
     # Both sides read ``sets`` alike, so Spark shuffles them once.
@@ -307,27 +302,32 @@ def _likely_pairs(similarity: float, head: int, most: int):
             for i in range(head):
                 if i & (i - 1) == 0:        # ever more rarely, leave out lines that have enough
                     own = own[found[own] < most]
-                    begin, own_sketch, ahead = start[own], sketch[own], start[own] - own
+                    begin, own_sketch, own_half = start[own], sketch[own], half[own]
+                    ahead = begin - own
                     # An alike line has at most size / similarity words.
                     limit = size[own] * ((1 - similarity) / similarity) + 1e-6
-                    limit = np.minimum(limit, 64).astype(np.uint8)
+                    limit = np.minimum(limit, 128).astype(np.uint8)
                 n = np.searchsorted(ahead, -i)
                 if not n:
                     break
                 other = begin[:n] + i
-                # The first half of the sketch rules out most lines.
-                near = np.flatnonzero(np.bitwise_count((own_sketch[:n] ^ sketch[other]).view(np.uint64))
-                                      <= limit[:n])
-                near = near[found[own[near]] < most]
+                # The first half of the sketch rules out most lines, the second most long ones.
+                differ = own_sketch[:n] ^ sketch[other]
+                near = np.flatnonzero(np.bitwise_count(differ.view(np.uint64)) <= limit[:n])
+                a, b = own_half[near], half[other[near]]
+                second = np.where((a != 0) & (b != 0), a ^ b, 0).view(np.uint64)
+                near = near[np.bitwise_count(differ[near].view(np.uint64) ^ second)
+                            + np.bitwise_count(second) <= limit[near]]
                 a, b = own[near], other[near]
+                alike = ((np.minimum(size[a], size[b]) >= similarity * np.maximum(size[a], size[b]) - 1e-9)
+                         & (found[a] < most))
+                a, b = a[alike], b[alike]
                 second = np.where(np.minimum(size[a], size[b]) > SHORT, half[a] ^ half[b], 0).view(np.uint64)
                 differ = (np.bitwise_count((sketch[a] ^ sketch[b]).view(np.uint64) ^ second)
                           + np.bitwise_count(second))
                 alike = ((differ <= may_differ[a] + may_differ[b])
                          & (np.minimum(rest[a], rest[b])
-                            >= (size[a] + size[b]) * (similarity / (1 + similarity)) - 1e-9)
-                         & (np.minimum(size[a], size[b])
-                            >= similarity * np.maximum(size[a], size[b]) - 1e-9))
+                            >= (size[a] + size[b]) * (similarity / (1 + similarity)) - 1e-9))
                 a, b = a[alike], b[alike]
                 found[a] += 1
                 later.append(set_id[a])
@@ -347,16 +347,14 @@ def _likely_pairs(similarity: float, head: int, most: int):
 
 def _remaining_pairs(postings: DataFrame, crowded: DataFrame, similarity: float) -> DataFrame:
     """All likely pairs of the ``crowded`` lines and words with earlier lines."""
+    word = F.shiftright("posting", 32).cast("int")
     order = F.struct("id", "line", "set_id").alias("order")
-    line = F.struct(order, "set_id", "size", "place", "sketch0", "sketch1").alias("x")
-    row = postings.select(
-        F.shiftright("posting", 32).cast("int").alias("word"), "id", "line", "set_id",
-        F.shiftright("posting", 16).bitwiseAND(0xFFFF).alias("size"),
-        F.col("posting").bitwiseAND(0xFFFF).alias("place"), "sketch0", "sketch1"
-    ).select("word", line, "set_id")
-    later = row.join(crowded, ["word", "set_id"], "left_semi").select("word", F.col("x").alias("a"))
+    line = F.struct(order, "set_id", F.shiftright("posting", 16).bitwiseAND(0xFFFF).alias("size"),
+                    F.col("posting").bitwiseAND(0xFFFF).alias("place"), "sketch0", "sketch1")
+    row = postings.withColumn("word", word)
+    later = row.join(crowded, ["word", "set_id"], "left_semi").select("word", line.alias("a"))
     earlier = row.join(crowded.select("word").distinct(), "word", "left_semi").select(
-        "word", F.col("x").alias("b"))
+        "word", line.alias("b"))
     sizes = F.col("a.size") + F.col("b.size")
     rest = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
     second = F.when(F.least("a.size", "b.size") > SHORT,
@@ -399,17 +397,20 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
         .bitwiseOR(F.shiftleft(F.when(long_line, MOST_WORDS).otherwise(F.col("size")).cast("long"), 16))
         .bitwiseOR(F.when(long_line, 0).otherwise(F.col("place")).cast("long")).alias("posting"),
         "first.id", "first.line", "set_id", "sketch0", "sketch1")
-    word = F.shiftright("posting", 32)
+    # Word and id, where it is a number, sort as one number first: comparing rows takes much longer.
+    word, number = F.shiftright("posting", 32), F.lit(0).cast("long")
+    if isinstance(docs.schema[id_col].dataType, IntegralType):
+        number = F.least(F.greatest(F.col("id").cast("long"), number), F.lit(0xFFFFFFFF))
     found = materialize(
-        postings.repartition(word).sortWithinPartitions(word, "id", "line", "set_id")
+        postings.repartition(word)
+        .sortWithinPartitions(F.shiftleft(word, 32).bitwiseOR(number), "id", "line", "set_id")
         .select("posting", "set_id", "sketch0", "sketch1")
         .mapInArrow(_likely_pairs(similarity, head, most), "set_id long, earlier_id long, word int"),
         "likely-pairs")
 
-    def alike(pairs: DataFrame, few: bool = False) -> DataFrame:
+    def alike(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("set_id", "earlier_id")).alias("set_id")).distinct()
-        whole = materialize(_full_sets(docs, key, wanted, rarity, text_col,
-                                       _docs_with(wanted, sets) if few else None), "line-sets")
+        whole = materialize(_full_sets(docs, key, wanted, sets, rarity, text_col), "line-sets")
         return materialize(_alike(pairs, whole, similarity), "alike-lines")
 
     matched = alike(found.where("earlier_id is not null").select("set_id", "earlier_id").distinct())
@@ -418,7 +419,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
         matched, "set_id", "left_anti"), "crowded-lines")
     if not crowded.isEmpty():
         matched = matched.union(alike(materialize(_remaining_pairs(postings, crowded, similarity),
-                                                  "remaining-pairs"), few=True)).distinct()
+                                                  "remaining-pairs"))).distinct()
 
     first = sets.select("set_id", F.col("first.doc_key").alias("first_key"),
                         F.col("first.line").alias("first_line"))

@@ -14,19 +14,15 @@ import pyarrow as pa
 from bugsift.llm.documents import WORD_BYTES
 
 CHUNK_BYTES = 1 << 19       # texts described together hold about so many bytes
-PIECE = 1 << 15             # bytes summed at a time
-MASK = (1 << 64) - 1
-MULTIPLIER = 0x9E3779B97F4A7C15
-INVERSE = pow(MULTIPLIER, -1, 1 << 64)
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# _FIRST_BYTES[n] keeps the first n bytes of a run of 8.
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
-def _powers(base: int) -> np.ndarray:
-    powers = np.full(PIECE, base, np.uint64)
-    powers[0] = 1
-    return np.cumprod(powers)
-
-
-_POWERS, _INVERSES = _powers(MULTIPLIER), _powers(INVERSE)
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """Spread each number over 64 bits; different ones stay different."""
+    values = (values ^ values >> np.uint64(32)) * MULTIPLIER
+    return values ^ values >> np.uint64(29)
 
 
 def text_chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -48,46 +44,48 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def split_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First byte and 64-bit hash of every word. No word crosses ``bounds``.
 
-    A word's hash is a polynomial in its bytes, taken from running sums.
+    Words are read 8 bytes at a time; those of up to 8 bytes never share a hash.
     """
-    folded = np.frombuffer(data.tobytes().translate(WORD_BYTES), np.uint8)
-    inside = folded != 32
-    first, last = inside.copy(), inside.copy()
-    first[1:] &= ~inside[:-1]
-    last[:-1] &= ~inside[1:]
-    between = bounds[(bounds > 0) & (bounds < len(data))]
-    first[between], last[between - 1] = inside[between], inside[between - 1]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-
-    before, after, scale = (np.empty(len(starts), np.uint64) for _ in range(3))
-    total, power, inverse = 0, 1, 1
-    sums = np.zeros(PIECE + 1, np.uint64)
-    for at in range(0, len(data), PIECE):
-        values = folded[at:at + PIECE]
-        np.cumsum(values * _POWERS[:len(values)], out=sums[1:len(values) + 1])
-        own = slice(*np.searchsorted(starts, [at, at + PIECE]))
-        place = starts[own] - at
-        before[own] = sums[place] * np.uint64(power) + np.uint64(total)
-        scale[own] = _INVERSES[place] * np.uint64(inverse)
-        own = slice(*np.searchsorted(ends, [at + 1, at + PIECE + 1]))
-        after[own] = sums[ends[own] - at] * np.uint64(power) + np.uint64(total)
-        total = (total + int(sums[len(values)]) * power) & MASK
-        power = power * pow(MULTIPLIER, PIECE, 1 << 64) & MASK
-        inverse = inverse * pow(INVERSE, PIECE, 1 << 64) & MASK
-    hashes = (after - before) * scale
-    return starts, hashes ^ hashes >> np.uint64(32)
+    folded = b" " + data.tobytes().translate(WORD_BYTES) + b" " * 8
+    inside = np.frombuffer(folded, np.uint8) != 32
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    cuts = np.unique(bounds)
+    cuts = cuts[inside[cuts] & inside[cuts + 1]]
+    starts = np.insert(starts, np.searchsorted(starts, cuts), cuts)
+    ends = np.insert(ends, np.searchsorted(ends, cuts), cuts)
+
+    runs = np.ndarray(len(data) + 1, "<u8", folded, offset=1, strides=(1,))
+    sizes = ends - starts
+    hashes = runs[starts] & _FIRST_BYTES[np.minimum(sizes, 8)]
+    long = np.flatnonzero(sizes > 8)
+    if len(long):
+        more = (sizes[long] - 1) >> 3       # runs behind the first
+        begins = np.cumsum(more) - more
+        nth = np.arange(1, more.sum() + 1) - np.repeat(begins, more)
+        rest = np.repeat(sizes[long], more) - 8 * nth
+        values = runs[np.repeat(starts[long], more) + 8 * nth] & _FIRST_BYTES[np.minimum(rest, 8)]
+        hashes[long] = _mixed(hashes[long]) + np.add.reduceat(
+            _mixed(values ^ nth.astype(np.uint64) * MULTIPLIER), begins)
+    return starts, _mixed(hashes)
+
+
+def text_lines(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, number in the text and first byte of every line."""
+    breaks = np.flatnonzero(data == 10)
+    text = np.searchsorted(bounds, breaks, "right") - 1
+    number = np.arange(1, len(breaks) + 1) - np.searchsorted(breaks, bounds)[text]
+    # The first line of a text stands before those that follow its line breaks.
+    texts = np.arange(len(bounds) - 1)
+    place = np.searchsorted(text, texts)
+    return (np.insert(text, place, texts), np.insert(number, place, 0),
+            np.insert(breaks + 1, place, bounds[:-1]))
 
 
 def lines_with_words(data: np.ndarray, bounds: np.ndarray, word_starts: np.ndarray
                      ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, number in the text and number of words of every line that has a word."""
-    breaks = np.flatnonzero(data == 10)
-    text = np.searchsorted(bounds, breaks, "right") - 1
-    number = np.arange(1, len(breaks) + 1) - np.searchsorted(breaks, bounds[text])
-    texts = np.arange(len(bounds) - 1)
-    text, number = np.concatenate([texts, text]), np.concatenate([np.zeros_like(texts), number])
-    order = np.lexsort((number, text))
-    begins = np.concatenate([bounds[:-1], breaks + 1])[order]
+    text, number, begins = text_lines(data, bounds)
     words = np.diff(np.searchsorted(word_starts, begins), append=len(word_starts))
     used = words > 0
-    return text[order][used], number[order][used], words[used]
+    return text[used], number[used], words[used]

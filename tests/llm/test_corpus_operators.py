@@ -12,6 +12,7 @@ from collections import Counter
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -406,6 +407,24 @@ def test_lines_behind_the_first_with_a_word_are_compared_too(spark):
         assert {r["doc_id"] for r in got.collect()} == want
 
 
+def test_only_lines_to_compare_are_split_into_words_again(spark, monkeypatch):
+    places = spark.createDataFrame([(-5 << 40, 1), (7 << 50, 0)], "doc_key long, line int").select(
+        line_dedup._line_key(F.col("doc_key"), F.col("line")).alias("place"))
+    split, line_sets = [], line_dedup.line_sets
+
+    def noted(data, *rest):
+        split.append(data.tobytes())
+        return line_sets(data, *rest)
+
+    monkeypatch.setattr(line_dedup, "line_sets", noted)
+    rarity = spark.sparkContext.broadcast(np.ones(1 << line_dedup.COUNT_BITS, np.uint8))
+    describe = line_dedup._whole_sets(rarity, line_dedup._bit_filter(places)).func
+    texts = pa.array(["a b c\nd e\nf", None, "g h i j"])
+    found, = describe(iter([(texts, pa.array([-5 << 40, 3 << 50, 7 << 50]))]))
+    assert split == [b"d e\ng h i j"]
+    assert [[len(line["words"]) for line in lines] for lines in found.to_pylist()] == [[2], [], [4]]
+
+
 def test_each_step_over_lines_needs_one_python_worker_per_task(spark, monkeypatch, capsys):
     def python_steps(df):
         capsys.readouterr()

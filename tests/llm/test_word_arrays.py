@@ -1,7 +1,9 @@
 """Words, lines and hashes of whole chunks against splitting text by text."""
 
+import itertools
 import random
 
+import numpy as np
 import pyarrow as pa
 
 from bugsift.llm import word_arrays
@@ -28,3 +30,12 @@ def test_chunks_split_like_single_texts(monkeypatch):
         at += len(own)
     assert at == len(texts)
     assert len(set(known.values())) == len(known)
+
+
+def test_long_words_hash_by_every_byte_and_its_place():
+    parts = ["abcdefgh", "ijklmnop", "qrstuvwx"]
+    words = {"".join(p)[:n] for p in itertools.permutations(parts) for n in range(1, 25)}
+    words |= {"a" * n for n in range(1, 60)} | {"a" * n + "b" + "a" * (40 - n) for n in range(41)}
+    data, = (data for data, _ in word_arrays.text_chunks(pa.array([" ".join(sorted(words))])))
+    starts, hashes = word_arrays.split_words(data, np.array([0, len(data)]))
+    assert len(starts) == len(words) == len(set(hashes.tolist()))
